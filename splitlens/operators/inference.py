@@ -72,6 +72,25 @@ def holm(df: DataFrame, p: str, corrected: str, flag: str, keys: Sequence[str] =
     return out.withColumn(flag, F.when(F.col(corrected) <= F.lit(alpha), 1).otherwise(0).cast("int"))
 
 
+def materialize_small(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Compute a small derived table once and cut its lineage.
+
+    The per-bucket table feeds a dozen small joins and windows. Checkpointing it to the shared
+    checkpoint folder runs the units aggregation exactly once and survives executor loss; keeping
+    it in one partition per group of keys (it has at most a few hundred rows per arm and key)
+    lets every later join and window reuse that partitioning instead of shuffling.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise ValueError("spark.checkpoint.dir is not set; it must name a shared folder")
+        sc.setCheckpointDir(folder)
+    laid_out = df.repartition(*keys) if keys else df.coalesce(1)
+    return laid_out.checkpoint(eager=True)
+
+
 def _getter(i: int):
     def g(stat: str, t: str = "double") -> Column:
         return F.col(f"m{i}_{stat}").cast(t).alias(stat)
@@ -129,7 +148,8 @@ class Analysis:
                 _null("long").alias("cb"),
                 F.col(f"m{i}_sm").cast("double").alias("sm"), F.col(f"m{i}_cm").cast("long").alias("cm")))
         wide = self.units.groupBy(*self.keys, "group_field", "bakets").agg(*aggs)
-        return wide.select(*self.keys, "group_field", "bakets", "n", F.inline(F.array(*structs)))
+        long = wide.select(*self.keys, "group_field", "bakets", "n", F.inline(F.array(*structs)))
+        return materialize_small(long, self.keys)
 
     # ---- arm level ---------------------------------------------------------------------
     @cached_property
