@@ -29,6 +29,7 @@ from splitlens.functions.stats import normal_two_sided_p, round_half_even, stude
 from splitlens.spec import CONTROL_ARM
 
 ALPHA = 0.05
+EXACT = "decimal(38,9)"
 
 LONG_COLUMNS = ["groups", "metric_name", "metric_type", "control_sample_size", "test_sample_size",
                 "control", "test", "p_value"]
@@ -120,9 +121,11 @@ class Analysis:
         for i, r in enumerate(self.metrics.ratios):
             num, den = F.col(r.num), F.col(r.den)
             both = num.isNotNull() & den.isNotNull()
+            # Totals are summed as decimal: exact, so ratio estimates that fall on a rounding
+            # tie (cents over a small count) do not depend on summation order.
             aggs += [
-                F.sum(num).alias(f"m{i}_sn"), F.count(num).alias(f"m{i}_cn"),
-                F.sum(den).alias(f"m{i}_sd"), F.count(den).alias(f"m{i}_cd"),
+                F.sum(num.cast(EXACT)).alias(f"m{i}_sn"), F.count(num).alias(f"m{i}_cn"),
+                F.sum(den.cast(EXACT)).alias(f"m{i}_sd"), F.count(den).alias(f"m{i}_cd"),
                 F.sum(F.when(both, num)).alias(f"m{i}_sbn"), F.sum(F.when(both, den)).alias(f"m{i}_sbd"),
                 F.count(F.when(both, F.lit(1))).alias(f"m{i}_cb"),
             ]
@@ -132,7 +135,7 @@ class Analysis:
             structs.append(F.struct(
                 F.lit(r.name).alias("metric_name"), F.lit(i).alias("ord"), F.lit("ratio").alias("kind"),
                 F.lit(r.mean is None).alias("lin"),
-                g("sn"), g("cn", "long"), g("sd"), g("cd", "long"), g("sbn"), g("sbd"), g("cb", "long"),
+                g("sn", EXACT), g("cn", "long"), g("sd", EXACT), g("cd", "long"), g("sbn"), g("sbd"), g("cb", "long"),
                 (g("sm") if r.mean is not None else _null("double")).alias("sm"),
                 (g("cm", "long") if r.mean is not None else _null("long")).alias("cm")))
         base = len(self.metrics.ratios)
@@ -143,7 +146,7 @@ class Analysis:
             structs.append(F.struct(
                 name.alias("metric_name"), F.lit(i).alias("ord"), F.lit("mean").alias("kind"),
                 F.lit(False).alias("lin"),
-                _null("double").alias("sn"), _null("long").alias("cn"), _null("double").alias("sd"),
+                _null(EXACT).alias("sn"), _null("long").alias("cn"), _null(EXACT).alias("sd"),
                 _null("long").alias("cd"), _null("double").alias("sbn"), _null("double").alias("sbd"),
                 _null("long").alias("cb"),
                 F.col(f"m{i}_sm").cast("double").alias("sm"), F.col(f"m{i}_cm").cast("long").alias("cm")))
@@ -157,15 +160,15 @@ class Analysis:
         """Per (keys, group_field, metric): sample size, num and den totals (empty sums are 0)."""
         return self.bucket_sums.groupBy(*self.keys, "group_field", "metric_name", "ord", "kind").agg(
             F.sum("n").alias("sample_size"),
-            F.coalesce(F.sum("sn"), F.lit(0.0)).alias("num_total"),
-            F.coalesce(F.sum("sd"), F.lit(0.0)).alias("den_total"))
+            F.coalesce(F.sum("sn").cast("double"), F.lit(0.0)).alias("num_total"),
+            F.coalesce(F.sum("sd").cast("double"), F.lit(0.0)).alias("den_total"))
 
     @cached_property
     def linearisation(self) -> DataFrame:
         """Per (keys, ratio metric): mean num and mean den over all units, and R."""
         g = self.bucket_sums.filter(F.col("kind") == "ratio").groupBy(*self.keys, "metric_name").agg(
-            F.try_divide(F.sum("sn"), F.sum("cn")).alias("mean_num"),
-            F.try_divide(F.sum("sd"), F.sum("cd")).alias("mean_den"))
+            F.try_divide(F.sum("sn").cast("double"), F.sum("cn")).alias("mean_num"),
+            F.try_divide(F.sum("sd").cast("double"), F.sum("cd")).alias("mean_den"))
         return g.withColumn("ratio", F.try_divide(F.col("mean_num"), F.col("mean_den")))
 
     @cached_property

@@ -37,7 +37,7 @@ def spec_labels(spec: ExperimentSpec) -> list[Column]:
 
 def label_columns() -> list[Column]:
     """Labels taken from request columns present on the rows."""
-    return [F.concat_ws(" - ", F.col("start_date"), F.col("end_date")).alias("period"),
+    return [F.concat(F.col("start_date"), F.lit(" - "), F.col("end_date")).alias("period"),
             F.col("exp_os").alias("os"), F.col("exp_name").alias("toggle"),
             F.col("test_params").alias("params")]
 

@@ -23,6 +23,15 @@ def _flag(c: Column) -> Column:
     return F.max((c > 0).cast("int"))
 
 
+# Money is summed exactly, as decimal, so the result does not depend on the order in which
+# partitions meet; it is cast back to double once summed.
+MONEY = "decimal(38,9)"
+
+
+def money_sum(c: Column) -> Column:
+    return F.coalesce(F.sum(c.cast(MONEY)).cast("double"), F.lit(0.0))
+
+
 def metric_aggregates(metrics: Sequence[str] = DEFAULT_METRICS) -> tuple[list[Column], list[Column]]:
     """Aggregates over a user's cohort rows and the projection that names num/den columns.
 
@@ -36,12 +45,11 @@ def metric_aggregates(metrics: Sequence[str] = DEFAULT_METRICS) -> tuple[list[Co
     counters = [c for c in CONVERSION_COUNTERS if c in wanted or (c == "complete_purchase" and "arppu" in wanted)]
     aggs += [_flag(F.col(c)).cast("double").alias(f"_{c}_any") for c in counters]
     if wanted & {"arpu", "avg_check"}:
-        aggs.append(F.coalesce(F.sum("revenue"), F.lit(0.0)).cast("double").alias("_revenue"))
+        aggs.append(money_sum(F.col("revenue")).alias("_revenue"))
     if "arppu" in wanted:
-        aggs.append(F.coalesce(F.sum(F.when(F.col("complete_purchase") > 0, F.col("revenue"))),
-                               F.lit(0.0)).cast("double").alias("_revenue_paid"))
+        aggs.append(money_sum(F.when(F.col("complete_purchase") > 0, F.col("revenue"))).alias("_revenue_paid"))
     if "margin_per_user" in wanted:
-        aggs.append(F.coalesce(F.sum("margin"), F.lit(0.0)).cast("double").alias("_margin"))
+        aggs.append(money_sum(F.col("margin")).alias("_margin"))
     if "avg_check" in wanted:
         aggs.append(F.sum("complete_purchase").cast("double").alias("_purchases"))
 

@@ -96,9 +96,9 @@ units_raw AS (
   SELECT {k}coalesce(user_pseudo_id, '') AS user_pseudo_id, coalesce(max(arm), '') AS group_field,
     max(CASE WHEN any_active > 0 THEN 1 ELSE 0 END) AS any_active_flg,
     {flags},
-    coalesce(sum(revenue), 0)::DOUBLE AS revenue_sum,
-    coalesce(sum(CASE WHEN complete_purchase > 0 THEN revenue END), 0)::DOUBLE AS revenue_paid,
-    coalesce(sum(margin), 0)::DOUBLE AS margin_sum,
+    coalesce(sum(revenue::DECIMAL(38, 9))::DOUBLE, 0) AS revenue_sum,
+    coalesce(sum(CASE WHEN complete_purchase > 0 THEN revenue END::DECIMAL(38, 9))::DOUBLE, 0) AS revenue_paid,
+    coalesce(sum(margin::DECIMAL(38, 9))::DOUBLE, 0) AS margin_sum,
     sum(complete_purchase)::DOUBLE AS purchases,
     max(exp_toggle_) AS toggle_
   FROM (SELECT *, {toggle} AS exp_toggle_ FROM cohort) GROUP BY {k}coalesce(user_pseudo_id, '')
@@ -154,7 +154,8 @@ lin AS (
 ),
 arm_stats AS (
   SELECT {k}group_field, metric_name, ord, kind, count(*) AS sample_size,
-         coalesce(sum(num), 0)::DOUBLE AS num_total, coalesce(sum(den), 0)::DOUBLE AS den_total
+         coalesce(sum(num::DECIMAL(38, 9))::DOUBLE, 0) AS num_total,
+         coalesce(sum(den::DECIMAL(38, 9))::DOUBLE, 0) AS den_total
   FROM ulong GROUP BY {k}group_field, metric_name, ord, kind
 ),
 bucket_means AS (

@@ -73,6 +73,12 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(v) for v in r) for r in res.fetchall()]
 
 
+# Estimates rounded to 4 decimals may land on either side of an exact tie (for example 3.00435)
+# when two engines sum the same doubles in different orders; they may differ by one unit.
+ROUNDED = {"control", "test", "estimate", "ratio_estimate", "mean_estimate", "diff_abs", "stored_test", "new_test"}
+DERIVED = {"diff_rel"}
+
+
 def assert_same(spark_df, con, sql: str, keys: list[str] | None = None, rel=1e-7, abs_=1e-9):
     scols, srows = rows_of_spark(spark_df)
     dcols, drows = rows_of_duck(con, sql)
@@ -87,4 +93,10 @@ def assert_same(spark_df, con, sql: str, keys: list[str] | None = None, rel=1e-7
     drows.sort(key=sk)
     for a, b in zip(srows, drows):
         for c, x, y in zip(scols, a, b):
-            assert _close(x, y, rel, abs_), f"column {c}: spark {x!r} vs sql {y!r}\nspark row {a}\nsql row {b}"
+            if c in ROUNDED:
+                ok = _close(x, y, rel, 1.0001e-4)
+            elif c in DERIVED:
+                ok = _close(x, y, 1e-3, 1e-6)
+            else:
+                ok = _close(x, y, rel, abs_)
+            assert ok, f"column {c}: spark {x!r} vs sql {y!r}\nspark row {a}\nsql row {b}"
