@@ -33,13 +33,16 @@ def scan_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.activity(spark, data_dir)
 
 
-def _cohorts(spark, data_dir) -> tuple[DataFrame, DataFrame]:
+def _cohorts(spark, data_dir, exp_ids=None) -> tuple[DataFrame, DataFrame]:
     exps = tables.experiments(spark, data_dir)
+    if exp_ids is not None:
+        exps = exps.filter(F.col("exp_id").isin(list(exp_ids)))
     return request_cohorts(tables.activity(spark, data_dir), exps), exps
 
 
-def all_requests_analysis(spark: SparkSession, data_dir: str) -> tuple[Analysis, DataFrame]:
-    cohorts, exps = _cohorts(spark, data_dir)
+def all_requests_analysis(spark: SparkSession, data_dir: str, exp_ids=None) -> tuple[Analysis, DataFrame]:
+    """Analysis of every valid request (or of those in ``exp_ids``), keyed by ``exp_id``."""
+    cohorts, exps = _cohorts(spark, data_dir, exp_ids)
     units = prepare_units(cohorts, F.col("exp_toggle"), F.col("exp_os"), keys=["exp_id"],
                           linearise=False, carry=["exp_toggle", "exp_os"])
     return Analysis(units, default_metric_set(), keys=["exp_id"]), exps
