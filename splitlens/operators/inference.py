@@ -30,6 +30,8 @@ from splitlens.spec import CONTROL_ARM
 
 ALPHA = 0.05
 EXACT = "decimal(38,9)"
+# Relative size of floating-point noise in averages of a few hundred doubles.
+NOISE = 1e-12
 
 LONG_COLUMNS = ["groups", "metric_name", "metric_type", "control_sample_size", "test_sample_size",
                 "control", "test", "p_value"]
@@ -245,10 +247,15 @@ class Analysis:
         has = (k0 > 0) & (k1 > 0)
         nu = k0 + k1 - 2
         sp2 = F.try_divide((k0 - 1) * v0 + (k1 - 1) * v1, nu.cast("double"))
+        # Averages of equal values may differ in the last bits; such differences and the
+        # variance they leave are rounding noise, not data.
+        scale = F.greatest(F.abs(mu0), F.abs(mu1))
+        same_mean = F.abs(mu0 - mu1) <= F.lit(NOISE) * scale
+        flat = sp2 <= F.lit(NOISE * NOISE) * scale * scale
         se = F.sqrt(sp2 * (F.lit(1.0) / k0 + F.lit(1.0) / k1))
-        t = F.when(has & (nu > 0) & (sp2 > 0), (mu0 - mu1) / se)
+        t = F.when(has & (nu > 0) & ~flat, (mu0 - mu1) / se)
         p = (F.when(~has | (nu <= 0), _null("double"))
-             .when(sp2 == 0, F.when(mu0 == mu1, _null("double")).otherwise(F.lit(0.0)))
+             .when(flat, F.when(same_mean, _null("double")).otherwise(F.lit(0.0)))
              .otherwise(student_two_sided_p(t, nu)))
         return self.pairs.select(
             *self.keys, "groups", "arm", "metric_name", "ord", "kind",

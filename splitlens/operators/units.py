@@ -73,19 +73,22 @@ def metric_aggregates(metrics: Sequence[str] = DEFAULT_METRICS) -> tuple[list[Co
 
 
 def rollup_units(cohort: DataFrame, keys: Sequence[str] = (), os_col: Column | None = None,
-                 metrics: Sequence[str] = DEFAULT_METRICS, carry: Sequence[str] = ()) -> DataFrame:
+                 metrics: Sequence[str] = DEFAULT_METRICS, carry: Sequence[str] = (),
+                 extra: Sequence[Column] = ()) -> DataFrame:
     """One row per (keys, user) of cohort rows carrying an ``arm`` column.
 
     ``group_field`` is the greatest arm (binary string order) of the user's rows, '' if all are
     NULL. NULL user ids merge into ''. ``os`` is ``os_col`` (the request's platform). ``carry``
-    names columns that are constant within a key (such as the request's toggle) to keep.
+    names columns that are constant within a key (such as the request's toggle) to keep;
+    ``extra`` are further named aggregates kept as they are.
     """
     aggs, proj = metric_aggregates(metrics)
     grouped = cohort.groupBy(*keys, user_key().alias("user_pseudo_id")).agg(
         F.coalesce(F.max("arm"), F.lit("")).alias("group_field"),
-        *[F.max(c).alias(c) for c in carry], *aggs)
+        *[F.max(c).alias(c) for c in carry], *extra, *aggs)
     os_expr = (os_col if os_col is not None else F.lit(None).cast("string")).alias("os")
-    return grouped.select(*keys, *carry, "user_pseudo_id", os_expr, "group_field", *proj)
+    extra_names = [grouped.columns[len(keys) + 2 + len(carry) + i] for i in range(len(extra))]
+    return grouped.select(*keys, *carry, "user_pseudo_id", os_expr, "group_field", *extra_names, *proj)
 
 
 def global_means(units: DataFrame, metrics: MetricSet, keys: Sequence[str] = ()) -> DataFrame:

@@ -74,8 +74,9 @@ REQUEST_CTE = VALID_REQUESTS_CTE + """,
 req AS (SELECT * FROM valid_req ORDER BY exp_id LIMIT 1)"""
 
 
-def _cohort_cte(req: str = "req", keyed: bool = False) -> str:
+def _cohort_cte(req: str = "req", keyed: bool = False, extra: str = "") -> str:
     key = "r.exp_id, r.exp_toggle, r.exp_os, r.exp_name, r.start_date, r.end_date, r.test_params, " if keyed else ""
+    key += extra
     return f"""
 cohort AS (
   SELECT {key}a.*, list_filter(a.ab_tests, lambda x: x.toggle = r.exp_toggle)[1].arm AS arm
@@ -200,12 +201,16 @@ tt AS (
     CASE WHEN k0 > 0 AND k1 > 0 AND k0 + k1 - 2 > 0 THEN ((k0 - 1) * v0 + (k1 - 1) * v1) / (k0 + k1 - 2) END AS sp2
   FROM pairs
 ),
+tt1 AS (
+  SELECT *, sp2 <= 1e-24 * greatest(abs(mu0), abs(mu1)) ** 2 AS flat,
+         abs(mu0 - mu1) <= 1e-12 * greatest(abs(mu0), abs(mu1)) AS same_mean FROM tt
+),
 tt2 AS (
-  SELECT *, CASE WHEN sp2 > 0 THEN (mu0 - mu1) / sqrt(sp2 * (1.0 / k0 + 1.0 / k1)) END AS t FROM tt
+  SELECT *, CASE WHEN NOT flat THEN (mu0 - mu1) / sqrt(sp2 * (1.0 / k0 + 1.0 / k1)) END AS t FROM tt1
 ),
 ttest_p AS (
   SELECT *, CASE WHEN dof IS NULL OR dof <= 0 THEN NULL
-                 WHEN sp2 = 0 THEN CASE WHEN mu0 = mu1 THEN NULL ELSE 0.0 END
+                 WHEN flat THEN CASE WHEN same_mean THEN NULL ELSE 0.0 END
                  ELSE {_student_p('t', 'dof::DOUBLE')} END AS p_value
   FROM tt2
 ),
@@ -342,3 +347,25 @@ GROUP BY group_field"""
 EXPERIMENT_ARM_SUMMARY_SQL = _SINGLE + """
 SELECT group_field, metric_name, role, sample_size, num_total, den_total, ratio_estimate, mean_estimate,
   buckets::BIGINT AS buckets FROM arm_summary WHERE role <> 'ignored'"""
+
+
+def _report_for_os(os_: str) -> str:
+    req = (VALID_REQUESTS_CTE + f""",
+req AS (SELECT * REPLACE ('{os_}' AS exp_os) FROM valid_req ORDER BY exp_id LIMIT 1)""")
+    body = "WITH " + req + "," + _cohort_cte() + "," + _units_cte() + "," + analysis_ctes()
+    return body + f"""
+SELECT r.start_date || ' - ' || r.end_date AS period, r.exp_os AS os, r.exp_name AS toggle,
+  r.test_params AS params, {REPORT_BODY}
+FROM wide_results, req r"""
+
+
+REPORT_BY_OS_SQL = f"SELECT * FROM ({_report_for_os('iOS')}) UNION ALL SELECT * FROM ({_report_for_os('Android')})"
+
+CUMULATIVE_DAILY_RESULTS_SQL = ("WITH " + REQUEST_CTE + """,
+req_days AS (
+  SELECT r.* REPLACE (CAST(gs.d AS DATE) AS d1), CAST(gs.d AS DATE) AS end_day
+  FROM req r, generate_series(CAST(r.d0 AS TIMESTAMP), CAST(r.d1 AS TIMESTAMP), INTERVAL 1 DAY) gs(d)
+),""" + _cohort_cte("req_days", keyed=True, extra="r.end_day, ") + "," + _units_cte("end_day", toggle="exp_toggle")
+    + "," + analysis_ctes("end_day") + "\nSELECT * FROM wide_results")
+
+SCAN_DAILY_ACTIVITY_SQL = f"SELECT {_ACTIVITY_COLS} FROM daily_activity"
