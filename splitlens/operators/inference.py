@@ -78,26 +78,23 @@ def holm(df: DataFrame, p: str, corrected: str, flag: str, keys: Sequence[str] =
 def materialize_small(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Compute a small derived table once and cut its lineage.
 
-    The per-bucket table feeds a dozen small joins and windows. Checkpointing it to the shared
-    checkpoint folder runs the units aggregation exactly once and survives executor loss; keeping
-    it in one partition per group of keys (it has at most a few hundred rows per arm and key)
-    lets every later join and window reuse that partitioning instead of shuffling.
+    The per-bucket table (at most a few hundred rows per arm, metric and key) feeds a dozen
+    small joins and windows. It is written once as a table in the shared checkpoint folder and
+    read back: the units aggregation runs exactly once (a reliable RDD checkpoint would run it a
+    second time to write its files), later stages read a few small files, and a lost executor
+    costs no recomputation of the scan.
     """
+    import os
+    import uuid
+
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise ValueError("spark.checkpoint.dir is not set; it must name a shared folder")
-        sc.setCheckpointDir(folder)
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise ValueError("spark.checkpoint.dir is not set; it must name a shared folder")
+    path = os.path.join(folder, f"bucket-sums-{uuid.uuid4().hex}")
     laid_out = df.repartition(*keys) if keys else df.coalesce(1)
-    return laid_out.checkpoint(eager=True)
-
-
-def _getter(i: int):
-    def g(stat: str, t: str = "double") -> Column:
-        return F.col(f"m{i}_{stat}").cast(t).alias(stat)
-    return g
+    laid_out.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class Analysis:
@@ -117,44 +114,39 @@ class Analysis:
     # ---- one pass over the units -------------------------------------------------------
     @cached_property
     def bucket_sums(self) -> DataFrame:
-        """Per (keys, group_field, bakets, metric): n and the sums and counts described above."""
-        aggs = [F.count(F.lit(1)).alias("n")]
+        """Per (keys, group_field, bakets, metric): n and the sums and counts described above.
+
+        Each unit is unpivoted to one row per metric and aggregated with a handful of
+        aggregates; Spark aggregates partially before the shuffle, so the shuffle carries at
+        most one row per (task, key, arm, bucket, metric).
+        """
         structs = []
         for i, r in enumerate(self.metrics.ratios):
-            num, den = F.col(r.num), F.col(r.den)
-            both = num.isNotNull() & den.isNotNull()
-            # Totals are summed as decimal: exact, so ratio estimates that fall on a rounding
-            # tie (cents over a small count) do not depend on summation order.
-            aggs += [
-                F.sum(num.cast(EXACT)).alias(f"m{i}_sn"), F.count(num).alias(f"m{i}_cn"),
-                F.sum(den.cast(EXACT)).alias(f"m{i}_sd"), F.count(den).alias(f"m{i}_cd"),
-                F.sum(F.when(both, num)).alias(f"m{i}_sbn"), F.sum(F.when(both, den)).alias(f"m{i}_sbd"),
-                F.count(F.when(both, F.lit(1))).alias(f"m{i}_cb"),
-            ]
-            if r.mean is not None:
-                aggs += [F.sum(r.mean).alias(f"m{i}_sm"), F.count(r.mean).alias(f"m{i}_cm")]
-            g = _getter(i)
             structs.append(F.struct(
                 F.lit(r.name).alias("metric_name"), F.lit(i).alias("ord"), F.lit("ratio").alias("kind"),
-                F.lit(r.mean is None).alias("lin"),
-                g("sn", EXACT), g("cn", "long"), g("sd", EXACT), g("cd", "long"), g("sbn"), g("sbd"), g("cb", "long"),
-                (g("sm") if r.mean is not None else _null("double")).alias("sm"),
-                (g("cm", "long") if r.mean is not None else _null("long")).alias("cm")))
+                F.lit(r.mean is None).alias("lin"), F.col(r.num).cast("double").alias("num"),
+                F.col(r.den).cast("double").alias("den"),
+                (F.col(r.mean).cast("double") if r.mean is not None else _null("double")).alias("mean")))
         base = len(self.metrics.ratios)
         for k, mm in enumerate(self.metrics.means):
-            i = base + k
-            aggs += [F.sum(mm.column).alias(f"m{i}_sm"), F.count(mm.column).alias(f"m{i}_cm")]
             name = F.regexp_replace(F.lit(mm.name), LINEARISED_SUFFIX + "$", "")
             structs.append(F.struct(
-                name.alias("metric_name"), F.lit(i).alias("ord"), F.lit("mean").alias("kind"),
-                F.lit(False).alias("lin"),
-                _null(EXACT).alias("sn"), _null("long").alias("cn"), _null(EXACT).alias("sd"),
-                _null("long").alias("cd"), _null("double").alias("sbn"), _null("double").alias("sbd"),
-                _null("long").alias("cb"),
-                F.col(f"m{i}_sm").cast("double").alias("sm"), F.col(f"m{i}_cm").cast("long").alias("cm")))
-        wide = self.units.groupBy(*self.keys, "group_field", "bakets").agg(*aggs)
-        long = wide.select(*self.keys, "group_field", "bakets", "n", F.inline(F.array(*structs)))
-        return materialize_small(long, self.keys)
+                name.alias("metric_name"), F.lit(base + k).alias("ord"), F.lit("mean").alias("kind"),
+                F.lit(False).alias("lin"), _null("double").alias("num"), _null("double").alias("den"),
+                F.col(mm.column).cast("double").alias("mean")))
+        long = self.units.select(*self.keys, "group_field", "bakets", F.inline(F.array(*structs)))
+        num, den = F.col("num"), F.col("den")
+        both = num.isNotNull() & den.isNotNull()
+        # Totals are summed as decimal: exact, so ratio estimates that fall on a rounding tie
+        # (cents over a small count) do not depend on summation order.
+        sums = long.groupBy(*self.keys, "group_field", "bakets", "metric_name", "ord", "kind", "lin").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(num.cast(EXACT)).alias("sn"), F.count(num).alias("cn"),
+            F.sum(den.cast(EXACT)).alias("sd"), F.count(den).alias("cd"),
+            F.sum(F.when(both, num)).alias("sbn"), F.sum(F.when(both, den)).alias("sbd"),
+            F.count(F.when(both, F.lit(1))).alias("cb"),
+            F.sum("mean").alias("sm"), F.count("mean").alias("cm"))
+        return materialize_small(sums, self.keys)
 
     # ---- arm level ---------------------------------------------------------------------
     @cached_property

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from splitlens.functions.metrics import CONVERSION_COUNTERS
 from splitlens.plans.experiment_sql import (REPORT_BODY, VALID_REQUESTS_CTE, _cohort_cte, _units_cte,
                                             analysis_ctes)
 
@@ -52,23 +53,14 @@ SELECT exp_id, user_pseudo_id, rows, rows / total AS row_share, arms FROM (
     count(DISTINCT arm) AS arms, sum(count(*)) OVER (PARTITION BY exp_id) AS total
   FROM cohort GROUP BY exp_id, coalesce(user_pseudo_id, '')) WHERE rows / total >= 0.01"""
 
-DUPLICATE_ACTIVITY_ROWS_SQL = """
+_ACTIVITY_COLUMNS = ", ".join(["user_pseudo_id", "event_date", "platform_detailed", "brand_name", "ab_tests",
+                               "any_active", *CONVERSION_COUNTERS, "revenue", "margin", "loaded_at"])
+
+DUPLICATE_ACTIVITY_ROWS_SQL = f"""
 SELECT day, sum(copies)::BIGINT AS rows, count(*) AS distinct_rows, (sum(copies) - count(*))::BIGINT AS extra_copies
-FROM (SELECT CAST(event_date AS DATE) AS day, count(*) AS copies FROM daily_activity GROUP BY ALL_COLUMNS_PLACEHOLDER)
+FROM (SELECT CAST(event_date AS DATE) AS day, count(*) AS copies FROM daily_activity GROUP BY {_ACTIVITY_COLUMNS})
 GROUP BY day"""
 
-_ACT_COLS = None
-
-
-def _dup_sql() -> str:
-    from splitlens.functions.metrics import CONVERSION_COUNTERS
-    cols = ["user_pseudo_id", "event_date", "platform_detailed", "brand_name", "ab_tests", "any_active",
-            *CONVERSION_COUNTERS, "revenue", "margin", "loaded_at"]
-    return DUPLICATE_ACTIVITY_ROWS_SQL.replace("ALL_COLUMNS_PLACEHOLDER", ", ".join(cols))
-
-
-DUPLICATE_ACTIVITY_ROWS_SQL = _dup_sql()
-
 # ---- uploads -----------------------------------------------------------------------------
 _UPLOAD_RATIOS = ("conv", "arpu", "avg_check", "order_number")
 
