@@ -149,14 +149,6 @@ class Analysis:
         return materialize_small(sums, self.keys)
 
     # ---- arm level ---------------------------------------------------------------------
-    @cached_property
-    def arm_stats(self) -> DataFrame:
-        """Per (keys, group_field, metric): sample size, num and den totals (empty sums are 0)."""
-        return self.bucket_sums.groupBy(*self.keys, "group_field", "metric_name", "ord", "kind").agg(
-            F.sum("n").alias("sample_size"),
-            F.coalesce(F.sum("sn").cast("double"), F.lit(0.0)).alias("num_total"),
-            F.coalesce(F.sum("sd").cast("double"), F.lit(0.0)).alias("den_total"))
-
     @cached_property
     def linearisation(self) -> DataFrame:
         """Per (keys, ratio metric): mean num and mean den over all units, and R."""
@@ -166,44 +158,58 @@ class Analysis:
         return g.withColumn("ratio", F.try_divide(F.col("mean_num"), F.col("mean_den")))
 
     @cached_property
-    def bucket_means(self) -> DataFrame:
-        """Per (keys, group_field, bakets, metric) with at least one value: bucket_mean and users."""
-        b = self.bucket_sums.filter(F.col("bakets").isNotNull())
-        b = b.join(self.linearisation, on=[*self.keys, "metric_name"], how="left")
+    def bucket_level(self) -> DataFrame:
+        """Bucket sums with each bucket's mean of (linearised) values and its count of values.
+
+        The linearisation table has one row per key and metric, so it is broadcast.
+        """
+        b = self.bucket_sums.join(F.broadcast(self.linearisation), on=[*self.keys, "metric_name"], how="left")
         r, md = F.col("ratio"), F.col("mean_den")
-        lin_mean = r + F.try_divide(F.try_divide(F.col("sbn"), F.col("cb").cast("double"))
-                                    - r * F.try_divide(F.col("sbd"), F.col("cb").cast("double")), md)
+        cb = F.col("cb").cast("double")
+        lin_mean = r + F.try_divide(F.try_divide(F.col("sbn"), cb) - r * F.try_divide(F.col("sbd"), cb), md)
         users = F.when(F.col("lin"), F.col("cb")).otherwise(F.col("cm"))
         value = F.when(F.col("lin"), lin_mean).otherwise(F.try_divide(F.col("sm"), F.col("cm").cast("double")))
-        return (b.select(*self.keys, "group_field", "bakets", "metric_name", "ord", "kind",
-                         value.alias("bucket_mean"), users.alias("users"))
-                .filter((F.col("users") > 0) & F.col("bucket_mean").isNotNull()))
+        valid = F.col("bakets").isNotNull() & (users > 0) & value.isNotNull()
+        return b.select(*self.keys, "group_field", "bakets", "metric_name", "ord", "kind", "n", "sn", "sd",
+                        F.when(valid, value).alias("bucket_mean"), F.when(valid, users).alias("users"))
 
     @cached_property
-    def bucket_summary(self) -> DataFrame:
-        """Per (keys, group_field, metric): buckets k, mean of bucket means mu, variance s2."""
-        return self.bucket_means.groupBy(*self.keys, "group_field", "metric_name").agg(
-            F.count(F.lit(1)).alias("buckets"),
-            F.avg("bucket_mean").alias("mu"),
-            F.coalesce(F.var_samp("bucket_mean"), F.lit(0.0)).alias("s2"))
+    def bucket_means(self) -> DataFrame:
+        """Per (keys, group_field, bakets, metric) with at least one value: bucket_mean and users."""
+        return self.bucket_level.filter(F.col("bucket_mean").isNotNull()).select(
+            *self.keys, "group_field", "bakets", "metric_name", "ord", "kind", "bucket_mean", "users")
 
     @cached_property
     def arm_summary(self) -> DataFrame:
-        """Arm statistics with role, ratio estimate and mean-of-bucket-means estimate."""
-        s = self.arm_stats.join(self.bucket_summary, on=[*self.keys, "group_field", "metric_name"], how="left")
-        return s.select(
+        """Per (keys, arm, metric), in one aggregate: role, sample size, num and den totals
+        (empty sums are 0), ratio estimate, and buckets, mean and variance of bucket means."""
+        g = self.bucket_level.groupBy(*self.keys, "group_field", "metric_name", "ord", "kind").agg(
+            F.sum("n").alias("sample_size"),
+            F.coalesce(F.sum("sn").cast("double"), F.lit(0.0)).alias("num_total"),
+            F.coalesce(F.sum("sd").cast("double"), F.lit(0.0)).alias("den_total"),
+            F.count("bucket_mean").alias("buckets"),
+            F.avg("bucket_mean").alias("mu"),
+            F.coalesce(F.var_samp("bucket_mean"), F.lit(0.0)).alias("s2"))
+        return g.select(
             *self.keys, "group_field", "metric_name", "ord", "kind",
             arm_role(F.col("group_field"), self.control).alias("role"),
             "sample_size", "num_total", "den_total",
             round_half_even(F.try_divide(F.col("num_total"), F.col("den_total"))).alias("ratio_estimate"),
             round_half_even(F.col("mu")).alias("mean_estimate"),
-            F.coalesce(F.col("buckets"), F.lit(0)).cast("long").alias("buckets"),
-            "mu", "s2")
+            F.col("buckets").cast("long").alias("buckets"), "mu", "s2")
+
+    @property
+    def arm_stats(self) -> DataFrame:
+        return self.arm_summary.select(*self.keys, "group_field", "metric_name", "ord", "kind", "sample_size",
+                                       "num_total", "den_total")
 
     # ---- treatment against control -----------------------------------------------------
     @cached_property
     def pairs(self) -> DataFrame:
-        """One row per (keys, treatment arm, metric) with both arms' statistics side by side."""
+        """One row per (keys, treatment arm, metric) with both arms' statistics side by side.
+
+        The control side has one row per key and metric, so it is broadcast.
+        """
         s = self.arm_summary
         cols = ["sample_size", "num_total", "den_total", "ratio_estimate", "mean_estimate", "buckets", "mu", "s2"]
         ctl = s.filter(F.col("role") == "control").select(
@@ -211,29 +217,19 @@ class Analysis:
         trt = s.filter(F.col("role") == "treatment").select(
             *self.keys, "metric_name", "ord", "kind", F.col("group_field").alias("arm"),
             *[F.col(c).alias(f"t_{c}") for c in cols])
-        p = trt.join(ctl, on=[*self.keys, "metric_name"], how="inner")
+        p = trt.join(F.broadcast(ctl), on=[*self.keys, "metric_name"], how="inner")
         return p.withColumn("groups", comparison_label(F.col("arm"), self.control))
 
     @cached_property
-    def ztest(self) -> DataFrame:
-        """Pooled two-proportion z-test per pair, run only when num < den in both arms."""
+    def tests(self) -> DataFrame:
+        """Both tests on every pair: the z-test on arm totals, the t-test on bucket means."""
         x0, n0, x1, n1 = (F.col(c) for c in ("c_num_total", "c_den_total", "t_num_total", "t_den_total"))
         eligible = (x0 < n0) & (x1 < n1)
         q = F.try_divide(x0 + x1, n0 + n1)
         var = q * (F.lit(1.0) - q) * (F.try_divide(F.lit(1.0), n0) + F.try_divide(F.lit(1.0), n1))
         ok = eligible & var.isNotNull() & (var > 0)
-        z = F.when(ok, (F.try_divide(x0, n0) - F.try_divide(x1, n1)) / F.sqrt(var))
-        return self.pairs.filter(F.col("kind") == "ratio").select(
-            *self.keys, "groups", "arm", "metric_name", "ord",
-            F.col("c_sample_size").alias("control_sample_size"),
-            F.col("t_sample_size").alias("test_sample_size"),
-            x0.alias("control_num"), n0.alias("control_den"), x1.alias("test_num"), n1.alias("test_den"),
-            F.col("c_ratio_estimate").alias("control"), F.col("t_ratio_estimate").alias("test"),
-            eligible.alias("eligible"), z.alias("z"), normal_two_sided_p(z).alias("p_value"))
+        z = F.when(ok & (F.col("kind") == "ratio"), (F.try_divide(x0, n0) - F.try_divide(x1, n1)) / F.sqrt(var))
 
-    @cached_property
-    def ttest(self) -> DataFrame:
-        """Equal-variance Student t-test per pair on the arms' bucket means."""
         k0, k1 = F.col("c_buckets"), F.col("t_buckets")
         mu0, mu1, v0, v1 = F.col("c_mu"), F.col("t_mu"), F.col("c_s2"), F.col("t_s2")
         has = (k0 > 0) & (k1 > 0)
@@ -246,15 +242,35 @@ class Analysis:
         flat = sp2 <= F.lit(NOISE * NOISE) * scale * scale
         se = F.sqrt(sp2 * (F.lit(1.0) / k0 + F.lit(1.0) / k1))
         t = F.when(has & (nu > 0) & ~flat, (mu0 - mu1) / se)
-        p = (F.when(~has | (nu <= 0), _null("double"))
-             .when(flat, F.when(same_mean, _null("double")).otherwise(F.lit(0.0)))
-             .otherwise(student_two_sided_p(t, nu)))
+        tp = (F.when(~has | (nu <= 0), _null("double"))
+              .when(flat, F.when(same_mean, _null("double")).otherwise(F.lit(0.0)))
+              .otherwise(student_two_sided_p(t, nu)))
         return self.pairs.select(
             *self.keys, "groups", "arm", "metric_name", "ord", "kind",
             F.col("c_sample_size").alias("control_sample_size"),
             F.col("t_sample_size").alias("test_sample_size"),
-            F.col("c_mean_estimate").alias("control"), F.col("t_mean_estimate").alias("test"),
-            F.when(has, nu).cast("long").alias("dof"), t.alias("t"), p.alias("p_value"))
+            x0.alias("control_num"), n0.alias("control_den"), x1.alias("test_num"), n1.alias("test_den"),
+            F.col("c_ratio_estimate").alias("control_ratio"), F.col("t_ratio_estimate").alias("test_ratio"),
+            F.col("c_mean_estimate").alias("control_mean"), F.col("t_mean_estimate").alias("test_mean"),
+            eligible.alias("eligible"), z.alias("z"), normal_two_sided_p(z).alias("p_value_ztest"),
+            F.when(has, nu).cast("long").alias("dof"), t.alias("t"), tp.alias("p_value_ttest"))
+
+    @property
+    def ztest(self) -> DataFrame:
+        """Pooled two-proportion z-test per pair, run only when num < den in both arms."""
+        return self.tests.filter(F.col("kind") == "ratio").select(
+            *self.keys, "groups", "arm", "metric_name", "ord", "control_sample_size", "test_sample_size",
+            "control_num", "control_den", "test_num", "test_den",
+            F.col("control_ratio").alias("control"), F.col("test_ratio").alias("test"),
+            "eligible", "z", F.col("p_value_ztest").alias("p_value"))
+
+    @property
+    def ttest(self) -> DataFrame:
+        """Equal-variance Student t-test per pair on the arms' bucket means."""
+        return self.tests.select(
+            *self.keys, "groups", "arm", "metric_name", "ord", "kind", "control_sample_size", "test_sample_size",
+            F.col("control_mean").alias("control"), F.col("test_mean").alias("test"),
+            "dof", "t", F.col("p_value_ttest").alias("p_value"))
 
     # ---- results -------------------------------------------------------------------------
     @cached_property
@@ -270,21 +286,17 @@ class Analysis:
     def wide_results(self) -> DataFrame:
         """Both tests side by side per (keys, groups, ratio metric), with Holm corrections.
 
-        Sizes and estimates come from the proportion row; a 0/0 ratio falls back to the mean
-        row's estimate (which is then near the pooled ratio), a nonzero/0 ratio stays NULL.
+        Ratio metrics are exactly those with both a proportion and a mean row. Sizes and
+        estimates come from the proportion row; a 0/0 ratio falls back to the mean row's
+        estimate (which is then near the pooled ratio), a nonzero/0 ratio stays NULL.
         """
-        z = self.ztest
-        t = self.ttest.filter(F.col("kind") == "ratio").select(
-            *self.keys, "groups", "metric_name", F.col("control").alias("t_control"),
-            F.col("test").alias("t_test"), F.col("p_value").alias("p_value_ttest"))
-        w = z.join(t, on=[*self.keys, "groups", "metric_name"], how="inner")
         zero0 = (F.col("control_num") == 0) & (F.col("control_den") == 0)
         zero1 = (F.col("test_num") == 0) & (F.col("test_den") == 0)
-        w = w.select(
+        w = self.tests.filter(F.col("kind") == "ratio").select(
             *self.keys, "groups", "metric_name", "control_sample_size", "test_sample_size",
-            F.when(zero0, F.col("t_control")).otherwise(F.col("control")).alias("control"),
-            F.when(zero1, F.col("t_test")).otherwise(F.col("test")).alias("test"),
-            "p_value_ttest", F.col("p_value").alias("p_value_ztest"))
+            F.when(zero0, F.col("control_mean")).otherwise(F.col("control_ratio")).alias("control"),
+            F.when(zero1, F.col("test_mean")).otherwise(F.col("test_ratio")).alias("test"),
+            "p_value_ttest", "p_value_ztest")
         w = holm(w, "p_value_ttest", "p_value_ttest_corrected", "significance_ttest", self.keys)
         w = holm(w, "p_value_ztest", "p_value_ztest_corrected", "significance_ztest", self.keys)
         return w.select(*self.keys, *WIDE_COLUMNS)

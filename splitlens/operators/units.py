@@ -19,76 +19,135 @@ from splitlens.functions.metrics import (CONVERSION_COUNTERS, DEFAULT_METRICS, L
 from splitlens.operators.cohort import user_key
 
 
-def _flag(c: Column) -> Column:
-    return F.max((c > 0).cast("int"))
-
-
 # Money is summed exactly, as decimal, so the result does not depend on the order in which
 # partitions meet; it is cast back to double once summed.
 MONEY = "decimal(38,9)"
 
 
+def _flag(c: Column) -> Column:
+    return F.max((c > 0).cast("int"))
+
+
 def money_sum(c: Column) -> Column:
     return F.coalesce(F.sum(c.cast(MONEY)).cast("double"), F.lit(0.0))
 
 
-def metric_aggregates(metrics: Sequence[str] = DEFAULT_METRICS) -> tuple[list[Column], list[Column]]:
-    """Aggregates over a user's cohort rows and the projection that names num/den columns.
+def _partials(metrics: Sequence[str]) -> list[tuple[str, Column, str]]:
+    """(name, aggregate over rows, how partial results combine) for the metrics' inputs."""
+    wanted = set(metrics)
+    out = [("any_active_flg", _flag(F.col("any_active")), "max")]
+    for c in CONVERSION_COUNTERS:
+        if c in wanted or (c == "complete_purchase" and "arppu" in wanted):
+            out.append((f"_{c}_any", _flag(F.col(c)), "max"))
+    if wanted & {"arpu", "avg_check"}:
+        out.append(("_revenue", F.sum(F.col("revenue").cast(MONEY)), "sum"))
+    if "arppu" in wanted:
+        out.append(("_revenue_paid", F.sum(F.when(F.col("complete_purchase") > 0, F.col("revenue")).cast(MONEY)), "sum"))
+    if "margin_per_user" in wanted:
+        out.append(("_margin", F.sum(F.col("margin").cast(MONEY)), "sum"))
+    if "avg_check" in wanted:
+        out.append(("_purchases", F.sum("complete_purchase"), "sum"))
+    return out
+
+
+def _projection(metrics: Sequence[str]) -> list[Column]:
+    """Name the num/den columns from combined partials.
 
     Conversion metric c: num = 1.0 if some row has c > 0, den = the activity flag. Money:
     arpu = sum(revenue) / active, arppu = sum(revenue on purchase rows) / purchased,
     margin_per_user = sum(margin) / active, avg_check = sum(revenue) / sum(purchases).
     NULL money is skipped and an empty sum is 0.
     """
-    wanted = set(metrics)
-    aggs = [_flag(F.col("any_active")).alias("any_active_flg")]
-    counters = [c for c in CONVERSION_COUNTERS if c in wanted or (c == "complete_purchase" and "arppu" in wanted)]
-    aggs += [_flag(F.col(c)).cast("double").alias(f"_{c}_any") for c in counters]
-    if wanted & {"arpu", "avg_check"}:
-        aggs.append(money_sum(F.col("revenue")).alias("_revenue"))
-    if "arppu" in wanted:
-        aggs.append(money_sum(F.when(F.col("complete_purchase") > 0, F.col("revenue"))).alias("_revenue_paid"))
-    if "margin_per_user" in wanted:
-        aggs.append(money_sum(F.col("margin")).alias("_margin"))
-    if "avg_check" in wanted:
-        aggs.append(F.sum("complete_purchase").cast("double").alias("_purchases"))
+    def money(name):
+        return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+
+    def flag(name):
+        return F.col(name).cast("double")
 
     active = F.col("any_active_flg").cast("double")
-    proj = [F.col("any_active_flg")]
+    proj = [F.col("any_active_flg").cast("int").alias("any_active_flg")]
     for m in metrics:
         if m in CONVERSION_COUNTERS:
-            num, den = F.col(f"_{m}_any"), active
+            num, den = flag(f"_{m}_any"), active
         elif m == "arpu":
-            num, den = F.col("_revenue"), active
+            num, den = money("_revenue"), active
         elif m == "arppu":
-            num, den = F.col("_revenue_paid"), F.col("_complete_purchase_any")
+            num, den = money("_revenue_paid"), flag("_complete_purchase_any")
         elif m == "margin_per_user":
-            num, den = F.col("_margin"), active
+            num, den = money("_margin"), active
         elif m == "avg_check":
-            num, den = F.col("_revenue"), F.col("_purchases")
+            num, den = money("_revenue"), F.col("_purchases").cast("double")
         else:
             raise ValueError(f"unknown default metric {m}")
         proj += [num.alias(f"{m}_num"), den.alias(f"{m}_den")]
-    return aggs, proj
+    return proj
+
+
+def metric_aggregates(metrics: Sequence[str] = DEFAULT_METRICS) -> tuple[list[Column], list[Column]]:
+    """Aggregates over a user's cohort rows and the projection that names num/den columns."""
+    return [agg.alias(name) for name, agg, _ in _partials(metrics)], _projection(metrics)
+
+
+def partial_units(cohort: DataFrame, keys: Sequence[str] = (), metrics: Sequence[str] = DEFAULT_METRICS,
+                  extra: Sequence[tuple[str, Column, str]] = ()) -> DataFrame:
+    """Cohort rows aggregated per (keys, user, arm).
+
+    Every buffer is fixed-width, so Spark hash-aggregates and combines map-side before the
+    shuffle; a hot user reaches the shuffle as one row per arm and map task.
+    """
+    parts = _partials(metrics) + list(extra)
+    return cohort.groupBy(*keys, user_key().alias("user_pseudo_id"), "arm").agg(
+        *[agg.alias(name) for name, agg, _ in parts])
+
+
+def regroup_partials(partials: DataFrame, keys: Sequence[str], metrics: Sequence[str] = DEFAULT_METRICS) -> DataFrame:
+    """Combine per-(keys, user, arm) partials again under new keys (all buffers fixed-width)."""
+    comb = {"max": F.max, "sum": F.sum}
+    return partials.groupBy(*keys, "user_pseudo_id", "arm").agg(
+        *[comb[how](name).alias(name) for name, _, how in _partials(metrics)])
+
+
+def combine_units(partials: DataFrame, keys: Sequence[str] = (), os_col: Column | None = None,
+                  metrics: Sequence[str] = DEFAULT_METRICS, extra_names: Sequence[str] = ()) -> DataFrame:
+    """Units from per-(keys, user, arm) partials: one row per (keys, user).
+
+    ``group_field`` is the greatest arm of the user in binary string order, '' if all are NULL.
+    Only this step takes a maximum of strings (a sort-based aggregate), and its input has about
+    one row per user, not per activity row.
+    """
+    parts = _partials(metrics)
+    comb = {"max": F.max, "sum": F.sum}
+    grouped = partials.groupBy(*keys, "user_pseudo_id").agg(
+        F.coalesce(F.max("arm"), F.lit("")).alias("group_field"),
+        *[comb[how](name).alias(name) for name, _, how in parts],
+        *[F.sum(n).alias(n) for n in extra_names])
+    os_expr = (os_col if os_col is not None else F.lit(None).cast("string")).alias("os")
+    return grouped.select(*keys, "user_pseudo_id", os_expr, "group_field", *extra_names, *_projection(metrics))
 
 
 def rollup_units(cohort: DataFrame, keys: Sequence[str] = (), os_col: Column | None = None,
                  metrics: Sequence[str] = DEFAULT_METRICS, carry: Sequence[str] = (),
-                 extra: Sequence[Column] = ()) -> DataFrame:
+                 extra: Sequence[tuple[str, Column]] = (), single_pass: bool = False) -> DataFrame:
     """One row per (keys, user) of cohort rows carrying an ``arm`` column.
 
     ``group_field`` is the greatest arm (binary string order) of the user's rows, '' if all are
     NULL. NULL user ids merge into ''. ``os`` is ``os_col`` (the request's platform). ``carry``
-    names columns that are constant within a key (such as the request's toggle) to keep;
-    ``extra`` are further named aggregates kept as they are.
+    names columns that are constant within a key (such as the request's toggle); they are kept
+    as grouping columns. ``extra`` are further (name, count aggregate) pairs, summed across arms.
+    ``single_pass`` aggregates in one step, as a streaming aggregation must.
     """
-    aggs, proj = metric_aggregates(metrics)
-    grouped = cohort.groupBy(*keys, user_key().alias("user_pseudo_id")).agg(
-        F.coalesce(F.max("arm"), F.lit("")).alias("group_field"),
-        *[F.max(c).alias(c) for c in carry], *extra, *aggs)
-    os_expr = (os_col if os_col is not None else F.lit(None).cast("string")).alias("os")
-    extra_names = [grouped.columns[len(keys) + 2 + len(carry) + i] for i in range(len(extra))]
-    return grouped.select(*keys, *carry, "user_pseudo_id", os_expr, "group_field", *extra_names, *proj)
+    group = [*keys, *carry]
+    extra_parts = [(name, agg, "sum") for name, agg in extra]
+    if single_pass:
+        parts = _partials(metrics) + extra_parts
+        grouped = cohort.groupBy(*group, user_key().alias("user_pseudo_id")).agg(
+            F.coalesce(F.max("arm"), F.lit("")).alias("group_field"),
+            *[agg.alias(name) for name, agg, _ in parts])
+        os_expr = (os_col if os_col is not None else F.lit(None).cast("string")).alias("os")
+        return grouped.select(*group, "user_pseudo_id", os_expr, "group_field",
+                              *[n for n, _, _ in extra_parts], *_projection(metrics))
+    partial = partial_units(cohort, group, metrics, extra_parts)
+    return combine_units(partial, group, os_col, metrics, [n for n, _, _ in extra_parts])
 
 
 def global_means(units: DataFrame, metrics: MetricSet, keys: Sequence[str] = ()) -> DataFrame:

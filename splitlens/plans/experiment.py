@@ -14,7 +14,8 @@ from splitlens.functions.metrics import (CONVERSION_COUNTERS, DEFAULT_METRICS, L
 from splitlens.operators import cohort as C
 from splitlens.operators.inference import Analysis, arm_role
 from splitlens.operators.report import experiment_report as publish
-from splitlens.operators.units import add_linearised, prepare_units, rollup_units
+from splitlens.operators.units import (add_linearised, combine_units, partial_units, prepare_units,
+                                      regroup_partials, rollup_units)
 from splitlens.plans import tables
 from splitlens.spec import ExperimentSpec, resolve_request
 
@@ -254,14 +255,29 @@ def experiment_arm_summary(spark, data_dir, exp_id=None) -> DataFrame:
 
 
 # ---- variants of the whole job -------------------------------------------------------------
-def report_by_os(spark, data_dir, exp_id=None) -> DataFrame:
-    """The request's report computed separately for iOS and for Android (one family each)."""
-    base = _job(spark, data_dir, exp_id)
-    parts = []
-    for os_ in ("iOS", "Android"):
-        j = RequestJob(spark, data_dir, spec=base.spec.with_os(os_), activity=base.activity)
-        parts.append(j.report())
-    return parts[0].unionByName(parts[1])
+def report_by_os(spark, data_dir, exp_id=None, platforms: Sequence[str] = ("iOS", "Android")) -> DataFrame:
+    """The request's report computed separately for each platform, in one scan.
+
+    Rows of the listed platforms (exact spellings) pass the other cohort filters once; the
+    platform then keys the units, buckets, tests and Holm families, so each platform is analysed
+    as if the request named it.
+    """
+    from splitlens.operators.report import REPORT_COLUMNS, lift, significance_text
+    from splitlens.functions.hashing import bucket_of
+
+    j = _job(spark, data_dir, exp_id)
+    spec = j.spec
+    rows = C.filter_active(C.filter_exposed(C.filter_date_range(j.activity, spec.start, spec.end), spec.exp_toggle))
+    rows = rows.filter(F.col("platform_detailed").isin(*platforms) & (F.col("brand_name") == F.lit("LO")))
+    rows = rows.withColumn("arm", C.arm_of(F.col("ab_tests"), F.lit(spec.exp_toggle))).withColumnRenamed(
+        "platform_detailed", "os")
+    units = rollup_units(rows, keys=["os"], os_col=F.col("os"))
+    units = units.withColumn("bakets", bucket_of(F.col("user_pseudo_id"), F.lit(spec.exp_toggle)))
+    wide = Analysis(units, default_metric_set(), keys=["os"]).wide_results
+    out = lift(wide).withColumn("significance_text", significance_text(F.col("significance_ttest")))
+    labels = [F.lit(spec.period).alias("period"), F.col("os"), F.lit(spec.exp_name).alias("toggle"),
+              F.lit(spec.test_params).alias("params")]
+    return out.select(*labels, *REPORT_COLUMNS[4:])
 
 
 def custom_query_units(spark, data_dir, exp_id=None, query: str | None = None) -> DataFrame:
@@ -306,23 +322,18 @@ GROUP BY coalesce(user_pseudo_id, '')
 def cumulative_daily_results(spark, data_dir, exp_id=None) -> DataFrame:
     """Wide results recomputed for every end day D from start to end, one family per D.
 
-    The cohort is rolled up once per (user, day); each user-day is then counted towards every
-    D from its day to the end, and units are re-formed per (D, user). Work grows with user-days
-    times the period length, not with raw rows.
+    The cohort is rolled up once per (user, day, arm); each such row is then counted towards
+    every D from its day to the end and combined per (D, user, arm), then per (D, user). Work
+    grows with user-days times the period length, not with raw rows.
     """
     from splitlens.functions.hashing import bucket_of
 
     j = _job(spark, data_dir, exp_id)
     spec = j.spec
     cohort = j.cohort().withColumn("day", F.to_date("event_date"))
-    daily = rollup_units(cohort, keys=["day"], os_col=F.lit(spec.exp_os))
+    daily = partial_units(cohort, keys=["day"])
     daily = daily.withColumn("end_day", F.explode(F.sequence(F.col("day"), F.lit(spec.end))))
-    combine = [F.max("group_field").alias("group_field"), F.max("any_active_flg").alias("any_active_flg")]
-    for m in DEFAULT_METRICS:
-        summed_num = m in ("arpu", "arppu", "margin_per_user", "avg_check")
-        combine.append((F.sum if summed_num else F.max)(f"{m}_num").alias(f"{m}_num"))
-        combine.append((F.sum if m == "avg_check" else F.max)(f"{m}_den").alias(f"{m}_den"))
-    units = daily.groupBy("end_day", "user_pseudo_id").agg(*combine)
+    units = combine_units(regroup_partials(daily, ["end_day"]), keys=["end_day"], os_col=F.lit(spec.exp_os))
     units = units.withColumn("bakets", bucket_of(F.col("user_pseudo_id"), F.lit(spec.exp_toggle)))
     wide = Analysis(units, default_metric_set(), keys=["end_day"]).wide_results
     return wide.withColumn("end_day", F.col("end_day").cast("date"))

@@ -37,7 +37,7 @@ def activity_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
 
 def _units_stream(stream: DataFrame, spec: ExperimentSpec) -> DataFrame:
     rows = C.cohort_rows(stream, spec).withColumn("arm", C.arm_of(F.col("ab_tests"), F.lit(spec.exp_toggle)))
-    return rollup_units(rows, os_col=F.lit(spec.exp_os))
+    return rollup_units(rows, os_col=F.lit(spec.exp_os), single_pass=True)
 
 
 def _once(handler):
@@ -119,7 +119,7 @@ def run_store_refresh(spark: SparkSession, source_dir: str, experiments: DataFra
 
     rows = C.request_cohorts(activity_stream(spark, source_dir, files_per_batch), experiments)
     units = rollup_units(rows, keys=["exp_id"], os_col=F.col("exp_os"), carry=["exp_toggle", "exp_os"],
-                         extra=[F.count(F.lit(1)).alias("_rows")])
+                         extra=[("_rows", F.count(F.lit(1)))], single_pass=True)
     labels = valid_requests(experiments).select(
         "exp_id", "exp_os", "exp_toggle", "exp_name", "start_date", "end_date", "test_params")
     seen_root = os.path.join(store.root, "_seen")
