@@ -121,8 +121,15 @@ def combine_units(partials: DataFrame, keys: Sequence[str] = (), os_col: Column
         F.coalesce(F.max("arm"), F.lit("")).alias("group_field"),
         *[comb[how](name).alias(name) for name, _, how in parts],
         *[F.sum(n).alias(n) for n in extra_names])
-    os_expr = (os_col if os_col is not None else F.lit(None).cast("string")).alias("os")
-    return grouped.select(*keys, "user_pseudo_id", os_expr, "group_field", *extra_names, *_projection(metrics))
+    return grouped.select(*keys, "user_pseudo_id", *_os_column(keys, os_col), "group_field", *extra_names,
+                          *_projection(metrics))
+
+
+def _os_column(keys: Sequence[str], os_col: Column | None) -> list[Column]:
+    """The ``os`` column of units; none is added when the platform is itself a key."""
+    if "os" in keys:
+        return []
+    return [(os_col if os_col is not None else F.lit(None).cast("string")).alias("os")]
 
 
 def rollup_units(cohort: DataFrame, keys: Sequence[str] = (), os_col: Column | None = None,
@@ -143,8 +150,7 @@ def rollup_units(cohort: DataFrame, keys: Sequence[str] = (), os_col: Column | N
         grouped = cohort.groupBy(*group, user_key().alias("user_pseudo_id")).agg(
             F.coalesce(F.max("arm"), F.lit("")).alias("group_field"),
             *[agg.alias(name) for name, agg, _ in parts])
-        os_expr = (os_col if os_col is not None else F.lit(None).cast("string")).alias("os")
-        return grouped.select(*group, "user_pseudo_id", os_expr, "group_field",
+        return grouped.select(*group, "user_pseudo_id", *_os_column(group, os_col), "group_field",
                               *[n for n, _, _ in extra_parts], *_projection(metrics))
     partial = partial_units(cohort, group, metrics, extra_parts)
     return combine_units(partial, group, os_col, metrics, [n for n, _, _ in extra_parts])

@@ -2,6 +2,7 @@
 
 import pytest
 
+from splitlens.plans import batch as B
 from splitlens.plans import experiment as E
 from splitlens.plans import experiment_sql as S
 from tests.frames import assert_same, duck
@@ -37,6 +38,9 @@ CASES = [
     (E.holm_ztest, S.HOLM_ZTEST_SQL, ["groups", "metric_name"]),
     (E.arm_bucket_coverage, S.ARM_BUCKET_COVERAGE_SQL, ["group_field"]),
     (E.experiment_arm_summary, S.EXPERIMENT_ARM_SUMMARY_SQL, ["group_field", "metric_name"]),
+    (E.report_by_os, S.REPORT_BY_OS_SQL, ["os", "groups", "metric_name"]),
+    (E.cumulative_daily_results, S.CUMULATIVE_DAILY_RESULTS_SQL, ["end_day", "groups", "metric_name"]),
+    (B.scan_daily_activity, S.SCAN_DAILY_ACTIVITY_SQL, None),
 ]
 
 
