@@ -33,18 +33,22 @@ def filter_segment(activity: DataFrame, exp_os: str, brand: str = DEFAULT_BRAND)
     return activity.filter((F.col("platform_detailed") == F.lit(exp_os)) & (F.col("brand_name") == F.lit(brand)))
 
 
-def assignments_for(ab_tests: Column, toggle: Column) -> Column:
-    return F.filter(ab_tests, lambda x: x["toggle"] == toggle)
+# The assignment tests use array functions without lambdas (field arrays, array_contains,
+# array_position), so they compile into the scan's generated code.
+
+def first_position(ab_tests: Column, toggle: Column) -> Column:
+    """1-based position of the toggle's first assignment in the list; 0 when absent."""
+    return F.array_position(ab_tests.getField("toggle"), toggle)
 
 
 def is_exposed(ab_tests: Column, toggle: Column) -> Column:
     """The assignment list names the toggle; NULL and empty lists are not exposed."""
-    return F.coalesce(F.exists(ab_tests, lambda x: x["toggle"] == toggle), F.lit(False))
+    return F.coalesce(F.array_contains(ab_tests.getField("toggle"), toggle), F.lit(False))
 
 
 def arm_of(ab_tests: Column, toggle: Column) -> Column:
     """Arm of the first assignment (list order) for the toggle; NULL when there is none."""
-    return F.get(assignments_for(ab_tests, toggle), 0)["arm"]
+    return F.get(ab_tests.getField("arm"), (first_position(ab_tests, toggle) - 1).cast("int"))
 
 
 def filter_exposed(activity: DataFrame, toggle: str) -> DataFrame:
@@ -83,9 +87,11 @@ def request_cohorts(activity: DataFrame, experiments: DataFrame, brand: str = DE
     request's toggle. A row exposed to several requests appears once per request.
 
     The valid requests form a small control table, checked against a size bound and broadcast.
-    Each row's distinct toggles that belong to some request are exploded and hash-joined to the
-    requests on (toggle, platform); the period test runs as the join's condition. The scan keeps
-    only rows within the union of periods, on requested platforms, of the brand, and active.
+    Each row's assignments are exploded with their positions; an assignment is kept when its
+    toggle belongs to some request and it is that toggle's first in the list, so it carries the
+    row's arm for the toggle. These are hash-joined to the requests on (toggle, platform); the
+    period test runs after the join. The scan keeps only rows within the union of periods, on
+    requested platforms, of the brand, and active.
     """
     specs = collect_valid_requests(experiments)
     reqs = valid_requests(experiments).select(
@@ -102,15 +108,15 @@ def request_cohorts(activity: DataFrame, experiments: DataFrame, brand: str = DE
     pre = filter_active(activity.filter(in_period(lo, hi) & (F.col("brand_name") == F.lit(brand))))
     if platforms_from == "request":
         pre = pre.filter(F.col("platform_detailed").isin(*sorted({s.exp_os for s in specs})))
-    wanted = F.array(*[F.lit(t) for t in toggles])
-    row_toggles = F.array_distinct(F.transform(F.col("ab_tests"), lambda x: x["toggle"]))
-    exploded = pre.withColumn(
-        "_toggle", F.explode(F.filter(row_toggles, lambda t: F.array_contains(wanted, t))))
+    exploded = pre.select("*", F.posexplode("ab_tests").alias("_pos", "_a"))
+    toggle = F.col("_a.toggle")
+    firsts = exploded.filter(toggle.isin(*toggles) & (first_position(F.col("ab_tests"), toggle) == F.col("_pos") + 1))
+    firsts = firsts.select(*pre.columns, toggle.alias("_toggle"), F.col("_a.arm").alias("_arm"))
     day = F.to_date("event_date")
     cond = [F.col("_toggle") == F.col("exp_toggle")]
     if platforms_from == "request":
         cond.append(F.col("platform_detailed") == F.col("exp_os"))
-    joined = exploded.join(F.broadcast(reqs), on=cond, how="inner").filter(
+    joined = firsts.join(F.broadcast(reqs), on=cond, how="inner").filter(
         (day >= F.col("start")) & (day <= F.col("end")))
-    return joined.drop("_toggle", "start", "end").withColumn(
-        "arm", arm_of(F.col("ab_tests"), F.col("exp_toggle")))
+    out = joined.drop("_toggle", "start", "end")
+    return out.select(*[c for c in out.columns if c != "_arm"], F.col("_arm").alias("arm"))
