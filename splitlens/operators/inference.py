@@ -116,36 +116,35 @@ class Analysis:
     def bucket_sums(self) -> DataFrame:
         """Per (keys, group_field, bakets, metric): n and the sums and counts described above.
 
-        Each unit is unpivoted to one row per metric and aggregated with a handful of
-        aggregates; Spark aggregates partially before the shuffle, so the shuffle carries at
-        most one row per (task, key, arm, bucket, metric).
+        One aggregate per (keys, arm, bucket) computes every metric's sums side by side; Spark
+        combines them map-side, so the shuffle carries at most one row per (task, key, arm,
+        bucket). Only that small result is unpivoted to one row per metric.
         """
-        structs = []
+        specs = []
         for i, r in enumerate(self.metrics.ratios):
-            structs.append(F.struct(
-                F.lit(r.name).alias("metric_name"), F.lit(i).alias("ord"), F.lit("ratio").alias("kind"),
-                F.lit(r.mean is None).alias("lin"), F.col(r.num).cast("double").alias("num"),
-                F.col(r.den).cast("double").alias("den"),
-                (F.col(r.mean).cast("double") if r.mean is not None else _null("double")).alias("mean")))
+            mean = F.col(r.mean).cast("double") if r.mean is not None else _null("double")
+            specs.append((F.lit(r.name), i, "ratio", r.mean is None, F.col(r.num).cast("double"),
+                          F.col(r.den).cast("double"), mean))
         base = len(self.metrics.ratios)
         for k, mm in enumerate(self.metrics.means):
             name = F.regexp_replace(F.lit(mm.name), LINEARISED_SUFFIX + "$", "")
+            specs.append((name, base + k, "mean", False, _null("double"), _null("double"),
+                          F.col(mm.column).cast("double")))
+        aggs, structs = [F.count(F.lit(1)).alias("n")], []
+        fields = ["sn", "cn", "sd", "cd", "sbn", "sbd", "cb", "sm", "cm"]
+        for name, i, kind, lin, num, den, mean in specs:
+            both = num.isNotNull() & den.isNotNull()
+            # Totals are summed as decimal: exact, so ratio estimates that fall on a rounding
+            # tie (cents over a small count) do not depend on summation order.
+            parts = [F.sum(num.cast(EXACT)), F.count(num), F.sum(den.cast(EXACT)), F.count(den),
+                     F.sum(F.when(both, num)), F.sum(F.when(both, den)), F.count(F.when(both, F.lit(1))),
+                     F.sum(mean), F.count(mean)]
+            aggs += [a.alias(f"_{f}{i}") for f, a in zip(fields, parts)]
             structs.append(F.struct(
-                name.alias("metric_name"), F.lit(base + k).alias("ord"), F.lit("mean").alias("kind"),
-                F.lit(False).alias("lin"), _null("double").alias("num"), _null("double").alias("den"),
-                F.col(mm.column).cast("double").alias("mean")))
-        long = self.units.select(*self.keys, "group_field", "bakets", F.inline(F.array(*structs)))
-        num, den = F.col("num"), F.col("den")
-        both = num.isNotNull() & den.isNotNull()
-        # Totals are summed as decimal: exact, so ratio estimates that fall on a rounding tie
-        # (cents over a small count) do not depend on summation order.
-        sums = long.groupBy(*self.keys, "group_field", "bakets", "metric_name", "ord", "kind", "lin").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(num.cast(EXACT)).alias("sn"), F.count(num).alias("cn"),
-            F.sum(den.cast(EXACT)).alias("sd"), F.count(den).alias("cd"),
-            F.sum(F.when(both, num)).alias("sbn"), F.sum(F.when(both, den)).alias("sbd"),
-            F.count(F.when(both, F.lit(1))).alias("cb"),
-            F.sum("mean").alias("sm"), F.count("mean").alias("cm"))
+                name.alias("metric_name"), F.lit(i).alias("ord"), F.lit(kind).alias("kind"),
+                F.lit(lin).alias("lin"), F.col("n"), *[F.col(f"_{f}{i}").alias(f) for f in fields]))
+        wide = self.units.groupBy(*self.keys, "group_field", "bakets").agg(*aggs)
+        sums = wide.select(*self.keys, "group_field", "bakets", F.inline(F.array(*structs)))
         return materialize_small(sums, self.keys)
 
     # ---- arm level ---------------------------------------------------------------------
