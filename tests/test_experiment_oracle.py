@@ -49,6 +49,9 @@ def test_job_matches_reference_sql(spark, sf001, job, sql, keys):
     assert_same(job(spark, sf001), duck(sf001), sql, keys)
 
 
-@pytest.mark.parametrize("job,sql,keys", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
+ODD_CASES = CASES[:3] + CASES[-3:]
+
+
+@pytest.mark.parametrize("job,sql,keys", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, job, sql, keys):
     assert_same(job(spark, odd), duck(odd), sql, keys)
