@@ -7,8 +7,6 @@ writes the new version and returns it as read back.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,11 +17,12 @@ from splitlens.plans.batch import REQUEST_LABELS, all_requests_analysis
 from splitlens.plans.experiment import RequestJob
 from splitlens.sources.export import REPORT_SCHEMA, read_report_csv, write_report_csv
 from splitlens.sources.store import KEY, ResultsStore, replace_rows, to_store_rows, without_keys
-from splitlens.spec import collect_valid_requests, valid_requests, validate_requests
+from splitlens.sources.scratch import scratch_path, write_once
+from splitlens.spec import valid_requests, validate_requests
 
 
 def _store(spark, data_dir, store_root) -> ResultsStore:
-    root = store_root or tables.scratch_dir(spark, "results-store")
+    root = store_root or scratch_path(spark, "results-store")
     return ResultsStore(spark, root).start_from(tables.table_path(data_dir, "results_store"))
 
 
@@ -37,7 +36,7 @@ def export_report_csv(spark: SparkSession, data_dir: str, exp_id: int | None = N
                       out_dir: str | None = None) -> DataFrame:
     """Write the request's report as headed CSV under ``out_dir`` and return what was written."""
     job = RequestJob(spark, data_dir, exp_id)
-    folder = out_dir or tables.scratch_dir(spark, "exports")
+    folder = out_dir or scratch_path(spark, "exports")
     return read_report_csv(spark, write_report_csv(job.report(), job.spec, folder))
 
 
@@ -46,7 +45,7 @@ def delete_results(spark: SparkSession, data_dir: str, exp_id: int | None = None
     """Remove every stored row of the request's (name, params, platform), whatever the period."""
     job = RequestJob(spark, data_dir, exp_id)
     store = _store(spark, data_dir, store_root)
-    store.commit(without_keys(store.read(), _key_of(job)))
+    store.update(lambda rows: without_keys(rows, _key_of(job)))
     return store.read()
 
 
@@ -55,7 +54,8 @@ def append_results(spark: SparkSession, data_dir: str, exp_id: int | None = None
     """Add the request's report rows to the store without removing anything."""
     job = RequestJob(spark, data_dir, exp_id)
     store = _store(spark, data_dir, store_root)
-    store.commit(store.read().unionByName(to_store_rows(job.report())))
+    report = to_store_rows(job.report())
+    store.update(lambda rows: rows.unionByName(report))
     return store.read()
 
 
@@ -64,14 +64,15 @@ def replace_results_store(spark: SparkSession, data_dir: str, exp_id: int | None
     """Replace the request's key in the store with its fresh report; an empty report changes nothing."""
     job = RequestJob(spark, data_dir, exp_id)
     store = _store(spark, data_dir, store_root)
-    store.commit(replace_rows(store.read(), to_store_rows(job.report())))
+    report = write_once(to_store_rows(job.report()), "report")
+    store.update(lambda rows: replace_rows(rows, report))
     return store.read()
 
 
 def dedupe_results_store(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Keep each distinct stored row once (all 17 columns equal, NULL equal to NULL)."""
     store = _store(spark, data_dir, store_root)
-    store.commit(store.read().distinct())
+    store.update(lambda rows: rows.distinct())
     return store.read()
 
 
@@ -118,7 +119,8 @@ def save_all_reports(spark: SparkSession, data_dir: str, store_root: str | None
     store = _store(spark, data_dir, store_root)
     verdicts = validate_requests(tables.experiments(spark, data_dir))
     verdicts.filter(~F.col("valid")).write.mode("overwrite").parquet(store.root + "/_skipped")
-    store.commit(final_store(store.read(), _all_reports(spark, data_dir)))
+    reports = write_once(_all_reports(spark, data_dir), "reports")
+    store.update(lambda rows: final_store(rows, reports))
     return store.read()
 
 
@@ -132,53 +134,59 @@ def _read_or_empty(spark, path, schema) -> DataFrame:
 
 KEYED_REPORT_SCHEMA = T.StructType([T.StructField("exp_id", T.LongType()), *REPORT_SCHEMA.fields])
 _DONE = T.StructType([T.StructField("exp_id", T.LongType())])
-_RUN = T.StructType([T.StructField("base_version", T.LongType()), T.StructField("final_version", T.LongType())])
+_RUN = T.StructType([T.StructField("run", T.LongType()), T.StructField("finished", T.BooleanType())])
 
 
 def save_all_reports_step(spark: SparkSession, data_dir: str, store_root: str,
                           requests_per_run: int | None = None) -> bool:
-    """One start of the resumable batch save; returns True once the store holds the final result.
+    """One start of the resumable batch save; returns True once the store holds its result.
 
-    Progress is durable: the store version the batch started from, the staged reports of
-    finished requests (per-request partitions, overwritten on a retry) and the list of finished
-    requests. A start stages at most ``requests_per_run`` pending requests; when none are left
-    it writes the final store in one version from the starting version and the staged reports.
+    Progress is durable: each batch has a number and a folder with the staged reports of finished
+    requests (per-request partitions, overwritten on a retry) and the list of those requests. A
+    start stages up to ``requests_per_run`` pending requests in one scan; when none are left, it
+    replaces the staged reports in the store as it then is, so saves made meanwhile stay. The next
+    start begins a new batch.
     """
     store = ResultsStore(spark, store_root).start_from(tables.table_path(data_dir, "results_store"))
-    run_path, staged_path, done_path = (f"{store_root}/_run", f"{store_root}/_staged", f"{store_root}/_done")
-    run = _read_or_empty(spark, run_path, _RUN).collect()
-    if run and run[0]["final_version"] is not None:
-        return True
-    if not run:
-        base = store.version()
-        spark.createDataFrame([(base, None)], _RUN).coalesce(1).write.mode("overwrite").parquet(run_path)
-    else:
-        base = run[0]["base_version"]
-    done = {r["exp_id"] for r in _read_or_empty(spark, done_path, _DONE).collect()}
-    pending = [s.exp_id for s in collect_valid_requests(tables.experiments(spark, data_dir)) if s.exp_id not in done]
-    if pending:
-        chunk = pending if requests_per_run is None else pending[:requests_per_run]
+    runs_path = f"{store_root}/_runs"
+    runs = _read_or_empty(spark, runs_path, _RUN).groupBy("run").agg(F.max("finished").alias("finished"))
+    latest = runs.orderBy(F.desc("run")).first()
+    run = 0 if latest is None else latest["run"] + latest["finished"]
+
+    def record(finished: bool) -> None:
+        spark.createDataFrame([(run, finished)], _RUN).coalesce(1).write.mode("append").parquet(runs_path)
+
+    if latest is None or latest["finished"]:
+        record(False)
+    staged_path, done_path = (f"{store_root}/_batches/{run}/{x}" for x in ("staged", "done"))
+
+    def pending() -> DataFrame:
+        valid = valid_requests(tables.experiments(spark, data_dir)).select("exp_id")
+        return valid.join(_read_or_empty(spark, done_path, _DONE), on="exp_id", how="left_anti")
+
+    chunk = pending() if requests_per_run is None else pending().orderBy("exp_id").limit(requests_per_run)
+    chunk = write_once(chunk, "requests")
+    if not chunk.isEmpty():
         reports = _all_reports(spark, data_dir, chunk)
         (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("exp_id").parquet(staged_path))
-        spark.createDataFrame([(i,) for i in chunk], _DONE).coalesce(1).write.mode("append").parquet(done_path)
-        if len(chunk) < len(pending):
+        chunk.write.mode("append").parquet(done_path)
+        if not pending().isEmpty():
             return False
     staged = _read_or_empty(spark, staged_path, KEYED_REPORT_SCHEMA)
-    version = store.commit(final_store(store.read(base), staged))
-    spark.createDataFrame([(base, version)], _RUN).coalesce(1).write.mode("overwrite").parquet(run_path)
+    store.update(lambda rows: final_store(rows, staged))
+    record(True)
     return True
 
 
 def resume_all_reports(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                       requests_per_run: int = 4, max_starts: int = 10_000) -> DataFrame:
+                       requests_per_run: int = 1000) -> DataFrame:
     """Run the resumable batch save, restarting it until it finishes, and return the store.
 
     Every start is a restart from the recorded progress, as after a stop at any point; the final
     store equals what ``save_all_reports`` produces.
     """
-    root = store_root or tables.scratch_dir(spark, "results-store")
-    for _ in range(max_starts):
-        if save_all_reports_step(spark, data_dir, root, requests_per_run):
-            return ResultsStore(spark, root).read()
-    raise RuntimeError("batch save did not finish")
+    root = store_root or scratch_path(spark, "results-store")
+    while not save_all_reports_step(spark, data_dir, root, requests_per_run):
+        pass
+    return ResultsStore(spark, root).read()

@@ -8,15 +8,18 @@ table, which is then read, never changed.
 
 from __future__ import annotations
 
+import json
 import os
+import time
+import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from splitlens.operators.report import REPORT_COLUMNS
-
 STORE_SCHEMA = T.StructType([
     T.StructField("period", T.StringType()), T.StructField("os", T.StringType()),
     T.StructField("toggle", T.StringType()), T.StructField("params", T.StringType()),
@@ -86,9 +89,20 @@ class ResultsStore:
         v = max(log) if version is None else version
         return self.spark.read.schema(STORE_SCHEMA).parquet(log[v])
 
-    def _record(self, version: int, path: str) -> None:
-        rec = self.spark.createDataFrame([(version, path)], _COMMIT_SCHEMA)
-        rec.coalesce(1).write.mode("overwrite").json(os.path.join(self._commits, f"v={version}"))
+    def _record(self, version: int, path: str) -> bool:
+        """Record a version; False if another save has recorded it, which the file system decides."""
+        jvm = self.spark.sparkContext._jvm
+        file = jvm.org.apache.hadoop.fs.Path(self._commits, f"{version:012d}.json")
+        files = file.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        try:
+            out = files.create(file, False)
+        except Py4JJavaError:
+            if files.exists(file):
+                return False
+            raise
+        out.write(bytearray(json.dumps({"version": version, "path": path}).encode()))
+        out.close()
+        return True
 
     def start_from(self, table_path: str) -> "ResultsStore":
         """Use an existing table as version 0 unless the store already has versions."""
@@ -96,11 +110,20 @@ class ResultsStore:
             self._record(0, table_path)
         return self
 
-    def commit(self, rows: DataFrame) -> int:
-        """Write ``rows`` as the next version and record it; returns the version."""
-        current = self.version()
-        v = 0 if current is None else current + 1
-        path = os.path.join(self.root, "data", f"v={v}")
-        rows.select(*STORE_COLUMNS).write.mode("overwrite").parquet(path)
-        self._record(v, path)
-        return v
+    def update(self, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Write what ``change`` makes of the current rows as the next version; returns the version.
+
+        If another save comes first, the change is made again, to the rows that it left.
+        """
+        tries = 0
+        while True:
+            current = self.version()
+            path = os.path.join(self.root, "data", uuid.uuid4().hex)
+            change(self.read(current)).select(*STORE_COLUMNS).write.parquet(path)
+            following = 0 if current is None else current + 1
+            if self._record(following, path):
+                return following
+            tries = 0 if self.version() != current else tries + 1
+            if tries > 5:
+                raise RuntimeError(f"{self._commits}: the record of version {following} is incomplete")
+            time.sleep(tries)

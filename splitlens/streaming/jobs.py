@@ -26,6 +26,7 @@ from splitlens.operators.inference import Analysis
 from splitlens.operators.report import experiment_report, keyed_report
 from splitlens.operators.units import assign_buckets, rollup_units
 from splitlens.sources.activity import ACTIVITY_SCHEMA
+from splitlens.sources.scratch import write_once
 from splitlens.sources.store import KEY, ResultsStore
 from splitlens.spec import ExperimentSpec, valid_requests
 
@@ -144,7 +145,8 @@ def run_store_refresh(spark: SparkSession, source_dir: str, experiments: DataFra
         affected = labels.join(changed_keys, on=["exp_name", "test_params", "exp_os"], how="left_semi").select("exp_id")
         u = assign_buckets(state.drop("_rows").join(affected, on="exp_id", how="left_semi"), F.col("exp_toggle"))
         reports = keyed_report(Analysis(u, default_metric_set(), keys=["exp_id"]).wide_results, labels, ["exp_id"])
-        store.commit(final_store(store.read(), reports))
+        reports = write_once(reports, "reports")
+        store.update(lambda rows: final_store(rows, reports))
         counts.write.mode("overwrite").parquet(this_batch)
 
     return _start(units, publish, checkpoint_dir, available_now)
