@@ -80,7 +80,7 @@ def default_metric_set() -> MetricSet:
     return MetricSet(tuple(RatioMetric(m, m + NUM_SUFFIX, m + DEN_SUFFIX) for m in DEFAULT_METRICS))
 
 
-def discover_metric_set(columns, linearise_missing: bool = True) -> MetricSet:
+def discover_metric_set(columns) -> MetricSet:
     """Find the metrics a unit table defines by its column names.
 
     ``<m>_num`` pairs with ``<m>_den`` by name (only the final suffix is stripped). A ratio's

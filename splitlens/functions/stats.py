@@ -39,5 +39,16 @@ def round_half_even(x: Column, digits: int = 4) -> Column:
     return F.rint(x * scale) / scale
 
 
-def nan_to_null(x: Column) -> Column:
-    return F.when(~F.isnan(x), x)
+def exact_part(c: Column) -> Column:
+    """A double as decimal with nine places; sums of these don't depend on the order of rows."""
+    return F.when(F.abs(c) < 1e18, c).cast("decimal(38,9)")
+
+
+def rest_part(c: Column) -> Column:
+    """What ``exact_part`` leaves of a double: further places, or all of a very large value."""
+    return F.when(F.abs(c) < 1e18, c - exact_part(c).cast("double")).when(~F.isnan(c), c)
+
+
+def whole(exact: Column, rest: Column) -> Column:
+    """The double that summed exact and rest parts make together; 0 for empty sums."""
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))

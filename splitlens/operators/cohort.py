@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitlens.spec import DEFAULT_BRAND, ExperimentSpec, collect_valid_requests, valid_requests
+from splitlens.spec import DEFAULT_BRAND, PLATFORMS, ExperimentSpec, valid_requests
 
 
 def _ts(day: _dt.date) -> Column:
@@ -86,37 +86,28 @@ def request_cohorts(activity: DataFrame, experiments: DataFrame, brand: str = DE
     exp_name, exp_os, start_date, end_date, test_params``) and ``arm``, the row's arm for that
     request's toggle. A row exposed to several requests appears once per request.
 
-    The valid requests form a small control table, checked against a size bound and broadcast.
-    Each row's assignments are exploded with their positions; an assignment is kept when its
-    toggle belongs to some request and it is that toggle's first in the list, so it carries the
-    row's arm for the toggle. These are hash-joined to the requests on (toggle, platform); the
-    period test runs after the join. The scan keeps only rows within the union of periods, on
-    requested platforms, of the brand, and active.
+    Each row's assignments are exploded with their positions and joined to the requests on
+    (toggle, platform); one is kept when it is its toggle's first in the list, so it carries the
+    row's arm for the toggle. The scan keeps only rows within the union of periods, on analysed
+    platforms, of the brand, and active. Spark broadcasts the requests if they are few.
     """
-    specs = collect_valid_requests(experiments)
     reqs = valid_requests(experiments).select(
         "exp_id", "exp_os", "exp_toggle", "exp_name", "start_date", "end_date", "test_params",
         "start", "end")
-    if not specs:
+    first, last = reqs.agg(F.min("start"), F.max("end")).first()
+    if first is None:
         empty = activity.limit(0).withColumn("arm", F.lit(None).cast("string"))
         for c in ("exp_id", "exp_toggle", "exp_name", "exp_os", "start_date", "end_date", "test_params"):
             empty = empty.withColumn(c, F.lit(None).cast("long" if c == "exp_id" else "string"))
         return empty
-    lo = min(s.start for s in specs)
-    hi = max(s.end for s in specs)
-    toggles = sorted({s.exp_toggle for s in specs})
-    pre = filter_active(activity.filter(in_period(lo, hi) & (F.col("brand_name") == F.lit(brand))))
+    pre = filter_active(activity.filter(in_period(first, last) & (F.col("brand_name") == F.lit(brand))))
+    cond = [F.col("_a.toggle") == F.col("exp_toggle")]
     if platforms_from == "request":
-        pre = pre.filter(F.col("platform_detailed").isin(*sorted({s.exp_os for s in specs})))
+        pre = pre.filter(F.col("platform_detailed").isin(*PLATFORMS))
+        cond.append(F.col("platform_detailed") == F.col("exp_os"))
     exploded = pre.select("*", F.posexplode("ab_tests").alias("_pos", "_a"))
-    toggle = F.col("_a.toggle")
-    firsts = exploded.filter(toggle.isin(*toggles) & (first_position(F.col("ab_tests"), toggle) == F.col("_pos") + 1))
-    firsts = firsts.select(*pre.columns, toggle.alias("_toggle"), F.col("_a.arm").alias("_arm"))
     day = F.to_date("event_date")
-    cond = [F.col("_toggle") == F.col("exp_toggle")]
-    if platforms_from == "request":
-        cond.append(F.col("platform_detailed") == F.col("exp_os"))
-    joined = firsts.join(F.broadcast(reqs), on=cond, how="inner").filter(
-        (day >= F.col("start")) & (day <= F.col("end")))
-    out = joined.drop("_toggle", "start", "end")
-    return out.select(*[c for c in out.columns if c != "_arm"], F.col("_arm").alias("arm"))
+    joined = exploded.join(reqs, on=cond, how="inner").filter(
+        (day >= F.col("start")) & (day <= F.col("end"))
+        & (first_position(F.col("ab_tests"), F.col("exp_toggle")) == F.col("_pos") + 1))
+    return joined.withColumn("arm", F.col("_a.arm")).drop("_pos", "_a", "start", "end")

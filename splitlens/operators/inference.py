@@ -25,11 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitlens.functions.metrics import LINEARISED_SUFFIX, MetricSet
-from splitlens.functions.stats import normal_two_sided_p, round_half_even, student_two_sided_p
+from splitlens.functions.stats import (exact_part, normal_two_sided_p, rest_part, round_half_even,
+                                       student_two_sided_p, whole)
+from splitlens.sources.scratch import write_once
 from splitlens.spec import CONTROL_ARM
 
 ALPHA = 0.05
-EXACT = "decimal(38,9)"
 # Relative size of floating-point noise in averages of a few hundred doubles.
 NOISE = 1e-12
 
@@ -75,30 +76,8 @@ def holm(df: DataFrame, p: str, corrected: str, flag: str, keys: Sequence[str] =
     return out.withColumn(flag, F.when(F.col(corrected) <= F.lit(alpha), 1).otherwise(0).cast("int"))
 
 
-def materialize_small(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Compute a small derived table once and cut its lineage.
-
-    The per-bucket table (at most a few hundred rows per arm, metric and key) feeds a dozen
-    small joins and windows. It is written once as a table in the shared checkpoint folder and
-    read back: the units aggregation runs exactly once (a reliable RDD checkpoint would run it a
-    second time to write its files), later stages read a few small files, and a lost executor
-    costs no recomputation of the scan.
-    """
-    import os
-    import uuid
-
-    spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise ValueError("spark.checkpoint.dir is not set; it must name a shared folder")
-    path = os.path.join(folder, f"bucket-sums-{uuid.uuid4().hex}")
-    laid_out = df.repartition(*keys) if keys else df.coalesce(1)
-    laid_out.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 class Analysis:
-    """Lazy statistics of unit tables; each property is a DataFrame.
+    """Statistics of unit tables; each property is a DataFrame. The first one used runs the pass over the units.
 
     ``units`` needs ``group_field``, ``bakets`` (nullable: such rows join no bucket) and the
     metric columns, plus the ``keys`` columns.
@@ -137,40 +116,39 @@ class Analysis:
         long = self.units.select(*self.keys, "group_field", "bakets", F.inline(F.array(*structs)))
         num, den = F.col("num"), F.col("den")
         both = num.isNotNull() & den.isNotNull()
-        # Totals are summed as decimal: exact, so ratio estimates that fall on a rounding tie
-        # (cents over a small count) do not depend on summation order.
+        # Totals are summed as decimal, so ratio estimates that fall on a rounding tie (cents
+        # over a small count) do not depend on summation order; what decimal can't hold is
+        # summed beside it.
         sums = long.groupBy(*self.keys, "group_field", "bakets", "metric_name", "ord", "kind", "lin").agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(num.cast(EXACT)).alias("sn"), F.count(num).alias("cn"),
-            F.sum(den.cast(EXACT)).alias("sd"), F.count(den).alias("cd"),
+            F.sum(exact_part(num)).alias("sn"), F.sum(rest_part(num)).alias("snr"), F.count(num).alias("cn"),
+            F.sum(exact_part(den)).alias("sd"), F.sum(rest_part(den)).alias("sdr"), F.count(den).alias("cd"),
             F.sum(F.when(both, num)).alias("sbn"), F.sum(F.when(both, den)).alias("sbd"),
             F.count(F.when(both, F.lit(1))).alias("cb"),
             F.sum("mean").alias("sm"), F.count("mean").alias("cm"))
-        return materialize_small(sums, self.keys)
+        # Few rows per arm, metric and key, which a dozen small joins and windows read.
+        return write_once(sums.repartition(*self.keys) if self.keys else sums.repartition(1), "bucket-sums")
 
     # ---- arm level ---------------------------------------------------------------------
     @cached_property
     def linearisation(self) -> DataFrame:
         """Per (keys, ratio metric): mean num and mean den over all units, and R."""
         g = self.bucket_sums.filter(F.col("kind") == "ratio").groupBy(*self.keys, "metric_name").agg(
-            F.try_divide(F.sum("sn").cast("double"), F.sum("cn")).alias("mean_num"),
-            F.try_divide(F.sum("sd").cast("double"), F.sum("cd")).alias("mean_den"))
+            F.try_divide(whole(F.sum("sn"), F.sum("snr")), F.sum("cn")).alias("mean_num"),
+            F.try_divide(whole(F.sum("sd"), F.sum("sdr")), F.sum("cd")).alias("mean_den"))
         return g.withColumn("ratio", F.try_divide(F.col("mean_num"), F.col("mean_den")))
 
     @cached_property
     def bucket_level(self) -> DataFrame:
-        """Bucket sums with each bucket's mean of (linearised) values and its count of values.
-
-        The linearisation table has one row per key and metric, so it is broadcast.
-        """
-        b = self.bucket_sums.join(F.broadcast(self.linearisation), on=[*self.keys, "metric_name"], how="left")
+        """Bucket sums with each bucket's mean of (linearised) values and its count of values."""
+        b = self.bucket_sums.join(self.linearisation, on=[*self.keys, "metric_name"], how="left")
         r, md = F.col("ratio"), F.col("mean_den")
         cb = F.col("cb").cast("double")
         lin_mean = r + F.try_divide(F.try_divide(F.col("sbn"), cb) - r * F.try_divide(F.col("sbd"), cb), md)
         users = F.when(F.col("lin"), F.col("cb")).otherwise(F.col("cm"))
         value = F.when(F.col("lin"), lin_mean).otherwise(F.try_divide(F.col("sm"), F.col("cm").cast("double")))
         valid = F.col("bakets").isNotNull() & (users > 0) & value.isNotNull()
-        return b.select(*self.keys, "group_field", "bakets", "metric_name", "ord", "kind", "n", "sn", "sd",
+        return b.select(*self.keys, "group_field", "bakets", "metric_name", "ord", "kind", "n", "sn", "snr", "sd", "sdr",
                         F.when(valid, value).alias("bucket_mean"), F.when(valid, users).alias("users"))
 
     @cached_property
@@ -185,8 +163,8 @@ class Analysis:
         (empty sums are 0), ratio estimate, and buckets, mean and variance of bucket means."""
         g = self.bucket_level.groupBy(*self.keys, "group_field", "metric_name", "ord", "kind").agg(
             F.sum("n").alias("sample_size"),
-            F.coalesce(F.sum("sn").cast("double"), F.lit(0.0)).alias("num_total"),
-            F.coalesce(F.sum("sd").cast("double"), F.lit(0.0)).alias("den_total"),
+            whole(F.sum("sn"), F.sum("snr")).alias("num_total"),
+            whole(F.sum("sd"), F.sum("sdr")).alias("den_total"),
             F.count("bucket_mean").alias("buckets"),
             F.avg("bucket_mean").alias("mu"),
             F.coalesce(F.var_samp("bucket_mean"), F.lit(0.0)).alias("s2"))
@@ -206,10 +184,7 @@ class Analysis:
     # ---- treatment against control -----------------------------------------------------
     @cached_property
     def pairs(self) -> DataFrame:
-        """One row per (keys, treatment arm, metric) with both arms' statistics side by side.
-
-        The control side has one row per key and metric, so it is broadcast.
-        """
+        """One row per (keys, treatment arm, metric) with both arms' statistics side by side."""
         s = self.arm_summary
         cols = ["sample_size", "num_total", "den_total", "ratio_estimate", "mean_estimate", "buckets", "mu", "s2"]
         ctl = s.filter(F.col("role") == "control").select(
@@ -217,7 +192,7 @@ class Analysis:
         trt = s.filter(F.col("role") == "treatment").select(
             *self.keys, "metric_name", "ord", "kind", F.col("group_field").alias("arm"),
             *[F.col(c).alias(f"t_{c}") for c in cols])
-        p = trt.join(F.broadcast(ctl), on=[*self.keys, "metric_name"], how="inner")
+        p = trt.join(ctl, on=[*self.keys, "metric_name"], how="inner")
         return p.withColumn("groups", comparison_label(F.col("arm"), self.control))
 
     @cached_property

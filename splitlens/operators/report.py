@@ -58,7 +58,7 @@ def keyed_report(wide: DataFrame, labels: DataFrame, keys: Sequence[str], os_fro
 
     Labels are NULL for a key without a labels row.
     """
-    joined = wide.join(F.broadcast(labels), on=list(keys), how="left")
+    joined = wide.join(labels, on=list(keys), how="left")
     lab = label_columns()
     if os_from_key is not None:
         lab[1] = F.col(os_from_key).alias("os")

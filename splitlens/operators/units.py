@@ -16,20 +16,18 @@ from pyspark.sql import functions as F
 from splitlens.functions.hashing import DEFAULT_BUCKETS, bucket_of
 from splitlens.functions.metrics import (CONVERSION_COUNTERS, DEFAULT_METRICS, LINEARISED_SUFFIX,
                                          MetricSet, default_metric_set)
+from splitlens.functions.stats import exact_part, rest_part, whole
 from splitlens.operators.cohort import user_key
-
-
-# Money is summed exactly, as decimal, so the result does not depend on the order in which
-# partitions meet; it is cast back to double once summed.
-MONEY = "decimal(38,9)"
+from splitlens.sources.scratch import write_once
 
 
 def _flag(c: Column) -> Column:
     return F.max((c > 0).cast("int"))
 
 
-def money_sum(c: Column) -> Column:
-    return F.coalesce(F.sum(c.cast(MONEY)).cast("double"), F.lit(0.0))
+def _money(name: str, c: Column) -> list[tuple[str, Column, str]]:
+    """Sums of money that do not depend on the order in which partitions meet, in two parts."""
+    return [(name, F.sum(exact_part(c)), "sum"), (name + "_rest", F.sum(rest_part(c)), "sum")]
 
 
 def _partials(metrics: Sequence[str]) -> list[tuple[str, Column, str]]:
@@ -40,11 +38,11 @@ def _partials(metrics: Sequence[str]) -> list[tuple[str, Column, str]]:
         if c in wanted or (c == "complete_purchase" and "arppu" in wanted):
             out.append((f"_{c}_any", _flag(F.col(c)), "max"))
     if wanted & {"arpu", "avg_check"}:
-        out.append(("_revenue", F.sum(F.col("revenue").cast(MONEY)), "sum"))
+        out += _money("_revenue", F.col("revenue"))
     if "arppu" in wanted:
-        out.append(("_revenue_paid", F.sum(F.when(F.col("complete_purchase") > 0, F.col("revenue")).cast(MONEY)), "sum"))
+        out += _money("_revenue_paid", F.when(F.col("complete_purchase") > 0, F.col("revenue")))
     if "margin_per_user" in wanted:
-        out.append(("_margin", F.sum(F.col("margin").cast(MONEY)), "sum"))
+        out += _money("_margin", F.col("margin"))
     if "avg_check" in wanted:
         out.append(("_purchases", F.sum("complete_purchase"), "sum"))
     return out
@@ -59,7 +57,7 @@ def _projection(metrics: Sequence[str]) -> list[Column]:
     NULL money is skipped and an empty sum is 0.
     """
     def money(name):
-        return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+        return whole(F.col(name), F.col(name + "_rest"))
 
     def flag(name):
         return F.col(name).cast("double")
@@ -83,11 +81,6 @@ def _projection(metrics: Sequence[str]) -> list[Column]:
     return proj
 
 
-def metric_aggregates(metrics: Sequence[str] = DEFAULT_METRICS) -> tuple[list[Column], list[Column]]:
-    """Aggregates over a user's cohort rows and the projection that names num/den columns."""
-    return [agg.alias(name) for name, agg, _ in _partials(metrics)], _projection(metrics)
-
-
 def partial_units(cohort: DataFrame, keys: Sequence[str] = (), metrics: Sequence[str] = DEFAULT_METRICS,
                   extra: Sequence[tuple[str, Column, str]] = ()) -> DataFrame:
     """Cohort rows aggregated per (keys, user, arm).
@@ -181,14 +174,15 @@ def linearised_value(num: Column, den: Column, mean_num: Column, mean_den: Colum
 def add_linearised(units: DataFrame, metrics: MetricSet, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``<m>_num_tailor_mean`` for every ratio metric, using means over all units of the key.
 
-    The one-row-per-key means are joined back by key (broadcast: one row per request).
+    The units are written down first, as both the means and the result read them.
     """
     ratios = [r for r in metrics.ratios if r.mean is None]
     if not ratios:
         return units
+    units = write_once(units, "units")
     means = global_means(units, MetricSet(tuple(ratios)), keys)
     if keys:
-        joined = units.join(F.broadcast(means), on=list(keys), how="left")
+        joined = units.join(means, on=list(keys), how="left")
     else:
         joined = units.withColumn("_all", F.lit(0)).join(F.broadcast(means), on="_all", how="left").drop("_all")
     out = joined.select(

@@ -18,6 +18,7 @@ from splitlens.operators.inference import Analysis
 from splitlens.operators.report import keyed_report
 from splitlens.operators.units import prepare_units
 from splitlens.plans import tables
+from splitlens.sources.scratch import write_once
 from splitlens.spec import valid_requests, validate_requests
 
 REQUEST_LABELS = ["exp_id", "exp_os", "exp_toggle", "exp_name", "start_date", "end_date", "test_params"]
@@ -33,14 +34,15 @@ def scan_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.activity(spark, data_dir)
 
 
-def _cohorts(spark, data_dir, exp_ids=None) -> tuple[DataFrame, DataFrame]:
+def _cohorts(spark, data_dir, exp_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     exps = tables.experiments(spark, data_dir)
     if exp_ids is not None:
-        exps = exps.filter(F.col("exp_id").isin(list(exp_ids)))
+        exps = exps.join(exp_ids, on="exp_id", how="left_semi")
     return request_cohorts(tables.activity(spark, data_dir), exps), exps
 
 
-def all_requests_analysis(spark: SparkSession, data_dir: str, exp_ids=None) -> tuple[Analysis, DataFrame]:
+def all_requests_analysis(spark: SparkSession, data_dir: str,
+                          exp_ids: DataFrame | None = None) -> tuple[Analysis, DataFrame]:
     """Analysis of every valid request (or of those in ``exp_ids``), keyed by ``exp_id``."""
     cohorts, exps = _cohorts(spark, data_dir, exp_ids)
     units = prepare_units(cohorts, F.col("exp_toggle"), F.col("exp_os"), keys=["exp_id"],
@@ -115,8 +117,9 @@ def hot_user_share(spark: SparkSession, data_dir: str, share: float = 0.01) -> D
     cohorts, _ = _cohorts(spark, data_dir)
     per_user = cohorts.groupBy("exp_id", user_key().alias("user_pseudo_id")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("arm").alias("arms"))
-    totals = cohorts.groupBy("exp_id").agg(F.count(F.lit(1)).alias("_total"))
-    j = per_user.join(F.broadcast(totals), on="exp_id")
+    per_user = write_once(per_user, "user-rows")
+    totals = per_user.groupBy("exp_id").agg(F.sum("rows").alias("_total"))
+    j = per_user.join(totals, on="exp_id")
     return (j.withColumn("row_share", F.col("rows") / F.col("_total"))
             .filter(F.col("row_share") >= F.lit(share))
             .select("exp_id", "user_pseudo_id", "rows", "row_share", "arms"))

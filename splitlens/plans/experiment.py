@@ -281,7 +281,7 @@ def report_by_os(spark, data_dir, exp_id=None, platforms: Sequence[str] = ("iOS"
 
 
 def custom_query_units(spark, data_dir, exp_id=None, query: str | None = None) -> DataFrame:
-    """Units from caller SQL over the ``daily_activity`` view, linearised and bucketed.
+    """Units from caller SQL over the activity, named ``{daily_activity}`` there, linearised and bucketed.
 
     The SQL must return ``user_pseudo_id``, ``group_field`` and any ``<m>_num``/``<m>_den``
     pairs; named parameters ``:start``, ``:end``, ``:os`` and ``:toggle`` are bound from the
@@ -291,10 +291,9 @@ def custom_query_units(spark, data_dir, exp_id=None, query: str | None = None) -
     from splitlens.functions.metrics import discover_metric_set
 
     j = _job(spark, data_dir, exp_id)
-    j.activity.createOrReplaceTempView("daily_activity")
     sql = query or DEFAULT_CUSTOM_UNITS_SQL
     args = {"start": j.spec.start, "end": j.spec.end, "os": j.spec.exp_os, "toggle": j.spec.exp_toggle}
-    units = spark.sql(sql, args={k: v for k, v in args.items() if f":{k}" in sql})
+    units = spark.sql(sql, args={k: v for k, v in args.items() if f":{k}" in sql}, daily_activity=j.activity)
     metrics = discover_metric_set(units.columns)
     units = units.withColumn("bakets", bucket_of(F.coalesce(F.col("user_pseudo_id"), F.lit("")),
                                                  F.lit(j.spec.exp_toggle)))
@@ -310,7 +309,7 @@ SELECT coalesce(user_pseudo_id, '') AS user_pseudo_id,
        cast(max(CASE WHEN any_active > 0 THEN 1 ELSE 0 END) AS double) AS purchase_den,
        coalesce(sum(revenue), 0D) AS revenue_num,
        cast(max(CASE WHEN any_active > 0 THEN 1 ELSE 0 END) AS double) AS revenue_den
-FROM daily_activity
+FROM {daily_activity}
 WHERE event_date >= cast(:start AS timestamp_ntz)
   AND event_date < cast(date_add(:end, 1) AS timestamp_ntz)
   AND platform_detailed = :os AND brand_name = 'LO' AND any_active = 1

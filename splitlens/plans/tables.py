@@ -19,16 +19,3 @@ def activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_experiments(spark, table_path(data_dir, "experiments"))
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for this run under the cluster's shared checkpoint folder.
-
-    The folder comes from ``spark.checkpoint.dir``; the session must set it.
-    """
-    import uuid
-
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; it must name a shared folder")
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")

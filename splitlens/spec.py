@@ -26,8 +26,6 @@ CONTROL_ARM = "0"
 REASONS = ("bad_os", "empty_field", "missing_date", "bad_date", "reversed_period")
 
 _ISO_DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
-# Largest number of requests handled as one broadcast table.
-MAX_REQUESTS = 100_000
 
 
 class InvalidRequest(ValueError):
@@ -90,14 +88,6 @@ class ExperimentSpec:
     def period(self) -> str:
         return f"{self.start_date} - {self.end_date}"
 
-    def with_end(self, end: _dt.date) -> "ExperimentSpec":
-        return ExperimentSpec(self.exp_os, self.exp_toggle, self.exp_name, self.start_date,
-                              end.isoformat(), self.test_params, self.exp_id)
-
-    def with_os(self, exp_os: str) -> "ExperimentSpec":
-        return ExperimentSpec(exp_os, self.exp_toggle, self.exp_name, self.start_date,
-                              self.end_date, self.test_params, self.exp_id)
-
 
 def _date_ok(c: Column) -> Column:
     return c.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
@@ -159,12 +149,3 @@ def resolve_request(experiments: DataFrame, exp_id: int | None = None) -> Experi
         if not rows:
             raise KeyError(f"unknown request {exp_id}")
     return _row_to_spec(rows[0]).validated()
-
-
-def collect_valid_requests(experiments: DataFrame) -> list[ExperimentSpec]:
-    """All valid requests on the driver, ordered by id; refuses an unbounded request table."""
-    cols = ["exp_id", "exp_os", "exp_toggle", "exp_name", "start_date", "end_date", "test_params"]
-    rows = valid_requests(experiments).select(*cols).orderBy("exp_id").limit(MAX_REQUESTS + 1).collect()
-    if len(rows) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} valid requests; split the batch")
-    return [_row_to_spec(r) for r in rows]
