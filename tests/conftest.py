@@ -25,7 +25,8 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="splitlens-ckpt-"))
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="splitlens-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
