@@ -22,7 +22,7 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 BITS = 12
-SAMPLE_PER_LANGUAGE = 1_500
+SAMPLE_PER_LANGUAGE = 1_000
 #: Byte values in n-grams: letters and bytes beyond ASCII stay, all else is a word's end.
 LETTERS = np.array([i if i >= 128 or chr(i).isalpha() else 32 for i in range(256)], np.uint32)
 
@@ -42,14 +42,14 @@ def trigrams(text: str) -> np.ndarray:
 def fit_machine(rows: np.ndarray, side: np.ndarray, epochs: int = 30, cost: float = 10.0, seed: int = 3) -> np.ndarray:
     """Weights of a linear support vector machine, by coordinate descent on its dual."""
     random = np.random.default_rng(seed)
-    weights, alpha = np.zeros(rows.shape[1]), np.zeros(len(rows))
+    weights, alpha = np.zeros(rows.shape[1], np.float32), np.zeros(len(rows), np.float32)
     squares = (rows**2).sum(axis=1)
     for _ in range(epochs):
         for i in random.permutation(len(rows)):
             slope = side[i] * (rows[i] @ weights) - 1
             new = min(max(alpha[i] - slope / squares[i], 0.0), cost)
             if new != alpha[i]:
-                weights += (new - alpha[i]) * side[i] * rows[i]
+                weights += np.float32((new - alpha[i]) * side[i]) * rows[i]
                 alpha[i] = new
     return weights
 
@@ -123,7 +123,7 @@ def fit_languages(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAG
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("side", kind="stable")
-        weights = fit_machine(np.stack(group["features"].to_list()).astype(np.float64), group["side"].to_numpy())
+        weights = fit_machine(np.stack(group["features"].to_list()), group["side"].to_numpy())
         return pd.DataFrame({"machine": [group["machine"].iat[0]], "weights": [weights]})
 
     rows = sample.mapInArrow(features, "machine int, side int, features array<float>")

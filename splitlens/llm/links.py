@@ -75,23 +75,30 @@ def count_links(
 def met_before(keys: list[np.ndarray], key: int) -> np.ndarray:
     """Which pairs of rows share a key smaller than `key`."""
     lengths = [len(x) for x in keys]
-    flat, row = np.concatenate(keys), np.repeat(np.arange(len(keys)), lengths)
+    flat, row = np.concatenate(keys), np.repeat(np.arange(len(keys), dtype=np.int32), lengths)
     smaller = flat < key
     return shared(flat[smaller], row[smaller], len(keys)) > 0
 
 
-def shared(values: np.ndarray, row: np.ndarray, n: int, width: int = 4096) -> np.ndarray:
-    """How many values each pair of `n` rows has in common; a row holds a value at most once."""
-    _, column, count = np.unique(values, return_inverse=True, return_counts=True)
-    common = count[column] > 1
-    row, column = row[common], column[common]
-    _, column = np.unique(column, return_inverse=True)
+def shared(values: np.ndarray, row: np.ndarray, n: int, width: int = 4096, slice_values: int = 1 << 19) -> np.ndarray:
+    """How many values each pair of `n` rows has in common; a row holds a value at most once.
+
+    Values are taken in slices by their remainder and then in columns, which bounds the memory.
+    """
     total = np.zeros((n, n), np.float32)
-    for at in range(0, int(column.max(initial=-1)) + 1, width):
-        here = (column >= at) & (column < at + width)
-        has = np.zeros((n, width), np.float32)
-        has[row[here], column[here] - at] = 1
-        total += has @ has.T
+    slices = len(values) // slice_values + 1
+    for remainder in range(slices):
+        mine = values % slices == remainder if slices > 1 else slice(None)
+        own, own_row = values[mine], row[mine]
+        _, column, count = np.unique(own, return_inverse=True, return_counts=True)
+        number = np.cumsum(count > 1) - 1
+        common = count[column] > 1
+        own_row, column = own_row[common], number[column[common]]
+        for at in range(0, int(column.max(initial=-1)) + 1, width):
+            here = (column >= at) & (column < at + width)
+            has = np.zeros((n, width), np.float32)
+            has[own_row[here], column[here] - at] = 1
+            total += has @ has.T
     return total
 
 

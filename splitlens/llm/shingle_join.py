@@ -79,7 +79,7 @@ def band_keys(grams: np.ndarray, bands: int, rows: int) -> np.ndarray:
 def similar_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     """Which pairs of sets have a Jaccard similarity of at least `similarity`."""
     sizes = np.array([len(x) for x in sets], np.float64)
-    common = shared(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes.astype(int)), len(sets))
+    common = shared(np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes.astype(int)), len(sets))
     return common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-9
 
 
