@@ -29,6 +29,6 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
