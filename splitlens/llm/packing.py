@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitlens.llm.batches import small_batches
 from splitlens.llm.tokens import encoder, read_tokenizer
 from splitlens.sources.scratch import write_once
 
 #: Pieces that one task packs. With so many to choose from, nearly every sequence fills up.
-GROUP_PIECES = 8192
+GROUP_PIECES = 4096
 
 
 def cut_pieces(
@@ -33,7 +34,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, pieces = [], []
             for row, text in enumerate(batch["text"].to_pylist()):
                 ids = encode(text) + end

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitlens.llm.batches import small_batches
 from splitlens.llm.links import count_links, shared, with_components
 from splitlens.sources.scratch import write_once
 
@@ -103,7 +104,7 @@ def near_duplicates(
     bands = band_count(similarity, rows, recall)
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, digests, keys = [], [], []
             for text in batch["text"].to_pylist():
                 grams = n_grams(text, words)
@@ -131,7 +132,7 @@ def near_duplicates(
 
     def sets(ids: DataFrame) -> DataFrame:
         def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 found = [n_grams(x, words).view(np.int64) for x in batch["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "payload"])
 

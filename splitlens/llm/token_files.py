@@ -13,6 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from splitlens.llm.batches import small_batches
 from splitlens.llm.frames import read_frames, write_frames
 from splitlens.llm.tokens import encoder, read_tokenizer
 
@@ -76,7 +77,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition)
         doc_ids, ids, held, position = [], [], 0, 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 doc_ids.append(doc_id)
                 ids.append(encode(text) + end)
