@@ -52,18 +52,18 @@ def encoder(definition: str):
     """A function from text to its ids' bytes. One is kept per Python worker.
 
     BPE merges never cross words, so a byte-level tokenizer's ids of a text are its words' ids in a
-    row. Texts with characters outside PLAIN, and other kinds of tokenizer, go to the library whole.
-    Strings of special tokens in a text are ordinary text.
+    row. Other kinds of tokenizer go to the library whole, as do texts with characters outside PLAIN
+    and texts that hold the string of an added token, such as a mark for a text's end.
     """
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     by_words = '"pre_tokenizer":{"type":"ByteLevel","add_prefix_space":false' in re.sub(r"\s", "", definition[:20_000])
     words = WordIds(tokenizer)
 
     def encode(text: str | None) -> bytes:
         if not text:
             return b""
-        if by_words and PLAIN.fullmatch(text):
+        if by_words and PLAIN.fullmatch(text) and not any(x in text for x in added):
             return b"".join(map(words.__getitem__, WORDS.findall(text)))
         return encode_whole(tokenizer, text)
 

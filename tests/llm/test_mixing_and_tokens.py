@@ -79,7 +79,6 @@ def test_words_encode_as_whole_texts():
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_str(definition)
-    whole.encode_special_tokens = True
     for text in ["", "It's 12½ o'clock_ now  \n\n  x", "Größe\xa0é²", "日本語 text", "a" * 5000, "\x1c \x85<|endoftext|>", "é …"]:
         assert encode(text) == encode_whole(whole, text)
     assert default_tokenizer().endswith(".json")
@@ -108,6 +107,17 @@ def test_packed_pieces_cover_all_documents(spark, odd):
     assert pack_documents(empty(spark)).count() == 0
 
 
+@needs_tokenizer
+def test_packed_ids_belong_to_their_pieces(spark):
+    """Repeated rows, and ids longer than a sequence."""
+    docs = documents(spark, [(1, "a b " * 9), (1, "a b " * 9), (None, "x"), (2, None), (3, "one two " * 40)])
+    packed = pack_documents(docs, 32).collect()
+    places = [(r.sequence_id, r.offset + i) for r in packed for i in range(r.length)]
+    assert len(places) == len(set(places)) and len([r for r in packed if r.doc_id == 1 and r.piece == 0]) == 2
+    for r in packed:
+        assert len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 and r.offset + r.length <= 32
+
+
 def test_segments_give_back_their_ids():
     ids = [np.arange(n, dtype="<u4").tobytes() for n in (0, 3, 70_000, 1)]
     segment = pack_segment([None, -5, 7, 7], ids, 99)
