@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitlens.llm.batches import small_batches
+from splitlens.llm.batches import small_batches, small_transfers
 from splitlens.llm.tokens import encoder, read_tokenizer
 from splitlens.sources.scratch import write_once
 
@@ -111,6 +111,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
     group leaves about one sequence partly empty. Pieces of 0 ids are no pieces and must not occur.
     """
     groups = max(1, round(pieces.count() / group_pieces))
+
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "doc_id", "piece"], kind="stable")
         bins, offsets = best_two_fit(group["length"].to_numpy(), capacity)
@@ -124,6 +125,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
 def pack_documents(
     docs: DataFrame, capacity: int = 2048, tokenizer: str | None = None, with_ids: bool = True
 ) -> DataFrame:
-    """Pieces of all documents with their places in as few sequences of `capacity` ids as possible."""
+    """Pieces of all documents with their places in as few sequences of `capacity` ids as possible.
+
+    Pieces are packed by their lengths alone; the ids join the places afterwards, by a number that
+    tells repeated rows apart.
+    """
     pieces = cut_pieces(docs, capacity, tokenizer, with_ids=with_ids)
-    return pack_pieces(write_once(pieces if with_ids else pieces.drop("ids"), "pieces"), capacity)
+    with small_transfers(docs.sparkSession):
+        if not with_ids:
+            return pack_pieces(write_once(pieces.drop("ids"), "pieces"), capacity)
+        pieces = write_once(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")
+    places = pack_pieces(pieces.select("number", "doc_id", "piece", "length"), capacity)
+    placed = pieces.join(places.select("number", "sequence_id", "offset"), "number")
+    return placed.drop("number")

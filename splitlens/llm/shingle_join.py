@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitlens.llm.batches import small_batches
+from splitlens.llm.batches import small_batches, small_transfers
 from splitlens.llm.links import count_links, shared, with_components
 from splitlens.sources.scratch import write_once
 
@@ -118,7 +118,8 @@ def near_duplicates(
     texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     signed = texts.mapInArrow(signatures, "doc_id long, text_hash long, n long, digest binary, keys array<long>")
     signed = signed.groupBy("doc_id").agg(F.max(F.struct("n", "digest", "text_hash", "keys")).alias("own"))
-    signed = write_once(signed.select("doc_id", "own.*"), "signatures")
+    with small_transfers(docs.sparkSession):
+        signed = write_once(signed.select("doc_id", "own.*"), "signatures")
 
     classes = write_once(
         signed.where("n > 0").groupBy("digest").agg(
@@ -141,7 +142,8 @@ def near_duplicates(
         return own.select(F.col("doc_id").alias("id"), "text").mapInArrow(grams, "id long, payload array<long>")
 
     found = count_links(classes.select("id", "copies", "keys"), sets, partial(similar_sets, similarity=similarity), bands)
-    linked = with_components(classes.select("id", "copies", "digest"), found)
+    with small_transfers(docs.sparkSession):
+        linked = with_components(classes.select("id", "copies", "digest"), found)
     own = F.col("doc_id")
     return signed.join(linked.withColumnRenamed("digest", "class"), (F.col("digest") == F.col("class")) & (F.col("n") > 0), "left").select(
         "doc_id",

@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from splitlens.llm.batches import small_batches
+from splitlens.llm.batches import small_batches, small_transfers
 from splitlens.llm.frames import read_frames, write_frames
 from splitlens.llm.tokens import encoder, read_tokenizer
 
@@ -89,7 +89,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
             yield pa.RecordBatch.from_pydict({"frame": [pack_segment(doc_ids, ids, position)]})
 
     ranged = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    write_frames(ranged.mapInArrow(segments, "frame binary"), path, END)
+    with small_transfers(docs.sparkSession):
+        write_frames(ranged.mapInArrow(segments, "frame binary"), path, END)
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
