@@ -143,7 +143,8 @@ def identify_languages(docs: DataFrame, model: Model, text: str = "text") -> Dat
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(x) for x in texts], columns=["lang_pred", "score"])
 
-    found = docs.withColumn("lang_pred", predict(F.col(text)))
+    # Marked so, it is not copied into filters on its result, which would run it twice.
+    found = docs.withColumn("lang_pred", predict.asNondeterministic()(F.col(text)))
     return found.withColumn("score", F.col("lang_pred.score")).withColumn("lang_pred", F.col("lang_pred.lang_pred"))
 
 
