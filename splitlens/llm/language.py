@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 #: Families of languages by ISO 639-1 code. A language that is not listed is a family of its own.
 FAMILIES = {
     "germanic": "en de nl af sv da no nb nn is fy lb".split(),
@@ -43,7 +42,7 @@ def fit_machine(rows: np.ndarray, side: np.ndarray, epochs: int = 30, cost: floa
     """Weights of a linear support vector machine, by coordinate descent on its dual."""
     random = np.random.default_rng(seed)
     weights, alpha = np.zeros(rows.shape[1], np.float32), np.zeros(len(rows), np.float32)
-    squares = (rows**2).sum(axis=1)
+    squares = np.einsum("ij,ij->i", rows, rows)
     for _ in range(epochs):
         for i in random.permutation(len(rows)):
             slope = side[i] * (rows[i] @ weights) - 1
@@ -114,19 +113,23 @@ def fit_languages(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAG
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                codes = trigrams(text)
-                row = (np.bincount(codes, minlength=1 << BITS) * (SCALE / len(codes))).astype(np.float32)
+                codes, counts = np.unique(trigrams(text), return_counts=True)
                 machines, sides = zip(*model.sides(language), strict=True)
-                yield pa.RecordBatch.from_pydict({"machine": machines, "side": sides, "features": [row] * len(sides)}, schema)
+                rows = {"machine": machines, "side": sides, "codes": [codes] * len(sides), "counts": [counts] * len(sides)}
+                yield pa.RecordBatch.from_pydict(rows, schema)
 
-    schema = pa.schema([("machine", pa.int32()), ("side", pa.int32()), ("features", pa.list_(pa.float32()))])
+    numbers = pa.list_(pa.int32())
+    schema = pa.schema([("machine", pa.int32()), ("side", pa.int32()), ("codes", numbers), ("counts", numbers)])
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("side", kind="stable")
-        weights = fit_machine(np.stack(group["features"].to_list()), group["side"].to_numpy())
+        rows = np.zeros((len(group), 1 << BITS), np.float32)
+        for row, codes, counts in zip(rows, group["codes"], group["counts"], strict=True):
+            row[codes] = counts * (SCALE / counts.sum())
+        weights = fit_machine(rows, group["side"].to_numpy())
         return pd.DataFrame({"machine": [group["machine"].iat[0]], "weights": [weights]})
 
-    rows = sample.mapInArrow(features, "machine int, side int, features array<float>")
+    rows = sample.mapInArrow(features, "machine int, side int, codes array<int>, counts array<int>")
     for x in rows.groupBy("machine").applyInPandas(fit, "machine int, weights array<double>").collect():
         model.weights[:, x["machine"]] = x["weights"]
     return model
