@@ -142,9 +142,10 @@ def identify_languages(docs: DataFrame, model: Model, text: str = "text") -> Dat
     language. Columns of these names are replaced.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(x) for x in texts], columns=["lang_pred", "score"])
+    # A plain function: its texts go to Python a hundred at a time, which bounds what a worker holds.
+    @F.udf("lang_pred string, score double", useArrow=False)
+    def predict(text: str | None) -> tuple[str, float]:
+        return model.predict(text)
 
     # Marked so, it is not copied into filters on its result, which would run it twice.
     found = docs.withColumn("lang_pred", predict.asNondeterministic()(F.col(text)))
