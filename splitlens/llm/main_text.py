@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Set
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Elements that never hold an article's text.
+#: Elements that never hold an article's text. What belongs into a page's head is among them.
 NEVER = frozenset(
-    "head script style noscript template nav header footer aside form button select textarea iframe svg "
+    "title script style noscript template nav header footer aside form button select textarea iframe svg "
     "object canvas audio video dialog menu".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -21,6 +22,31 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose start ends an open paragraph.
+ENDS_P = HEADINGS | frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer "
+    "form header hgroup hr li listing main menu nav ol p plaintext pre search section summary table ul xmp".split()
+)
+#: Tags inside these don't end what lies around them.
+SCOPE = frozenset("table td th caption object template marquee".split())
+TABLE = frozenset(["table"])
+TABLE_PARTS = frozenset("table caption tbody thead tfoot tr td th".split())
+ITEMS = SCOPE | ENDS_P - {"address", "div", "p"}
+CELLS, ROWS = frozenset(["td", "th"]), frozenset(["tr"])
+SECTIONS = frozenset("tbody thead tfoot caption".split())
+#: By start tag: the elements that it ends, in this order, and those that they are not looked for beyond.
+ENDS = {
+    **dict.fromkeys(ENDS_P, [({"svg"}, {"foreignobject", "desc"}), ({"p"}, SCOPE | {"button"})]),
+    **dict.fromkeys(CELLS, [(CELLS, TABLE)]),
+    **dict.fromkeys(ROWS, [(CELLS, TABLE), (ROWS, TABLE)]),
+    **dict.fromkeys(SECTIONS, [(CELLS, TABLE), (ROWS, TABLE), (SECTIONS, TABLE)]),
+    **{x: [({x}, SCOPE)] for x in ("a", "button", "nobr", "select")},
+    **dict.fromkeys(("input", "textarea"), [({"select"}, SCOPE)]),
+    "option": [({"option"}, {"select", "datalist"})],
+}
+ENDS["li"] = [*ENDS["li"], ({"li"}, ITEMS)]
+ENDS["dt"] = ENDS["dd"] = [*ENDS["dd"], ({"dt", "dd"}, ITEMS)]
 #: Names that pages give to parts beside the article, as words of a class, id or role.
 BESIDE = frozenset(
     "ad ads advert advertisement advertisements adverts sponsor sponsored promo banner cookie cookies consent "
@@ -47,68 +73,114 @@ class Node:
 
 
 class Page(HTMLParser):
-    """Builds the tree of blocks, without the elements beside the article."""
+    """Builds the tree of blocks, without the elements beside the article.
+
+    Elements end where browsers end them, be their end tags there or not.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.at = Node("body", None)
         self.blocks = [self.at]
-        self.skipped: list[str] = []
+        #: Open elements, each with the block that its text goes to, and how many there are of a tag.
+        self.open: list[tuple[str, Node]] = []
+        self.count: Counter[str] = Counter()
+        #: Place among them of the one that is left out with all that it holds.
+        self.skipped: int | None = None
         self.in_link = False
 
     def handle_starttag(self, tag, attrs):
-        if self.skipped:
-            if tag not in VOID:
-                self.skipped.append(tag)
+        if tag in ("html", "head", "body"):
+            self.end_head()
             return
-        if tag in NEVER or (tag not in ("html", "body", "article", "main") and beside(attrs)):
-            if tag not in VOID:
-                self.skipped.append(tag)
-            return
-        if tag in INLINE:
-            self.at.tags += 1
-            if tag == "a":
-                self.in_link = True
-                self.at.link_tags += 1
-            elif tag == "br":
-                self.at.parts.append(" ")
-            return
-        if tag in ("html", "body"):
-            return
-        self.leave("p")
-        if tag in ("li", "td", "tr", "option"):
-            self.leave(tag, within=("ul", "ol", "table"))
-        node = Node(tag, self.at)
-        self.at.parts.append(node)
-        self.blocks.append(node)
+        for tags, within in ENDS.get(tag, ()):
+            self.end(tags, within)
+        if tag in HEADINGS and self.open and self.open[-1][0] in HEADINGS:
+            self.cut(len(self.open) - 1)
+        if self.skipped is None:
+            if tag in NEVER or (tag not in ("article", "main") and beside(attrs)):
+                if tag not in VOID:
+                    self.skipped = len(self.open)
+            elif tag in INLINE:
+                self.at.tags += 1
+                if tag == "a":
+                    self.in_link = True
+                    self.at.link_tags += 1
+                elif tag == "br":
+                    self.at.parts.append(" ")
+            else:
+                node = Node(tag, self.at)
+                self.at.parts.append(node)
+                self.blocks.append(node)
+                if tag not in VOID:
+                    self.at, self.in_link = node, False
         if tag not in VOID:
-            self.at, self.in_link = node, False
+            self.open.append((tag, self.at))
+            self.count[tag] += 1
 
     def handle_endtag(self, tag):
-        if self.skipped:
-            if tag in self.skipped:
-                while self.skipped.pop() != tag:
-                    pass
-        elif tag == "a":
-            self.in_link = False
-        elif tag not in INLINE:
-            self.leave(tag)
+        if tag in ("html", "body"):
+            if self.skipped is not None:
+                self.cut(self.skipped)
+        elif tag == "head":
+            self.end_head()
+        elif tag in INLINE:
+            if tag == "a" and self.skipped is None:
+                self.in_link = False
+            self.end({tag}, SCOPE)
+        elif tag in HEADINGS:
+            self.end(HEADINGS, SCOPE)
+        elif tag in TABLE_PARTS:
+            self.end({tag}, TABLE)
+        else:
+            self.end({tag}, SCOPE | {"ul", "ol"} if tag == "li" else SCOPE)
 
     def handle_data(self, data):
-        if not self.skipped:
+        if self.skipped is None:
             self.at.parts.append(data)
             n = len(data) - data.count(" ")
             self.at.chars += n
             if self.in_link:
                 self.at.link_chars += n
 
-    def leave(self, tag: str, within: tuple[str, ...] = ()) -> None:
-        """Leave the innermost open block of this tag, if there is one, not passing those of `within`."""
-        node = self.at
-        while node.parent and node.tag != tag and node.tag not in within:
-            node = node.parent
-        if node.parent and node.tag == tag:
-            self.at, self.in_link = node.parent, False
+    def end_head(self) -> None:
+        """End what the page's head left open."""
+        if self.skipped is not None and self.open[self.skipped][0] in ("title", "noscript", "template"):
+            self.cut(self.skipped)
+
+    def end(self, tags: Set[str], within: Set[str]) -> None:
+        """End the innermost open element of these tags and all in it, not looking beyond those of `within`.
+
+        Blocks that began in an inline element outlast it, unless it is left out.
+        """
+        if not any(self.count[x] for x in tags):
+            return
+        outlasts = False
+        for i in range(len(self.open) - 1, -1, -1):
+            tag = self.open[i][0]
+            if tag in tags:
+                if tag in INLINE and outlasts and i != self.skipped:
+                    del self.open[i]
+                    self.count[tag] -= 1
+                    if self.skipped is not None and i < self.skipped:
+                        self.skipped -= 1
+                else:
+                    self.cut(i)
+                return
+            if tag in within:
+                return
+            outlasts = outlasts or tag not in INLINE
+
+    def cut(self, place: int) -> None:
+        """End the open element at this place and all in it."""
+        for tag, _ in self.open[place:]:
+            self.count[tag] -= 1
+        del self.open[place:]
+        if self.skipped is not None and self.skipped >= place:
+            self.skipped = None
+        at = self.open[-1][1] if self.open else self.blocks[0]
+        if at is not self.at:
+            self.at, self.in_link = at, False
 
 
 def beside(attrs: list[tuple[str, str | None]]) -> bool:

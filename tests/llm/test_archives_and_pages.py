@@ -95,3 +95,21 @@ def test_main_text_without_article_element(spark):
     assert main_text("<div>" * 5000 + "deep") == "deep"
     none = spark.createDataFrame([], "page_id long, url string, html string, text string")
     assert extract_main_text(none).count() == 0
+
+
+#: An invented sentence that an article could hold.
+TEXT = "A long sentence of the article that tells what happened there and why it did."
+
+
+def test_main_text_with_end_tags_left_out():
+    for page in (
+        f"<html><head><title>T</title><meta name=x><body><p>{TEXT}",
+        f"<head><title>T</title><p>{TEXT}",
+        f'<p class="ad">Buy <b>now<p>{TEXT}',
+        f'<ul><li class="ad"><p>Buy<li>{TEXT}</ul>',
+        f"<div><nav><a href=x>Home</div><div>{TEXT}</div>",
+        f'<i><span class="ad">Buy</i>{TEXT}',
+        f'<table><tr><td class="ad">Buy<td>{TEXT}</table>',
+    ):
+        assert main_text(page) == TEXT, page
+    assert main_text(f'<p class="ad">Buy <my-price>3</my-price> now</p><p>{TEXT}') == TEXT
