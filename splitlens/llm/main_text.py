@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 
 #: Elements that never hold an article's text. What belongs into a page's head is among them.
 NEVER = frozenset(
-    "title script style noscript template nav header footer aside form button select textarea iframe svg "
+    "title script style noscript template nav header footer aside button select textarea iframe svg "
     "object canvas audio video dialog menu".split()
 )
+#: Parts of a form that go with its controls.
+FORM_PARTS = frozenset("label legend datalist output meter progress".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a block; all others begin a new one.
 INLINE = frozenset(
@@ -98,7 +100,8 @@ class Page(HTMLParser):
         if tag in HEADINGS and self.open and self.open[-1][0] in HEADINGS:
             self.cut(len(self.open) - 1)
         if self.skipped is None:
-            if tag in NEVER or (tag not in ("article", "main") and beside(attrs)):
+            in_form = self.count["form"] and tag in FORM_PARTS
+            if tag in NEVER or in_form or (tag not in ("article", "main") and beside(attrs)):
                 if tag not in VOID:
                     self.skipped = len(self.open)
             elif tag in INLINE:
@@ -193,6 +196,21 @@ def beside(attrs: list[tuple[str, str | None]]) -> bool:
     return False
 
 
+def empty_small_forms(blocks: list[Node]) -> None:
+    """Take the text out of forms, except those that hold most of the page's. Blocks come parents first."""
+    if not any(x.tag == "form" for x in blocks):
+        return
+    chars = {x: x.chars for x in blocks}
+    for node in reversed(blocks[1:]):
+        chars[node.parent] += chars[node]
+    small = set()
+    for node in blocks:
+        if node.parent in small or (node.tag == "form" and 2 * chars[node] <= chars[blocks[0]]):
+            small.add(node)
+            node.parts = []
+            node.chars = node.tags = node.link_chars = node.link_tags = 0
+
+
 def score(blocks: list[Node]) -> None:
     """Densities and their sums. Blocks come parents first.
 
@@ -239,12 +257,14 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one a line, white space made single spaces.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and readers' comments
-    go; nothing else is dropped or shortened. Broken markup is read as far as browsers agree on it.
+    go; nothing else is dropped or shortened. Of a form that holds most of the page's text, as where one
+    is wrapped around the whole page, only controls and labels go. Broken markup is read as far as browsers agree on it.
     A null, empty or textless page gives an empty text.
     """
     page = Page()
     page.feed(html or "")
     page.close()
+    empty_small_forms(page.blocks)
     score(page.blocks)
     lines: list[str] = []
     run: list[str] = []

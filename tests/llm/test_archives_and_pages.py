@@ -113,3 +113,9 @@ def test_main_text_with_end_tags_left_out():
     ):
         assert main_text(page) == TEXT, page
     assert main_text(f'<p class="ad">Buy <my-price>3</my-price> now</p><p>{TEXT}') == TEXT
+
+
+def test_main_text_within_a_form():
+    search = "<form><label>Find</label><input><p>Search all pages</p><button>Go</button></form>"
+    body = f"<div><label>Mail</label><select><option>One</select>{search}<div><p>{TEXT}</p><p>{TEXT}</p></div></div>"
+    assert main_text(f"<body><form id=form1 method=post>{body}</form>") == f"{TEXT}\n{TEXT}" == main_text(f"<body>{body}")
