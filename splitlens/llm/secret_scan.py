@@ -15,13 +15,31 @@ from splitlens.sources.scratch import write_once
 
 
 class Rule(NamedTuple):
-    """A kind of secret: matches of `pattern` whose `group` has `least` characters or more."""
+    """A kind of secret: matches of `pattern` whose `group` has `least` characters or more.
+
+    Those of a `long` rule are masked first, as a mask of another rule within would end them early.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 0
-
+    long: bool = False
+
+
+#: A line break as it is or as source code and JSON write it, with what may indent or quote the lines.
+QUOTE = r"""[\x20\t"'+,>#*]*+"""
+BREAK = rf"(?:{QUOTE}(?:\r?\n|(?:\\r)?\\n(?:{QUOTE}\r?\n)?+){QUOTE})"
+GAP = rf"(?:{BREAK}|\x20++)"
+#: A private key from its first line to its last or, without one, to the last line of base64. Where line
+#: breaks became spaces, a short word is base64 only if it is padded or the key's last line follows.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    rf"(?:{GAP}(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]++)*+(?:{BREAK}(?={BREAK}))?+"
+    rf"(?:(?:{GAP}[A-Za-z0-9+/]{{16,}}+=*+|{GAP}[A-Za-z0-9+/]++(?:=++|(?=\s*-----END))"
+    rf"|{BREAK}[A-Za-z0-9+/]++(?={BREAK}|[\"']|\s*\Z))(?=[\s\\\"',;]|-----END|\Z))*+"
+    rf"(?:{GAP}*+-----END [A-Z ]*PRIVATE KEY-----)?"
+)
 
 BASE_RULES = (
     Rule(
@@ -34,7 +52,7 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 MORE_RULES = (
-    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("pem", PRIVATE_KEY, long=True),
     Rule("forge", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 RULES = BASE_RULES + MORE_RULES
@@ -181,7 +199,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> DataFrame:
     """The documents with every secret in `text` replaced by `mask`; all other columns stay as they are."""
     rows, tried = with_candidates(docs, rules)
-    for rule in rules:
+    for rule in sorted(rules, key=lambda x: not x.long):
         parts = F.transform(
             rule_parts("text", rule),
             lambda x: F.concat(x["before"], F.when(x["counts"], mask).otherwise(F.coalesce(x["match"], F.lit("")))),
