@@ -14,11 +14,16 @@ from splitlens.sources.scratch import write_once
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language; those without text or any letter go. `lang` becomes the one found."""
+    """Documents with text; those without any letter go. `lang` becomes the one found.
+
+    If no document has a `lang` to learn from, all keep their own.
+    """
     model = language.fit_languages(docs)
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not model.families:
+        return docs
     found = language.identify_languages(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
-    kept = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return kept.select(*[(F.col("lang_pred") if c == "lang" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    return found.select(*[(F.col("lang_pred") if c == "lang" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

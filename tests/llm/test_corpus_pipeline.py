@@ -32,3 +32,12 @@ def test_stages_act_on_what_is_left(spark):
 def test_stages_of_no_documents(spark):
     for _, stage in pipeline.STAGES:
         assert stage(spark, empty(spark), "").count() == 0
+
+
+def test_documents_without_known_languages_stay(spark):
+    docs = documents(spark, [(1, "some text"), (2, "123 456"), (3, None), (4, "другой текст")])
+    unknown = docs.withColumn("lang", F.lit(None).cast("string"))
+    named = docs.withColumn("lang", F.lit("und"))
+    for own in (unknown, named):
+        kept = pipeline.keep_known_languages(spark, own, "").collect()
+        assert sorted(r.doc_id for r in kept) == [1, 4] and {r.lang for r in kept} == {own.first().lang}
