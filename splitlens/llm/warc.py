@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitlens.llm.frames import read_frames, write_frames
+from splitlens.sources.scratch import write_once
 
-#: How a record's gzip member begins: magic, deflate, no flags, no time. WARC writers agree on it.
-MEMBER = bytes.fromhex("1f8b080000000000")
+#: How every gzip member begins: magic and deflate. Flags, time and more fields differ between writers.
+MEMBER = bytes.fromhex("1f8b08")
 #: Last byte of a gzip member whose text is under 16 MiB; an empty member after a longer one has it too.
 LAST = b"\x00"
 GZIP = 16 + zlib.MAX_WBITS
@@ -47,7 +48,7 @@ def mark_revisits(pages: DataFrame, record_id: str, payload: str, least_bytes: i
 
 
 def compress_member(text: bytes) -> bytes:
-    """One gzip member that holds MEMBER only at its start, so that no reader is led astray.
+    """One gzip member that seldom holds MEMBER but at its start, so that readers need not put parts back.
 
     An incompressible payload, such as a gzip file, is stored as it is and would show those bytes. A
     flush in their midst puts the head of a new block between them.
@@ -56,7 +57,7 @@ def compress_member(text: bytes) -> bytes:
     start, *rest = text.split(MEMBER)
     member = [pack.compress(start)]
     for part in rest:
-        member += [pack.compress(MEMBER[:4]), pack.flush(zlib.Z_SYNC_FLUSH), pack.compress(MEMBER[4:] + part)]
+        member += [pack.compress(MEMBER[:1]), pack.flush(zlib.Z_SYNC_FLUSH), pack.compress(MEMBER[1:] + part)]
     member.append(pack.flush())
     if not member[-1].endswith(LAST):
         member.append(zlib.compressobj(6, zlib.DEFLATED, GZIP).flush())
@@ -127,60 +128,105 @@ def parse_record(text: bytes) -> dict | None:
     return record
 
 
-def split_records(frames: Iterator[tuple[tuple, bytes]]) -> Iterator[tuple[tuple, dict]]:
+def split_records(frames: Iterator[tuple[tuple, bytes]]) -> Iterator[tuple[tuple, dict | bytes]]:
     """Records from what follows each MEMBER, with the range that each came from.
 
-    A candidate counts if its first bytes decode to a WARC header. Other finds lie inside the
-    compressed bytes of the record before and are put back there. If that record began in another
-    range, or goes on in the next one, no task has it whole: that is an error, not a lost record.
+    The first record of a range is where a WARC header can be decoded. Later finds of MEMBER inside a
+    record are put back there. What a range holds of records that began before it or go on after it
+    comes as bytes, for `join_parts`.
     """
-    where, unpack, text = None, None, b""
+    where, unpack, text, part = None, None, b"", []
     for source, frame in frames:
         if source != where:
-            if unpack and not unpack.eof:
-                raise ValueError(f"{where}: a record is cut at the end of this range; read with larger ranges")
-            where, unpack = source, None
-        if unpack is None or unpack.eof:
-            candidate = zlib.decompressobj(GZIP)
+            if part:
+                yield where, b"".join(part)
+            where, unpack, part = source, None, []
+        data = MEMBER + frame
+        if unpack is None:
             try:
-                start = candidate.decompress(MEMBER + frame)
+                first = zlib.decompressobj(GZIP).decompress(data, 5)
             except zlib.error:
-                start = b"?"
-            if not start and candidate.eof:
+                first = b""
+            if first != b"WARC/":
+                part.append(data)
                 continue
-            if not start.startswith(b"WARC/"):
-                raise ValueError(f"{where}: a range begins inside a record; read with larger ranges")
-            unpack, text = candidate, start
-        else:
-            text += unpack.decompress(MEMBER + frame)
+            if part:
+                yield where, b"".join(part)
+        if unpack is None or unpack.eof:
+            unpack, text, part = zlib.decompressobj(GZIP), b"", []
+        part.append(data)
+        text += unpack.decompress(data)
         if unpack.eof:
-            yield where, parse_record(text)
+            part = []
+            if text:
+                yield where, record_of(where, text)
+    if part:
+        yield where, b"".join(part)
+
+
+def record_of(where: tuple | str, text: bytes) -> dict:
+    record = parse_record(text)
+    if record is None:
+        raise ValueError(f"{where}: a gzip member is no WARC record")
+    return record
+
+
+def join_parts(file: str, parts: list[bytes]) -> Iterator[dict]:
+    """Records that were cut by the bounds of ranges, from their parts in file order."""
+    data = b"".join(parts)
+    while data.startswith(MEMBER):
+        unpack = zlib.decompressobj(GZIP)
+        text = unpack.decompress(data)
+        if not unpack.eof:
+            raise ValueError(f"{file}: a record is cut off")
+        if text:
+            yield record_of(file, text)
+        data = unpack.unused_data
 
 
 def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """Every record of the archives under `path`, see RECORD.
 
-    Each task scans a byte range for starts of gzip members, checks each by decoding its header, and
-    takes the records that start inside its range. `payload` stays null unless `with_payload`.
+    Each task scans a byte range for starts of gzip members, checks the first by decoding its header, and
+    takes the records that start inside its range. The few that it can't finish, as MEMBER occurs in
+    them by chance, are joined afterwards. `payload` stays null unless `with_payload`.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def frames() -> Iterator[tuple[tuple, bytes]]:
+            last = None
             for batch in batches:
                 for file, block, frame in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-                    if frame:
-                        yield (file, block), frame
-
-        held, size = [], 0
-        for (file, _), record in split_records(frames()):
-            size += record["payload_bytes"] or 0
-            held.append(record | {"file": file} | ({} if with_payload else {"payload": None}))
+                    before, last = last, (file, block)
+                    if block or before == last:
+                        yield last, frame
+                    elif frame:
+                        raise ValueError(f"{file}: does not begin with a gzip member")
+
+        held, size, parts = [], 0, 0
+        for (file, block), record in split_records(frames()):
+            if isinstance(record, bytes):
+                parts += 1
+                held.append({"file": file, "payload": record, "payload_bytes": block, "url": f"{parts:09}"})
+                size += len(record)
+            else:
+                size += record["payload_bytes"] or 0
+                held.append(record | {"file": file} | dropped)
             if len(held) == 1000 or size > 1 << 24:
                 yield pa.RecordBatch.from_pylist(held, schema)
                 held, size = [], 0
         if held:
             yield pa.RecordBatch.from_pylist(held, schema)
 
+    def join(group: pa.Table) -> pa.Table:
+        rows = group.sort_by([("payload_bytes", "ascending"), ("url", "ascending")])
+        file = rows["file"][0].as_py()
+        joined = join_parts(file, rows["payload"].to_pylist())
+        return pa.Table.from_pylist([x | {"file": file} | dropped for x in joined], schema)
+
+    dropped = {} if with_payload else {"payload": None}
     texts = ("file", "record_id", "record_type", "url", "refers_to", "payload_digest")
     schema = pa.schema([*((x, pa.string()) for x in texts), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
-    return read_frames(spark, path, MEMBER).mapInArrow(records, RECORD)
+    found = write_once(read_frames(spark, path, MEMBER).mapInArrow(records, RECORD), "warc-records")
+    cut = found.where("record_id is null").groupBy("file").applyInArrow(join, RECORD)
+    return found.where("record_id is not null").unionAll(cut)

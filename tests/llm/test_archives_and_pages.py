@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import html
+import io
 import os
 import re
 from collections import defaultdict
@@ -73,6 +74,28 @@ def test_starts_inside_a_record_are_put_back():
     assert [r["payload"] for r in records] == [payload, payload]
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    """Members with times, names and stored bytes like a member's start, in ranges smaller than a record."""
+    wanted, data = {}, b""
+    for i in range(60):
+        payload = os.urandom(700) + MEMBER * (i % 3) + os.urandom(700) + MEMBER
+        head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <{i}>\r\nContent-Length: {len(payload)}\r\n\r\n"
+        member = io.BytesIO()
+        with gzip.GzipFile("page" if i % 2 else "", "wb", i % 2 * 6, member, mtime=i % 4 * 1000) as file:
+            file.write(head.encode() + payload + b"\r\n\r\n")
+        wanted[str(i)] = payload
+        data += member.getvalue()
+    (tmp_path / "other.warc").write_bytes(data)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("1000", "5000", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = read_warc(spark, str(tmp_path)).collect()
+            assert len(rows) == 60 and {r.record_id: bytes(r.payload) for r in rows} == wanted
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_main_text_of_pages(spark, odd):
     inline = re.compile(r"</?(?:b|i|em|strong|a|span)\b[^>]*>")
     pages = {p.page_id: p.html for p in jobs.table(spark, odd, "pages").collect()}
