@@ -97,18 +97,19 @@ SCALE = 30.0
 def fit_languages(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
     """Learn from the texts and non-null `lang` of `docs`.
 
-    Each language gives about `sample_per_language` documents, chosen by a hash of the text, so the fit
-    takes the same time for any corpus. Each machine is fitted by a task of its own.
+    Each language gives about `sample_per_language` different texts, chosen by their hash, so the fit
+    takes the same time for any corpus, however often texts are repeated. Each machine is fitted by a task of its own.
     """
     labelled = docs.where("lang is not null and text is not null").select("lang", "text")
-    counts = {x["lang"]: x["count"] for x in labelled.groupBy("lang").count().collect()}
+    different = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    counts = {x["lang"]: x["count"] for x in different.groupBy("lang").count().collect()}
     model = Model(list(counts))
     if not model.pairs:
         return model
     share = F.lit(0.0)
     for language, count in counts.items():
         share = F.when(F.col("lang") == language, sample_per_language / count).otherwise(share)
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
