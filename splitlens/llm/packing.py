@@ -16,7 +16,7 @@ from splitlens.llm.tokens import encoder, read_tokenizer
 from splitlens.sources.scratch import write_once
 
 #: Pieces that one task packs. With so many to choose from, nearly every sequence fills up.
-GROUP_PIECES = 4096
+GROUP_PIECES = 8192
 
 
 def cut_pieces(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from splitlens.llm import jobs
 from splitlens.llm.mixing import mix_sources, repeat_copies, word_count
-from splitlens.llm.packing import best_two_fit, pack_documents
+from splitlens.llm.packing import best_two_fit, pack_documents, pack_pieces
 from splitlens.llm.token_files import pack_segment, read_token_files, unpack_segment, with_starts, write_token_files
 from splitlens.llm.tokens import default_tokenizer, encode_whole, encoder, read_tokenizer
 from splitlens.sources.scratch import scratch_path
@@ -146,3 +146,8 @@ def test_token_files_of_odd_rows(spark):
         write_token_files(docs, path)
         rows = with_starts(read_token_files(spark, path)).collect()
         assert len(rows) == n and sorted(r.start for r in rows) == [0, 2, 3, 5][:n]
+
+
+def test_thousands_of_pieces_share_sequences(spark):
+    pieces = spark.range(8000).selectExpr("id doc_id", "0 piece", "1L length")
+    assert pack_pieces(pieces, 8000).select("sequence_id").distinct().count() == 1
