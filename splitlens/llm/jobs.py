@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitlens.llm import language, secret_scan
+from splitlens.llm.batches import small_transfers
+from splitlens.llm.cut_encoding import decode_texts, encode_texts
 from splitlens.llm.main_text import extract_main_text
 from splitlens.llm.mixing import mix_sources, word_count
 from splitlens.llm.packing import pack_documents
 from splitlens.llm.shingle_join import near_duplicates
+from splitlens.llm.token_alignment import align_tokens
 from splitlens.llm.token_files import read_token_files, with_starts, write_token_files
 from splitlens.llm.top_products import scaled_floor, top_products
 from splitlens.llm.vector_links import near_duplicate_vectors, usable
@@ -114,3 +119,29 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secret_scan.spans_text(base).cast("binary"), 256).alias("base_sha256"),
         secret_scan.spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def sha256(text: F.Column) -> F.Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def encode_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids by a vocabulary of words, and the digest of what they decode to."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    decoded = decode_texts(encode_texts(table(spark, data_dir, "documents"), tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        sha256(F.col("decoded")).alias("decoded_sha256"),
+    )
+    with small_transfers(spark):
+        return write_once(decoded, "encoded-documents")
+
+
+def align_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are."""
+    with small_transfers(spark):
+        aligned = align_tokens(table(spark, data_dir, "documents"))
+        digest = F.when(F.col("groups") == "", "").otherwise(sha256(F.col("groups")))
+        columns = ["doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum"]
+        return write_once(aligned.select(*columns, digest.alias("groups_sha256")), "aligned-documents")
