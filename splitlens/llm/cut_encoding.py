@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,21 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from splitlens.llm.batches import small_batches
-from splitlens.llm.tokens import read_tokenizer
+from splitlens.llm.tokens import PLAIN, read_tokenizer
 
 CACHED_WORDS = 400_000
 LONGEST_CACHED = 40
 #: How byte-level vocabularies write a space and a line break.
 BLANKS = "ĠĊ"
+#: The letters that they write for the other bytes: printable ones stand for themselves.
+SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in SHOWN)}
+#: Words as vocabularies of lower-case words split them, for the characters of PLAIN.
+WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+
+
+def plain_words(text: str) -> list[str]:
+    return [x.encode().decode("latin-1").translate(LETTERS) for x in WORDS.findall(text.lower())]
 
 
 class CutEncoder(dict):
@@ -37,13 +48,16 @@ class CutEncoder(dict):
         if model["type"] != "BPE" or model.get("continuing_subword_prefix"):
             raise ValueError("the tokenizer must be a byte-pair vocabulary without prefixes within words")
         suffix = model.get("end_of_word_suffix") or ""
-        self.last = self.tokenizer.model
+        self.normalizer, self.splitter, self.last = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, self.tokenizer.model
         self.inner = BPE(vocab=model["vocab"], merges=[tuple(x) for x in model["merges"]]) if suffix else self.last
         tokens = [x.removesuffix(suffix) for x in model["vocab"]]
         #: Neighbours that some token holds; all others are certain cuts.
         self.inside = {x[i : i + 2] for x in tokens for i in range(len(x) - 1)}
         self.added = {x.content: i for i, x in self.tokenizer.get_added_tokens_decoder().items()}
         self.marks = re.compile(f"({'|'.join(map(re.escape, self.added))})") if self.added else None
+        #: Whether texts of PLAIN characters alone can be split without the library.
+        probes = [f"{x}B{x}1{x}'s{x}{x} {x}" for x in map(chr, range(0x2100)) if PLAIN.fullmatch(x)]
+        self.splits_plainly = all(plain_words(x) == self.split_words(x) for x in probes)
         #: Whether blanks are certain cuts that leave no ids of their own.
         self.by_words = not (
             any(x in pair for pair in self.inside for x in BLANKS)
@@ -74,17 +88,23 @@ class CutEncoder(dict):
             if part in self.added:
                 ids.append(self.added[part])
             elif part:
-                plain = self.tokenizer.normalizer.normalize_str(part) if self.tokenizer.normalizer else part
-                for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain):
+                for word in plain_words(part) if self.splits_plainly and PLAIN.fullmatch(part) else self.split_words(part):
                     *inner, last = self.fragments(word)
                     for fragment in inner:
                         ids += [x.id for x in self.inner.tokenize(fragment)]
                     ids += [x.id for x in self.last.tokenize(last)]
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
+
+    def split_words(self, text: str) -> list[str]:
+        """Words of a text in the vocabulary's letters for bytes."""
+        return [x for x, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text) if self.normalizer else text)]
 
     def fragments(self, word: str) -> list[str]:
-        """A word in the vocabulary's letters for bytes, cut at all certain cuts."""
-        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.inside]
+        """A word cut at all certain cuts."""
+        held = list(map(self.inside.__contains__, map(add, word, word[1:])))
+        if False not in held:
+            return [word]
+        cuts = [i for i, x in enumerate(held, 1) if not x]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)]
 
 

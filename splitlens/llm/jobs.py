@@ -14,7 +14,7 @@ from splitlens.llm.main_text import extract_main_text
 from splitlens.llm.mixing import mix_sources, word_count
 from splitlens.llm.packing import pack_documents
 from splitlens.llm.shingle_join import near_duplicates
-from splitlens.llm.token_alignment import align_tokens
+from splitlens.llm.token_alignment import align_tokens, with_usage
 from splitlens.llm.token_files import read_token_files, with_starts, write_token_files
 from splitlens.llm.top_products import scaled_floor, top_products
 from splitlens.llm.vector_links import near_duplicate_vectors, usable
@@ -142,6 +142,6 @@ def align_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document, and how usual their links are."""
     with small_transfers(spark):
         aligned = align_tokens(table(spark, data_dir, "documents"))
-        digest = F.when(F.col("groups") == "", "").otherwise(sha256(F.col("groups")))
-        columns = ["doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum"]
-        return write_once(aligned.select(*columns, digest.alias("groups_sha256")), "aligned-documents")
+        digest = F.when(F.col("groups") == "", "").otherwise(sha256(F.col("groups"))).alias("groups_sha256")
+        aligned = write_once(aligned.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", digest, "links"), "aligned")
+        return write_once(with_usage(aligned), "aligned-documents")

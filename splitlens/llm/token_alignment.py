@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_left
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import accumulate
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -68,7 +70,7 @@ def compose(left: Fragment, right: Fragment) -> Fragment:
 
 
 class Part(NamedTuple):
-    """A fragment with its links, as 64-bit keys of pairs of ids, and its numbers of tokens."""
+    """A fragment with its links, as 64-bit keys of pairs of ids (A high, B low), and its numbers of tokens."""
 
     fragment: Fragment
     links: bytes
@@ -91,34 +93,53 @@ class Aligner(dict):
         """Whether both sides' tokens give back the text. Byte-level ones always do, pieces if nothing is normalised."""
         return bool(text) and SPACE not in text and self.b.normalize(text) == SPACE + text.replace(" ", SPACE)
 
-    def align(self, word: str, start: int = 0, stop: float = float("inf")) -> Part:
-        """The part of a word, with the space before it, whose tokens end after byte `start` and up to `stop`."""
-        ids = self.a.encode(" " + word, add_special_tokens=False).ids, self.b.encode(word)
-        ends = [accumulate(map(size.__getitem__, x)) for size, x in zip((self.size_a, self.size_b), ids, strict=True)]
-        sides = [[(e, i) for e, i in zip(*x, strict=True) if start < e <= stop] for x in zip(ends, ids, strict=True)]
-        common = sorted({e for e, _ in sides[0]} & {e for e, _ in sides[1]})
-        groups = [([], []) for _ in range(len(common) + 1)]
-        for side, tokens in enumerate(sides):
-            for end, i in tokens:
-                groups[bisect_left(common, end)][side].append(i)
-        *own, rest = [tuple(",".join(map(str, x)) for x in group) for group in groups]
-        links = np.array([a[-1] * len(self.size_b) + b[-1] for a, b in groups[:-1]], np.int64).tobytes()
-        if not own:
-            fragment = Fragment(rest)
-        elif start:
-            fragment = Fragment(own[0], ";".join(map("|".join, own[1:])), rest)
-        else:
-            fragment = Fragment(NONE, ";".join(map("|".join, own)), rest)
-        return Part(fragment, links, len(sides[0]), len(sides[1]))
-
     def __missing__(self, word: str) -> Part:
-        part = self.align(word)
+        part = self.align(word, self.a.encode(" " + word, add_special_tokens=False).ids, self.b.encode(word))
         if len(word) <= LONGEST_CACHED:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = part
         return part
 
+    def align(self, word: str, a: list[int], b: list[int], start: int = 0, stop: float = float("inf")) -> Part:
+        """The part of a word, with the space before it, whose tokens end after byte `start` and up to `stop`."""
+        size_a, size_b = self.size_a, self.size_b
+        groups, links = [], array("q")
+        i = j = end_a = end_b = 0
+        if start or stop != float("inf"):
+            a, b, end_a, end_b = self.within(a, b, start, stop)
+        first_a = first_b = 0
+        for i, token in enumerate(a, 1):
+            end_a += size_a[token]
+            while end_b < end_a and j < len(b):
+                end_b += size_b[b[j]]
+                j += 1
+            if end_a == end_b:
+                groups.append((join_ids(a[first_a:i]), join_ids(b[first_b:j])))
+                links.append(token << 32 | b[j - 1])
+                first_a, first_b = i, j
+        rest = join_ids(a[first_a:]), join_ids(b[first_b:])
+        if not groups:
+            fragment = Fragment(rest)
+        elif start:
+            fragment = Fragment(groups[0], ";".join(map("|".join, groups[1:])), rest)
+        else:
+            fragment = Fragment(NONE, ";".join(map("|".join, groups)), rest)
+        return Part(fragment, links.tobytes(), len(a), len(b))
+
+    def within(self, a: list[int], b: list[int], start: int, stop: float) -> tuple[list[int], list[int], int, int]:
+        """The tokens of both sides that end after `start` and up to `stop`, and where the first ones begin."""
+        found, begins = [], []
+        for ids, size in ((a, self.size_a), (b, self.size_b)):
+            ends = list(accumulate(map(size.__getitem__, ids), initial=0))
+            first, last = bisect_right(ends, start) - 1, bisect_right(ends, stop) - 1
+            found.append(ids[first:last])
+            begins.append(ends[first])
+        return *found, *begins
+
+    def align_edge(self, word: str, start: int, stop: float) -> Part:
+        return self.align(word, self.a.encode(" " + word, add_special_tokens=False).ids, self.b.encode(word), start, stop)
+
     def align_range(self, text: str, start: int, stop: int | None) -> Part:
         """The part of a text whose tokens end after byte `start` and up to `stop`; only its first and last word reach beyond."""
         words = BETWEEN.split(text)
@@ -126,21 +147,25 @@ class Aligner(dict):
         if stop is not None:
             last = sum(len(x.encode()) + 1 for x in words[:-1])
             if len(words) == 1:
-                return self.align(text, start, stop)
-            after = [self.align(words.pop(), 0, stop - last)]
+                return self.align_edge(text, start, stop)
+            after = [self.align_edge(words.pop(), 0, stop - last)]
             if start:
-                before = [self.align(words.pop(0), start)]
+                before = [self.align_edge(words.pop(0), start, float("inf"))]
         whole = list(map(self.__getitem__, words))
-        inner = Fragment(NONE, ";".join([x.fragment.closed for x in whole])) if whole else Fragment()
+        inner = Fragment(NONE, ";".join([x[0][1] for x in whole])) if whole else Fragment()
         parts = [*before, *whole, *after]
         return Part(
             reduce(compose, [*[x.fragment for x in before], inner, *[x.fragment for x in after]]),
-            b"".join([x.links for x in parts]),
-            sum([x.n_a for x in parts]),
-            sum([x.n_b for x in parts]),
+            b"".join([x[1] for x in parts]),
+            sum([x[2] for x in parts]),
+            sum([x[3] for x in parts]),
         )
 
 
+def join_ids(ids: list[int]) -> str:
+    return str(ids[0]) if len(ids) == 1 else ",".join(map(str, ids))
+
+
 @lru_cache(maxsize=1)
 def aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
@@ -167,7 +192,7 @@ def byte_ranges(text: str, size: int = RANGE_BYTES) -> Iterator[tuple[str, int,
 
 
 RANGE = ["row", "doc_id", "place", "text", "start", "stop"]
-COUNTS = ["n_a", "n_b", "n_links", "n_best", "count_sum"]
+COUNTS = ["n_a", "n_b", "n_links"]
 FRAGMENT = ["head_a", "head_b", "closed", "tail_a", "tail_b"]
 
 
@@ -177,17 +202,15 @@ def default_models() -> tuple[str, str]:
 
 
 def align_tokens(docs: DataFrame, tokenizer: str | None = None, pieces: str | None = None, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """For each row's `doc_id`: the `groups` of aligned tokens, and counts of tokens and links.
+    """For each row's `doc_id`: the `groups` of aligned tokens, its `links`, and counts of both and of tokens.
 
     `tokenizer` is the path of a byte-level tokenizers file (side A), `pieces` that of a sentencepiece
     model that adds a space (side B). Strings of special tokens are plain text. `groups` lists the ids of
     each group as `a1,a2|b1`, joined by semicolons. The last tokens of a group, which end together, are
-    linked. `n_a`, `n_b` and `n_links` count tokens and links. A pair of ids is as frequent as links hold
-    it in all documents: `count_sum` adds that up over the document's links, and `n_best` counts links
-    whose pair is the most frequent one of its B id.
+    linked; `links` holds the ids of all such pairs as 64-bit numbers, A high and B low.
 
     Texts that are null, empty or changed by side B's normalisation have no tokens. Repeated rows are
-    aligned and counted each.
+    aligned each.
     """
     paths = default_models()
     definition = read_tokenizer(tokenizer or paths[0])
@@ -196,8 +219,6 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, pieces: str | No
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     longest = docs.agg(F.max(F.octet_length("text"))).first()[0] or 0
-    short = {"place": F.lit(0), "start": F.lit(0), "stop": F.lit(None).cast("int")}
-    whole = rows.where(size <= range_bytes).withColumns(short).select(RANGE)
     doc_id = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,45 +231,14 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, pieces: str | No
             columns = [batch["row"].take(same), batch["doc_id"].take(same), pa.array(range(len(found)), pa.int32())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(texts), pa.array(starts, pa.int32()), pa.array(stops, pa.int32())], RANGE)
 
-    ranges = whole
-    if longest > range_bytes:
-        schema = f"row long, doc_id {doc_id}, place int, text string, start int, stop int"
-        ranges = whole.unionAll(rows.where(size > range_bytes).mapInArrow(cut, schema).repartition("row", "place"))
-
-    def parts(batch: pa.RecordBatch) -> list[Part]:
+    def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(definition, model)
         nothing = Part(Fragment(NONE, ""), b"", 0, 0)
-        return [
-            own.align_range(*x) if own.usable(x[0]) else nothing
-            for x in zip(*[batch[c].to_pylist() for c in ("text", "start", "stop")], strict=True)
-        ]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, counts = np.array([], np.int64), np.array([], np.int64)
-        for batch in small_batches(batches):
-            more = np.frombuffer(b"".join([x.links for x in parts(batch)]), np.int64)
-            links, place = np.unique(np.concatenate([links, more]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, np.ones(len(more), np.int64)]), len(links)).astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"link": links, "n": counts})
-
-    # Of two tokens that end together, the shorter is an ending of the longer. So there are at most as
-    # many pairs as the tokens of both vocabularies have endings, however large the corpus is.
-    counted = ranges.mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).toPandas()
-    counted = counted.sort_values("link")
-    known, frequency = counted["link"].to_numpy(np.int64), counted["n"].to_numpy(np.int64)
-    b_ids = known % SentencePieceProcessor(model_proto=model).vocab_size()
-    highest = np.zeros(b_ids.max(initial=0) + 1, np.int64)
-    np.maximum.at(highest, b_ids, frequency)
-    best = frequency == highest[b_ids]
-
-    def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = []
-            for part in parts(batch):
-                at = np.searchsorted(known, np.frombuffer(part.links, np.int64))
-                (head, closed, tail), sums = part.fragment, (len(at), int(best[at].sum()), int(frequency[at].sum()))
-                found.append((*head, closed, *tail, part.n_a, part.n_b, *sums))
-            types = [pa.string()] * len(FRAGMENT) + [pa.int64()] * len(COUNTS)
+            for range_ in zip(*[batch[c].to_pylist() for c in ("text", "start", "stop")], strict=True):
+                (head, closed, tail), links, n_a, n_b = own.align_range(*range_) if own.usable(range_[0]) else nothing
+                found.append((*head, closed, *tail, links, n_a, n_b, len(links) // 8))
             columns = [pa.array(x, t) for x, t in zip(zip(*found, strict=True), types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], batch["place"], *columns], names)
 
@@ -256,19 +246,59 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, pieces: str | No
         rows = group.sort_by("place").to_pylist()
         whole = reduce(compose, [Fragment((x["head_a"], x["head_b"]), x["closed"], (x["tail_a"], x["tail_b"])) for x in rows])
         own = dict(zip(FRAGMENT, (*whole.head, whole.closed, *whole.tail), strict=True)) | {c: sum(x[c] for x in rows) for c in COUNTS}
-        return pa.Table.from_pylist([rows[0] | own | {"place": rows[0]["place"] // FAN}], schema=group.schema)
+        own |= {"links": b"".join(x["links"] for x in rows), "place": rows[0]["place"] // FAN}
+        return pa.Table.from_pylist([rows[0] | own], schema=group.schema)
 
-    names = ["row", "doc_id", "place", *FRAGMENT, *COUNTS]
-    schema = f"row long, doc_id {doc_id}, place int, {', '.join(f'{x} string' for x in FRAGMENT)}, {', '.join(f'{x} long' for x in COUNTS)}"
-    aligned = ranges.mapInArrow(fragments, schema)
+    names = ["row", "doc_id", "place", *FRAGMENT, "links", *COUNTS]
+    types = [pa.string()] * len(FRAGMENT) + [pa.binary()] + [pa.int64()] * len(COUNTS)
+    schema = f"row long, doc_id {doc_id}, place int, {', '.join(f'{x} string' for x in FRAGMENT)}, links binary, {', '.join(f'{x} long' for x in COUNTS)}"
+    short = {"place": F.lit(0), "start": F.lit(0), "stop": F.lit(None).cast("int")}
+    aligned = rows.where(size <= range_bytes).withColumns(short).select(RANGE).mapInArrow(fragments, schema)
     if longest > range_bytes:
-        short = whole.mapInArrow(fragments, schema)
-        tree = ranges.where("stop is not null").mapInArrow(fragments, schema)
-        left = longest // range_bytes + 1
+        ranges = rows.where(size > range_bytes).mapInArrow(cut, f"row long, doc_id {doc_id}, place int, text string, start int, stop int")
+        tree, left = ranges.repartition("row", "place").mapInArrow(fragments, schema), longest // range_bytes + 1
         while left > 1:
             tree = tree.groupBy("row", F.floor(F.col("place") / FAN)).applyInArrow(join, schema)
             left = -(-left // FAN)
-        aligned = short.unionAll(tree)
+        aligned = aligned.unionAll(tree)
     first = F.concat_ws("|", "head_a", "head_b")
     groups = F.concat_ws(";", F.when(first != "|", first), F.when(F.col("closed") != "", F.col("closed")))
-    return aligned.select("doc_id", *COUNTS, groups.alias("groups"))
+    return aligned.select("doc_id", *COUNTS, groups.alias("groups"), "links")
+
+
+def with_usage(aligned: DataFrame) -> DataFrame:
+    """Adds `n_best` and `count_sum` in place of `links`, which is read twice; write it down before.
+
+    A pair of ids is as frequent as links hold it in all rows. `count_sum` adds that up over a row's links,
+    `n_best` counts those whose pair is the most frequent one of its B id.
+
+    Of two tokens that end together, the shorter is an ending of the longer. So there are at most as many
+    pairs as the tokens of both vocabularies have endings, however large the corpus is: about half a
+    million for vocabularies of 80,000 tokens. Their counts are sent to all executors.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, counts = np.array([], np.int64), np.array([], np.int64)
+        for batch in small_batches(batches):
+            more = np.frombuffer(b"".join(batch["links"].to_pylist()), np.int64)
+            links, place = np.unique(np.concatenate([links, more]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, np.ones(len(more), np.int64)]), len(links)).astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"link": links, "n": counts})
+
+    counted = aligned.select("links").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).toPandas()
+    counted = counted.sort_values("link")
+    known, frequency = counted["link"].to_numpy(np.int64), counted["n"].to_numpy(np.int64)
+    b_ids = known & 0xFFFFFFFF
+    highest = np.zeros(b_ids.max(initial=0) + 1, np.int64)
+    np.maximum.at(highest, b_ids, frequency)
+    best = frequency == highest[b_ids]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            places = [np.searchsorted(known, np.frombuffer(x, np.int64)) for x in batch["links"].to_pylist()]
+            sums = [pa.array([int(of[x].sum()) for x in places], pa.int64()) for of in (best, frequency)]
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], *sums], [*kept, "n_best", "count_sum"])
+
+    kept = [c for c in aligned.columns if c != "links"]
+    schema = T.StructType([*aligned.select(*kept, "links").schema[:-1], *[T.StructField(x, T.LongType()) for x in ("n_best", "count_sum")]])
+    return aligned.select(*kept, "links").mapInArrow(add, schema)

@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 from splitlens.llm import jobs
 from splitlens.llm.cut_encoding import CutEncoder, decode_texts, encode_texts
-from splitlens.llm.token_alignment import Fragment, align_tokens, aligner, byte_ranges, compose, default_models
+from splitlens.llm.token_alignment import Fragment, align_tokens, aligner, byte_ranges, compose, default_models, with_usage
+from splitlens.sources.scratch import write_once
 from tests.llm.tables import by_id, documents, empty, needs_tokenizer
 
 pytestmark = needs_tokenizer
@@ -137,7 +138,9 @@ def check(spark, docs, **options):
         own = [(links[a[-1], b[-1]], most[b[-1]]) for a, b in groups]
         tokens = [sum(len(g[side]) for g in groups) for side in (0, 1)]
         wanted[(doc_id, *tokens, len(groups), sum(n == m for n, m in own), sum(n for n, _ in own), spell(groups))] += 1
-    assert Counter(map(tuple, align_tokens(docs, **options).collect())) == wanted
+    found = with_usage(write_once(align_tokens(docs, **options), "aligned"))
+    columns = ["doc_id", "n_a", "n_b", "n_links", "n_best", "count_sum", "groups"]
+    assert Counter(map(tuple, found.select(columns).collect())) == wanted
 
 
 def test_alignment_of_all_documents(spark, odd):
