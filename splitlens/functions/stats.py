@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ERF = "org.apache.commons.math3.special.Erf"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 _BETA = "org.apache.commons.math3.special.Beta"
 
 
@@ -33,6 +34,12 @@ def student_two_sided_p(t: Column, dof: Column) -> Column:
     return F.when(t.isNotNull() & nu.isNotNull() & (nu > 0), p.cast("double"))
 
 
+def chi_square_upper_p(x: Column, dof: Column) -> Column:
+    """P(X >= x) for a chi-square X: the regularised upper gamma function Q(dof / 2, x / 2); under 1e-12 it is 0."""
+    p = F.reflect(F.lit(_GAMMA), F.lit("regularizedGammaQ"), dof.cast("double") / 2, x / 2).cast("double")
+    return F.when(p < 1e-12, 0.0).otherwise(p)
+
+
 def round_half_even(x: Column, digits: int = 4) -> Column:
     """Scale, round half to even, unscale: 0.00015 -> 0.0001 and 0.03125 -> 0.0312."""
     scale = F.lit(float(10**digits))

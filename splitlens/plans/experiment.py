@@ -132,6 +132,11 @@ def prepare_units_job(spark, data_dir, exp_id=None) -> DataFrame:
     return _job(spark, data_dir, exp_id).units(linearise=True)
 
 
+def preview_units(spark, data_dir, exp_id=None, rows: int = 10) -> DataFrame:
+    """The first units by user id, to look at before an analysis."""
+    return prepare_units_job(spark, data_dir, exp_id).orderBy("user_pseudo_id").limit(rows)
+
+
 def linearize_ratios(spark, data_dir, exp_id=None) -> DataFrame:
     """Per user and ratio metric: num, den and the delta-method linearised value."""
     u = _job(spark, data_dir, exp_id).units(linearise=True)

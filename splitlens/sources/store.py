@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import os
-import time
 import uuid
 from collections.abc import Callable
 
@@ -89,19 +88,37 @@ class ResultsStore:
         v = max(log) if version is None else version
         return self.spark.read.schema(STORE_SCHEMA).parquet(log[v])
 
+    def _files(self):
+        """The folder of commit records and its file system."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._commits)
+        return folder, folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _following(self) -> int:
+        """The number after the last record, be that complete or not: a record without content is no version."""
+        folder, files = self._files()
+        names = [x.getPath().getName() for x in files.listStatus(folder)] if files.exists(folder) else []
+        return max([int(x[:12]) for x in names if x.endswith(".json") and x[:12].isdigit()], default=-1) + 1
+
     def _record(self, version: int, path: str) -> bool:
-        """Record a version; False if another save has recorded it, which the file system decides."""
-        jvm = self.spark.sparkContext._jvm
-        file = jvm.org.apache.hadoop.fs.Path(self._commits, f"{version:012d}.json")
-        files = file.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        """Record a version; False if another save has recorded it, which the file system decides.
+
+        The record is written under a hidden name and then renamed, so a stop leaves none or a whole one.
+        """
+        jvm, (folder, files) = self.spark.sparkContext._jvm, self._files()
+        hidden = jvm.org.apache.hadoop.fs.Path(folder, f".{uuid.uuid4().hex}")
+        out = files.create(hidden, False)
+        out.write(bytearray(json.dumps({"version": version, "path": path}).encode()))
+        out.close()
+        record = jvm.org.apache.hadoop.fs.Path(folder, f"{version:012d}.json")
+        keep_others = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
         try:
-            out = files.create(file, False)
+            context.rename(files.makeQualified(hidden), files.makeQualified(record), keep_others)
         except Py4JJavaError:
-            if files.exists(file):
+            files.delete(hidden, False)
+            if files.exists(record):
                 return False
             raise
-        out.write(bytearray(json.dumps({"version": version, "path": path}).encode()))
-        out.close()
         return True
 
     def start_from(self, table_path: str) -> "ResultsStore":
@@ -115,15 +132,9 @@ class ResultsStore:
 
         If another save comes first, the change is made again, to the rows that it left.
         """
-        tries = 0
         while True:
-            current = self.version()
+            following, current = self._following(), self.version()
             path = os.path.join(self.root, "data", uuid.uuid4().hex)
             change(self.read(current)).select(*STORE_COLUMNS).write.parquet(path)
-            following = 0 if current is None else current + 1
             if self._record(following, path):
                 return following
-            tries = 0 if self.version() != current else tries + 1
-            if tries > 5:
-                raise RuntimeError(f"{self._commits}: the record of version {following} is incomplete")
-            time.sleep(tries)

@@ -66,3 +66,20 @@ def test_export_round_trip(spark, sf001):
     assert sorted(map(str, again.collect())) == first
     names = os.listdir(out)
     assert len(names) == 1 and names[0].startswith("ios_") and "_param_" in names[0]
+
+
+def test_a_stopped_save_does_not_block_the_next(spark, sf001):
+    """A record without content, as a stop while writing it would leave, and one that was never named."""
+    root = fresh("store-")
+    ST.delete_results(spark, sf001, store_root=root)
+    for name in ("000000000002.json", ".f00d"):
+        open(os.path.join(root, "_commits", name), "w").close()
+    before = ResultsStore(spark, root).read().count()
+    ST.append_results(spark, sf001, store_root=root)
+    store = ResultsStore(spark, root)
+    assert store.version() == 3 and store.read().count() > before and store.read(1).count() == before
+
+
+def test_a_version_is_recorded_once(spark):
+    store = ResultsStore(spark, fresh("store-"))
+    assert store._record(4, "a") and not store._record(4, "b") and store.path_of(4) == "a"
