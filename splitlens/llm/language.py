@@ -84,7 +84,9 @@ class Model:
     def predict(self, text: str | None) -> tuple[str, float]:
         if not self.families or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
-        margins = self.weights[trigrams(text)].mean(axis=0) * SCALE
+        codes = trigrams(text)
+        sums = [self.weights[codes[at : at + SLICE]].sum(axis=0, dtype=np.float64) for at in range(0, len(codes), SLICE)]
+        margins = np.sum(sums, axis=0) / len(codes) * SCALE
         name, sure = self.choose(0, margins)
         language, also = self.choose(1 + list(self.families).index(name), margins)
         return language, min(sure, also)
@@ -92,6 +94,8 @@ class Model:
 
 #: Features are shares of the text's trigrams, times this.
 SCALE = 30.0
+#: Trigrams whose weights are looked up at once, so that a long text takes no more memory than a short one.
+SLICE = 1 << 14
 
 
 def fit_languages(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> Model:

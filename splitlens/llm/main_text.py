@@ -56,8 +56,6 @@ BESIDE = frozenset(
     "breadcrumbs footer header masthead comment comments disqus share sharing social related login search "
     "contentinfo complementary".split()
 )
-#: Words that tell how a page looks and not what an element is, as in `has-sidebar`.
-STATE = frozenset("has with without no is open closed".split())
 SPACE = re.compile(r"\s+")
 
 
@@ -146,6 +144,10 @@ class Page(HTMLParser):
             if self.in_link:
                 self.at.link_chars += n
 
+    def parse_marked_section(self, i, report=1):
+        """`<![` begins a comment that ends at the next `>`, whatever follows."""
+        return self.parse_bogus_comment(i, report)
+
     def end_head(self) -> None:
         """End what the page's head left open."""
         if self.skipped is not None and self.open[self.skipped][0] in ("title", "noscript", "template"):
@@ -187,30 +189,19 @@ class Page(HTMLParser):
 
 
 def beside(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a whole class, id or role names a part beside the article, as `sidebar` or `cookie-banner`.
+
+    A name that only holds such a word, as `ad-free` or `layout-left-sidebar`, says nothing; density decides.
+    """
     for name, value in attrs:
         if name in ("class", "id", "role") and value:
             for word in value.lower().split():
-                parts = set(re.split(r"[^a-z]+", word))
-                if parts & BESIDE and not parts & STATE:
+                parts = set(filter(None, re.split(r"[^a-z]+", word)))
+                if parts and parts <= BESIDE:
                     return True
     return False
 
 
-def empty_small_forms(blocks: list[Node]) -> None:
-    """Take the text out of forms, except those that hold most of the page's. Blocks come parents first."""
-    if not any(x.tag == "form" for x in blocks):
-        return
-    chars = {x: x.chars for x in blocks}
-    for node in reversed(blocks[1:]):
-        chars[node.parent] += chars[node]
-    small = set()
-    for node in blocks:
-        if node.parent in small or (node.tag == "form" and 2 * chars[node] <= chars[blocks[0]]):
-            small.add(node)
-            node.parts = []
-            node.chars = node.tags = node.link_chars = node.link_tags = 0
-
-
 def score(blocks: list[Node]) -> None:
     """Densities and their sums. Blocks come parents first.
 
@@ -257,14 +248,13 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one a line, white space made single spaces.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and readers' comments
-    go; nothing else is dropped or shortened. Of a form that holds most of the page's text, as where one
-    is wrapped around the whole page, only controls and labels go. Broken markup is read as far as browsers agree on it.
+    go; nothing else is dropped or shortened. Of a form, controls and labels go and density judges the
+    rest, as pages may be wrapped in one. Broken markup is read as far as browsers agree on it.
     A null, empty or textless page gives an empty text.
     """
     page = Page()
     page.feed(html or "")
     page.close()
-    empty_small_forms(page.blocks)
     score(page.blocks)
     lines: list[str] = []
     run: list[str] = []

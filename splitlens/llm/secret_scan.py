@@ -57,6 +57,8 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 MOST_STRINGS = 64
+#: Trigrams that one 64-bit mask holds.
+MASK_BITS = 63
 
 #: What a text must hold to match: all clauses, of each one alternative, of that all trigrams.
 Query = list[list[frozenset[str]]]
@@ -115,22 +117,28 @@ def trigram_postings(docs: DataFrame, trigrams: list[str], text: str = "text", d
 
 
 def candidates(postings: DataFrame, trigrams: list[str], queries: dict[str, Query]) -> DataFrame:
-    """`doc_id` and, by name of the query, whether the postings' intersections leave the document in.
+    """`doc_id` and `kinds`, the names of the queries whose postings' intersections leave the document in.
 
-    Postings are intersected per document, by a mask of the trigrams that it occurs under.
+    Postings are intersected per document, by masks of the trigrams that it occurs under.
     """
-    masks = postings.groupBy("doc_id").agg(F.bit_or(F.expr("shiftleft(1L, trigram)")).alias("mask"))
+    masks = postings.groupBy("doc_id").agg(
+        *[
+            F.coalesce(F.bit_or(F.when(F.col("trigram").between(at, at + MASK_BITS - 1), F.expr(f"shiftleft(1L, trigram - {at})"))), F.lit(0)).alias(f"mask{at}")
+            for at in range(0, len(trigrams), MASK_BITS)
+        ]
+    )
 
     def holds(alternative: frozenset[str]) -> Column:
-        mask = F.lit(sum(1 << trigrams.index(x) for x in alternative)).cast("long")
-        return F.col("mask").bitwiseAND(mask) == mask
-
-    found = {
-        kind: reduce(and_, [reduce(or_, map(holds, clause)) for clause in query]) for kind, query in queries.items()
-    }
-    return masks.select("doc_id", *[x.alias(kind) for kind, x in found.items()]).where(
-        reduce(or_, [F.col(f"`{kind}`") for kind in found])
-    )
+        bits: dict[int, int] = {}
+        for x in alternative:
+            at, bit = divmod(trigrams.index(x), MASK_BITS)
+            bits[at] = bits.get(at, 0) | 1 << bit
+        return reduce(and_, [F.col(f"mask{at * MASK_BITS}").bitwiseAND(F.lit(x).cast("long")) == x for at, x in bits.items()])
+
+    found = [
+        F.when(reduce(and_, [reduce(or_, map(holds, clause)) for clause in query]), kind) for kind, query in queries.items()
+    ]
+    return masks.select("doc_id", F.array_compact(F.array(*found)).alias("kinds")).where(F.size("kinds") > 0)
 
 
 def rule_parts(text: str, rule: Rule) -> Column:
@@ -175,11 +183,9 @@ def with_candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> tuple[DataFrame
     if not queries:
         return rows, {r.kind: F.lit(True) for r in rules}
     trigrams = sorted({x for q in queries.values() for clause in q for alternative in clause for x in alternative})
-    if len(trigrams) > 63:
-        raise ValueError("the rules need more than 63 trigrams; scan with fewer rules at a time")
     postings = write_once(trigram_postings(docs, trigrams), "trigram-postings")
     left = candidates(postings, trigrams, queries).withColumnRenamed("doc_id", "posted")
-    tried = {r.kind: F.coalesce(F.col(f"`{r.kind}`"), F.lit(False)) if r.kind in queries else F.lit(True) for r in rules}
+    tried = {r.kind: F.coalesce(F.array_contains("kinds", r.kind), F.lit(False)) if r.kind in queries else F.lit(True) for r in rules}
     return rows.join(left, F.col("doc_id").eqNullSafe(F.col("posted")), "left"), tried
 
 

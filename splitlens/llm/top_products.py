@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -63,12 +64,16 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     score that its k-th result reaches at least; buckets too short for it are passed over. A task
     compares one block of queries with one bucket and keeps k results of each query.
 
-    Rows without a vec_id or vector take no part; all vectors must have the same number of components.
+    Rows without a vec_id or vector take no part. Vectors with different numbers of components have no
+    product: each number is searched on its own.
     """
     rows = vectors.where("vec_id is not null and vector is not null").withColumn("is_query", F.coalesce(is_query, F.lit(False)))
     square = F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: a + x * x)
     rows = write_once(rows.select("vec_id", "vector", "is_query", square.alias("square")), "products")
-    n, queries_n = rows.agg(F.count("*"), F.count_if("is_query")).first()
+    n, queries_n, sizes = rows.agg(F.count("*"), F.count_if("is_query"), F.sort_array(F.collect_set(F.size("vector")))).first()
+    if len(sizes) > 1:
+        own = [top_products(rows.where(F.size("vector") == size), F.col("is_query"), k) for size in sizes]
+        return reduce(DataFrame.unionAll, own)
     buckets_n, blocks_n = max(1, round(n / BUCKET_ROWS)), max(1, round(queries_n / QUERY_ROWS))
     ranged = rows.repartitionByRange(buckets_n, F.desc("square"), "vec_id").withColumn("bucket", F.spark_partition_id())
     ranged = write_once(ranged, "length-buckets")

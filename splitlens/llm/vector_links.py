@@ -29,14 +29,14 @@ def unit_vectors(vectors: list) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def grow_forest(sample: np.ndarray, trees: int, leaf_rows: int, spill: float, seed: int) -> list[Tree]:
+def grow_forest(sample: np.ndarray, trees: int, leaf_rows: int, spill: float, seed: int, leaves: int = 0) -> tuple[list[Tree], int]:
     """Trees that split at the median along random directions, down to `leaf_rows` rows of the sample.
 
     Rows within `spill` of a threshold go to both sides. A part that a split would hardly thin out
-    stays a leaf: its vectors are too close to each other to be told apart.
+    stays a leaf: its vectors are too close to each other to be told apart. Leaves are numbered from
+    `leaves` on; the next free number is returned too.
     """
     random = np.random.default_rng(seed)
-    leaves = 0
 
     def grow(rows: np.ndarray) -> Tree:
         nonlocal leaves
@@ -52,7 +52,7 @@ def grow_forest(sample: np.ndarray, trees: int, leaf_rows: int, spill: float, se
         leaves += 1
         return leaves - 1
 
-    return [grow(sample) for _ in range(trees)]
+    return [grow(sample) for _ in range(trees)], leaves
 
 
 def leaves_of(forest: list[Tree], rows: np.ndarray, spill: float) -> list[list[int]]:
@@ -96,13 +96,13 @@ def near_duplicate_vectors(
     cosine, in double precision, is at least `cosine`. `n_links` counts the others linked directly,
     `component_id` is the smallest vec_id reachable over links, and that vector is `kept`.
 
-    The splits are fitted on up to `sample_rows` vectors, chosen by a hash of vec_id; all vectors are
+    The splits are fitted on up to `sample_rows` vectors of a length, chosen by a hash of vec_id; all vectors are
     sorted into the leaves. Equal vectors of a label are compared as one. Leaves that grow beyond
     `leaf_rows`, as those of a large group of near copies do, are compared in blocks.
 
     Vectors that are null, empty, zero or hold null or non-finite components link with nothing, nor
-    do those without a label or of another length than most. Rows that share a vec_id are returned
-    each.
+    do those without a label. Vectors of different lengths have no cosine; each length has a forest of
+    its own. Rows that share a vec_id are returned each.
     """
     given = vectors.select("vec_id", F.col("label").cast("int").alias("label"), F.col("embedding").cast("array<double>"))
     good = usable("embedding") & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
@@ -115,17 +115,23 @@ def near_duplicate_vectors(
         .select("id", "own.*")
     )
     classes = write_once(classes, "vectors")
-    size = classes.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    width, rows = (size["size"], size["count"]) if size else (1, 0)
-    classes = classes.where(F.size("embedding") == width)
-    chosen = classes.select("id", "embedding").orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(sample_rows)
-    sample = [x["embedding"] for x in chosen.collect()]
-    least = max(16, leaf_rows * len(sample) // max(1, rows))
-    forest = grow_forest(unit_vectors(sample), trees, least, spill, seed) if sample else [0]
+    forests: dict[int, list[Tree]] = {}
+    leaves = 0
+    for width, rows in classes.groupBy(F.size("embedding")).count().orderBy(F.size("embedding")).collect():
+        own = classes.where(F.size("embedding") == width).select("id", "embedding")
+        sample = [x["embedding"] for x in own.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(sample_rows).collect()]
+        least = max(16, leaf_rows * len(sample) // rows)
+        forests[width], leaves = grow_forest(unit_vectors(sample), trees, least, spill, seed, leaves)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = leaves_of(forest, unit_vectors(batch["embedding"].to_pylist()), spill)
+            vectors = batch["embedding"].to_pylist()
+            leaves: list[list[int]] = [[] for _ in vectors]
+            for width in set(map(len, vectors)):
+                places = [i for i, x in enumerate(vectors) if len(x) == width]
+                found = leaves_of(forests[width], unit_vectors([vectors[i] for i in places]), spill)
+                for i, own in zip(places, found, strict=True):
+                    leaves[i] = own
             columns = [batch["id"], batch["copies"], batch["label"], pa.array(leaves, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "copies", "label", "leaves"])
 

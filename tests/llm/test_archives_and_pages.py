@@ -142,3 +142,25 @@ def test_main_text_within_a_form():
     search = "<form><label>Find</label><input><p>Search all pages</p><button>Go</button></form>"
     body = f"<div><label>Mail</label><select><option>One</select>{search}<div><p>{TEXT}</p><p>{TEXT}</p></div></div>"
     assert main_text(f"<body><form id=form1 method=post>{body}</form>") == f"{TEXT}\n{TEXT}" == main_text(f"<body>{body}")
+
+
+PROSE = "<p>Words of an article that go on for a while, as sentences do.</p>" * 3
+LINKS = "<ul>" + "".join(f'<li><a href="/{i}">A long link to another page of this site, number {i}</a></li>' for i in range(6)) + "</ul>"
+
+
+def test_names_that_only_hold_a_word_keep_their_article():
+    for page in (
+        f'<div class="layout-left-sidebar">{PROSE}</div>',
+        f'<div id="search-result-page">{PROSE}</div>',
+        f'<div><p class="ad-free">{PROSE[3:]}</div>',
+        f"<![foo[x]]><![ x ]>{PROSE}",
+    ):
+        assert main_text(page).count("sentences") == 3
+    assert main_text(f'<div>{PROSE}<div class="sidebar">{PROSE}</div><p id="cookie-banner">We use cookies.</p></div>').count("\n") == 2
+
+
+def test_density_tells_text_from_links():
+    """Nothing in the names tells them apart, and the text is the smaller part."""
+    form = "<form><h1>Head</h1><p>First words of text, short.</p><p>Second paragraph is here too.</p><label>Mail</label></form>"
+    assert main_text(LINKS + form) == "Head\nFirst words of text, short.\nSecond paragraph is here too."
+    assert "link" not in main_text(f"<div>{LINKS}</div><div>{PROSE}</div>")

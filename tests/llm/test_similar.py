@@ -3,6 +3,7 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from splitlens.llm import jobs
 from splitlens.llm.links import components
@@ -125,3 +126,13 @@ def test_jobs_over_small_tables(spark):
     for job, table in ((jobs.duplicate_vectors, "embeddings"), (jobs.duplicate_documents, "documents")):
         assert job(spark, data).count() == jobs.table(spark, data, table).count()
     assert jobs.top_inner_products(spark, data).count() > 0
+
+
+def test_vectors_of_several_lengths(spark):
+    """Copies are found and products ranked among vectors of each length."""
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [1.0, 0.1, 0.0], 1), (4, [2.0, 0.2, 0.0], 1), (5, [0.0, 1.0, 0.0], 1), (6, [3.0], 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = by_id(near_duplicate_vectors(vectors), "vec_id")
+    assert {i: (r.n_links, r.component_id) for i, r in found.items()} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
+    top = top_products(vectors.select("vec_id", scaled_floor("embedding").alias("vector")), F.col("vec_id").isin(1, 3, 6)).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in top) == [(1, 1, 2), (3, 1, 4), (3, 2, 5)]
