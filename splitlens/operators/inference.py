@@ -80,15 +80,17 @@ class Analysis:
     """Statistics of unit tables; each property is a DataFrame. The first one used runs the pass over the units.
 
     ``units`` needs ``group_field``, ``bakets`` (nullable: such rows join no bucket) and the
-    metric columns, plus the ``keys`` columns.
+    metric columns, plus the ``keys`` columns. ``bucket_sums`` may be given instead.
     """
 
-    def __init__(self, units: DataFrame, metrics: MetricSet, keys: Sequence[str] = (),
-                 control: str = CONTROL_ARM):
+    def __init__(self, units: DataFrame | None, metrics: MetricSet, keys: Sequence[str] = (),
+                 control: str = CONTROL_ARM, bucket_sums: DataFrame | None = None):
         self.units = units
         self.metrics = metrics
         self.keys = list(keys)
         self.control = control
+        if bucket_sums is not None:
+            self.bucket_sums = write_once(bucket_sums, "bucket-sums")
 
     # ---- one pass over the units -------------------------------------------------------
     @cached_property

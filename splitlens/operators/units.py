@@ -21,17 +21,20 @@ from splitlens.operators.cohort import user_key
 from splitlens.sources.scratch import write_once
 
 
+_COMBINE = {"max": F.max, "sum": F.sum}
+
+
 def _flag(c: Column) -> Column:
-    return F.max((c > 0).cast("int"))
+    return (c > 0).cast("int")
 
 
 def _money(name: str, c: Column) -> list[tuple[str, Column, str]]:
-    """Sums of money that do not depend on the order in which partitions meet, in two parts."""
-    return [(name, F.sum(exact_part(c)), "sum"), (name + "_rest", F.sum(rest_part(c)), "sum")]
+    """Money in two parts, whose sums do not depend on the order in which partitions meet."""
+    return [(name, exact_part(c), "sum"), (name + "_rest", rest_part(c), "sum")]
 
 
-def _partials(metrics: Sequence[str]) -> list[tuple[str, Column, str]]:
-    """(name, aggregate over rows, how partial results combine) for the metrics' inputs."""
+def row_inputs(metrics: Sequence[str] = DEFAULT_METRICS) -> list[tuple[str, Column, str]]:
+    """(name, value of a row, how rows combine: ``max`` or ``sum``) for the metrics' inputs."""
     wanted = set(metrics)
     out = [("any_active_flg", _flag(F.col("any_active")), "max")]
     for c in CONVERSION_COUNTERS:
@@ -44,10 +47,15 @@ def _partials(metrics: Sequence[str]) -> list[tuple[str, Column, str]]:
     if "margin_per_user" in wanted:
         out += _money("_margin", F.col("margin"))
     if "avg_check" in wanted:
-        out.append(("_purchases", F.sum("complete_purchase"), "sum"))
+        out.append(("_purchases", F.col("complete_purchase"), "sum"))
     return out
 
 
+def _partials(metrics: Sequence[str]) -> list[tuple[str, Column, str]]:
+    """(name, aggregate over rows, how partial results combine) for the metrics' inputs."""
+    return [(name, _COMBINE[how](value), how) for name, value, how in row_inputs(metrics)]
+
+
 def _projection(metrics: Sequence[str]) -> list[Column]:
     """Name the num/den columns from combined partials.
 
@@ -81,6 +89,11 @@ def _projection(metrics: Sequence[str]) -> list[Column]:
     return proj
 
 
+def project_metrics(metrics: Sequence[str] = DEFAULT_METRICS) -> list[Column]:
+    """The metrics' num and den columns, computed from combined partial columns."""
+    return _projection(metrics)
+
+
 def partial_units(cohort: DataFrame, keys: Sequence[str] = (), metrics: Sequence[str] = DEFAULT_METRICS,
                   extra: Sequence[tuple[str, Column, str]] = ()) -> DataFrame:
     """Cohort rows aggregated per (keys, user, arm).
@@ -93,13 +106,6 @@ def partial_units(cohort: DataFrame, keys: Sequence[str] = (), metrics: Sequence
         *[agg.alias(name) for name, agg, _ in parts])
 
 
-def regroup_partials(partials: DataFrame, keys: Sequence[str], metrics: Sequence[str] = DEFAULT_METRICS) -> DataFrame:
-    """Combine per-(keys, user, arm) partials again under new keys (all buffers fixed-width)."""
-    comb = {"max": F.max, "sum": F.sum}
-    return partials.groupBy(*keys, "user_pseudo_id", "arm").agg(
-        *[comb[how](name).alias(name) for name, _, how in _partials(metrics)])
-
-
 def combine_units(partials: DataFrame, keys: Sequence[str] = (), os_col: Column | None = None,
                   metrics: Sequence[str] = DEFAULT_METRICS, extra_names: Sequence[str] = ()) -> DataFrame:
     """Units from per-(keys, user, arm) partials: one row per (keys, user).
@@ -109,10 +115,9 @@ def combine_units(partials: DataFrame, keys: Sequence[str] = (), os_col: Column
     one row per user, not per activity row.
     """
     parts = _partials(metrics)
-    comb = {"max": F.max, "sum": F.sum}
     grouped = partials.groupBy(*keys, "user_pseudo_id").agg(
         F.coalesce(F.max("arm"), F.lit("")).alias("group_field"),
-        *[comb[how](name).alias(name) for name, _, how in parts],
+        *[_COMBINE[how](name).alias(name) for name, _, how in parts],
         *[F.sum(n).alias(n) for n in extra_names])
     return grouped.select(*keys, "user_pseudo_id", *_os_column(keys, os_col), "group_field", *extra_names,
                           *_projection(metrics))

@@ -14,8 +14,7 @@ from splitlens.functions.metrics import (CONVERSION_COUNTERS, DEFAULT_METRICS, L
 from splitlens.operators import cohort as C
 from splitlens.operators.inference import Analysis, arm_role
 from splitlens.operators.report import experiment_report as publish
-from splitlens.operators.units import (add_linearised, combine_units, partial_units, prepare_units,
-                                      regroup_partials, rollup_units)
+from splitlens.operators.units import add_linearised, prepare_units, rollup_units
 from splitlens.plans import tables
 from splitlens.spec import ExperimentSpec, resolve_request
 
@@ -326,18 +325,17 @@ GROUP BY coalesce(user_pseudo_id, '')
 def cumulative_daily_results(spark, data_dir, exp_id=None) -> DataFrame:
     """Wide results recomputed for every end day D from start to end, one family per D.
 
-    The cohort is rolled up once per (user, day, arm); each such row is then counted towards
-    every D from its day to the end and combined per (D, user, arm), then per (D, user). Work
-    grows with user-days times the period length, not with raw rows.
+    A user enters the shuffle once per day with activity, as what that day changes; the sums of buckets
+    and arms at every D are running sums of the changes. Work before them doesn't depend on the period.
     """
     from splitlens.functions.hashing import bucket_of
+    from splitlens.operators import changes
 
     j = _job(spark, data_dir, exp_id)
     spec = j.spec
-    cohort = j.cohort().withColumn("day", F.to_date("event_date"))
-    daily = partial_units(cohort, keys=["day"])
-    daily = daily.withColumn("end_day", F.explode(F.sequence(F.col("day"), F.lit(spec.end))))
-    units = combine_units(regroup_partials(daily, ["end_day"]), keys=["end_day"], os_col=F.lit(spec.exp_os))
-    units = units.withColumn("bakets", bucket_of(F.col("user_pseudo_id"), F.lit(spec.exp_toggle)))
-    wide = Analysis(units, default_metric_set(), keys=["end_day"]).wide_results
-    return wide.withColumn("end_day", F.col("end_day").cast("date"))
+    cohort = j.cohort().withColumn("end_day", F.to_date("event_date"))
+    changed = changes.user_changes(cohort, "end_day").withColumn("bakets", bucket_of(F.col("user_pseudo_id"), F.lit(spec.exp_toggle)))
+    keys = ["group_field", "bakets"]
+    sums = changes.summed_changes(changed, ["end_day", *keys])
+    totals = changes.running_totals(sums, "end_day", keys, F.sequence(F.lit(spec.start), F.lit(spec.end)))
+    return Analysis(None, default_metric_set(), keys=["end_day"], bucket_sums=changes.as_bucket_sums(totals)).wide_results

@@ -14,26 +14,35 @@ failure rewrites the same content.
 from __future__ import annotations
 
 import os
+import pickle
+from collections.abc import Iterator
+from decimal import localcontext
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from splitlens.functions.metrics import default_metric_set
+from splitlens.functions.stats import whole
 from splitlens.operators import cohort as C
+from splitlens.operators.changes import SUMS, running_totals, summed_changes
 from splitlens.operators.inference import Analysis
 from splitlens.operators.report import experiment_report, keyed_report
-from splitlens.operators.units import assign_buckets, rollup_units
+from splitlens.operators.units import assign_buckets, rollup_units, row_inputs
 from splitlens.sources.activity import ACTIVITY_SCHEMA
 from splitlens.sources.scratch import write_once
 from splitlens.sources.store import KEY, ResultsStore
 from splitlens.spec import ExperimentSpec, valid_requests
 
 
-def activity_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(ACTIVITY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def activity_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Activity as it arrives; without ``files_per_batch`` a batch takes all that has arrived."""
+    stream = spark.readStream.schema(ACTIVITY_SCHEMA)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(source_dir)
 
 
 def _units_stream(stream: DataFrame, spec: ExperimentSpec) -> DataFrame:
@@ -53,24 +62,86 @@ def _once(handler):
     return run
 
 
-def _start(df: DataFrame, handler, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    w = (df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
+def _start(df: DataFrame, handler, checkpoint_dir: str, available_now: bool = True, mode: str = "complete") -> StreamingQuery:
+    w = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
          .foreachBatch(_once(handler)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def run_arm_totals(spark: SparkSession, source_dir: str, spec: ExperimentSpec, checkpoint_dir: str,
-                   output_dir: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Maintain per-arm metric totals of one request in ``output_dir``."""
-    def publish(units: DataFrame, batch_id: int) -> None:
-        units = assign_buckets(units, F.lit(spec.exp_toggle))
-        totals = Analysis(units, default_metric_set()).arm_stats.select(
-            "group_field", "metric_name", "num_total", "den_total")
-        totals.write.mode("overwrite").parquet(output_dir)
+                   output_dir: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Maintain one request's per-arm metric totals as they were after each day of arrivals.
 
-    return _start(_units_stream(activity_stream(spark, source_dir, files_per_batch), spec), publish,
-                  checkpoint_dir, available_now)
+    The state holds each user's sums and flags so far. Only users with new rows are touched: each gives
+    the contribution that leaves its arm and the one that enters, and these changes are kept per batch in
+    ``output_dir``. After every batch the totals of all load days are published as a new version; see
+    ``read_arm_totals``. A batch that runs again writes the same changes and version again.
+
+    Batches must arrive in order of loading; a load day may be spread over several.
+    """
+    stream = activity_stream(spark, source_dir, files_per_batch)
+    cohort = C.cohort_rows(stream, spec).withColumn("arm", C.arm_of(F.col("ab_tests"), F.lit(spec.exp_toggle)))
+    rows = cohort.select(F.to_date("loaded_at").alias("load_day"), C.user_key().alias("user"), "arm",
+                         *[value.alias(name) for name, value, _ in row_inputs()])
+    schema = T.StructType([rows.schema["load_day"], T.StructField("group_field", T.StringType()), T.StructField("sign", T.IntegerType()),
+                           *rows.schema.fields[3:]])
+    changed = rows.groupBy("user").applyInPandasWithState(
+        partial(change_user, [(name, how) for name, _, how in row_inputs()]), schema, "state binary", "update", "NoTimeout")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        sums = summed_changes(batch, ["load_day", "group_field"])
+        sums.write.mode("overwrite").parquet(f"{output_dir}/changes/batch={batch_id}")
+        known = s.read.schema(sums.schema.add("batch", "long")).parquet(f"{output_dir}/changes").filter(F.col("batch") <= batch_id)
+        known = known.groupBy("load_day", "group_field", "metric_name", "ord").agg(*[F.sum(c).alias(c) for c in SUMS])
+        # At most as many days as the calendar has.
+        days = F.array(*[F.lit(r[0]) for r in known.select("load_day").distinct().orderBy("load_day").collect()]).cast("array<date>")
+        totals = running_totals(known, "load_day", ["group_field"], days)
+        totals.select("load_day", "group_field", "metric_name", whole(F.col("sn"), F.col("snr")).alias("num_total"),
+                      whole(F.col("sd"), F.col("sdr")).alias("den_total")).write.mode("overwrite").parquet(f"{output_dir}/totals/batch={batch_id}")
+
+    return _start(changed, publish, checkpoint_dir, available_now, mode="update")
+
+
+def change_user(columns: list[tuple[str, str]], key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a user's new rows change, by load day: sign -1 for the sums and flags before, 1 for those after."""
+    def over(values: pd.Series, how: str):
+        """Largest value or sum as a Python number; None without values."""
+        values = values.dropna()
+        if values.empty:
+            return None
+        result = values.max() if how == "max" else values.sum()
+        return result.item() if hasattr(result, "item") else result
+
+    inputs = [("arm", "max"), *columns]
+    with localcontext(prec=60):
+        steps: dict = {}
+        for rows in arrivals:
+            for day, own in rows.groupby("load_day"):
+                steps[day] = merge(inputs, steps.get(day), [over(own[name], how) for name, how in inputs])
+        now, found = pickle.loads(state.get[0]) if state.exists else None, []
+        for day in sorted(steps):
+            if now:
+                found.append((day, now[0] or "", -1, *now[1:]))
+            now = merge(inputs, now, steps[day])
+            found.append((day, now[0] or "", 1, *now[1:]))
+        state.update((pickle.dumps(now),))
+    yield pd.DataFrame(found, columns=["load_day", "group_field", "sign", *[name for name, _ in columns]])
+
+
+def merge(inputs: list[tuple[str, str]], left: list | None, right: list) -> list:
+    """An arm and the inputs of metrics, combined with further ones; None is nothing yet."""
+    if left is None:
+        return right
+    return [b if a is None else a if b is None else max(a, b) if how == "max" else a + b
+            for a, b, (_, how) in zip(left, right, inputs, strict=True)]
+
+
+def read_arm_totals(spark: SparkSession, output_dir: str) -> DataFrame:
+    """``load_day, group_field, metric_name, num_total, den_total`` of the last version published."""
+    versions = spark.read.parquet(f"{output_dir}/totals")
+    return versions.filter(F.col("batch") == versions.agg(F.max("batch")).first()[0]).drop("batch")
 
 
 def run_experiment_report(spark: SparkSession, source_dir: str, spec: ExperimentSpec, checkpoint_dir: str,
