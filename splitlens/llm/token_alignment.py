@@ -26,7 +26,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from splitlens.llm.batches import small_batches
-from splitlens.llm.tokens import read_tokenizer
+from splitlens.llm.cut_encoding import LETTERS
+from splitlens.llm.tokens import PLAIN, WORDS, read_tokenizer
 
 RANGE_BYTES = 1 << 16
 #: Fragments that one task composes at each level of the tree.
@@ -79,40 +80,67 @@ class Part(NamedTuple):
 
 
 class Aligner(dict):
-    """Parts of whole words; filled on demand. One is kept per Python worker."""
+    """Groups, links and numbers of tokens of whole words; filled on demand. One is kept per Python worker."""
 
     def __init__(self, definition: str, model: bytes):
         self.a = Tokenizer.from_str(definition)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=model)
-        self.size_a = {i: len(x) for x, i in self.a.get_vocab().items()}
+        sizes = {i: len(x) for x, i in self.a.get_vocab().items()}
+        self.size_a = [sizes.get(i, 0) for i in range(max(sizes) + 1)]
         pieces = map(self.b.id_to_piece, range(self.b.vocab_size()))
         self.size_b = [1 if self.b.is_byte(i) else len(x.replace(SPACE, " ").encode()) for i, x in enumerate(pieces)]
+        self.word_a = self.a.model.tokenize
+        #: Whether words of PLAIN characters can be split without the library.
+        probes = [f" {x}b{x}1{x}'s{x}{x}" for x in map(chr, range(33, 0x2100)) if PLAIN.fullmatch(x) and not x.isspace()]
+        self.splits_plainly = all(self.split(x) == [y for y, _ in self.a.pre_tokenizer.pre_tokenize_str(x)] for x in probes)
+
+    def split(self, text: str) -> list[str]:
+        return [x.encode().decode("latin-1").translate(LETTERS) for x in WORDS.findall(text)]
 
     def usable(self, text: str | None) -> bool:
         """Whether both sides' tokens give back the text. Byte-level ones always do, pieces if nothing is normalised."""
         return bool(text) and SPACE not in text and self.b.normalize(text) == SPACE + text.replace(" ", SPACE)
 
-    def __missing__(self, word: str) -> Part:
-        part = self.align(word, self.a.encode(" " + word, add_special_tokens=False).ids, self.b.encode(word))
+    def __missing__(self, word: str) -> tuple[str, bytes, int, int]:
+        part = self.align_word(*self.encode(word))
         if len(word) <= LONGEST_CACHED:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = part
         return part
 
-    def align(self, word: str, a: list[int], b: list[int], start: int = 0, stop: float = float("inf")) -> Part:
+    def encode(self, word: str) -> tuple[list[int], list[int]]:
+        """Ids of both sides for a word with the space before it."""
+        if self.splits_plainly and PLAIN.fullmatch(word):
+            return [x.id for part in self.split(" " + word) for x in self.word_a(part)], self.b.encode(word)
+        return self.a.encode(" " + word, add_special_tokens=False).ids, self.b.encode(word)
+
+    def align_word(self, a: list[int], b: list[int]) -> tuple[str, bytes, int, int]:
+        """Groups, links and numbers of tokens of a whole word: most words go this way, so it is kept short."""
+        size_a, size_b, groups, links = self.size_a, self.size_b, [], []
+        i = j = first_a = first_b = end_a = end_b = 0
+        for token in a:
+            end_a += size_a[token]
+            i += 1
+            while end_b < end_a:
+                end_b += size_b[b[j]]
+                j += 1
+            if end_a == end_b:
+                groups.append(f"{join_ids(a[first_a:i])}|{join_ids(b[first_b:j])}" if i - first_a + j - first_b > 2 else f"{token}|{b[first_b]}")
+                links.append(token << 32 | b[j - 1])
+                first_a, first_b = i, j
+        return ";".join(groups), array("q", links).tobytes(), i, j
+
+    def align_edge(self, word: str, start: int, stop: float) -> Part:
         """The part of a word, with the space before it, whose tokens end after byte `start` and up to `stop`."""
-        size_a, size_b = self.size_a, self.size_b
+        a, b, end_a, end_b = self.within(*self.encode(word), start, stop)
         groups, links = [], array("q")
-        i = j = end_a = end_b = 0
-        if start or stop != float("inf"):
-            a, b, end_a, end_b = self.within(a, b, start, stop)
-        first_a = first_b = 0
+        j = first_a = first_b = 0
         for i, token in enumerate(a, 1):
-            end_a += size_a[token]
+            end_a += self.size_a[token]
             while end_b < end_a and j < len(b):
-                end_b += size_b[b[j]]
+                end_b += self.size_b[b[j]]
                 j += 1
             if end_a == end_b:
                 groups.append((join_ids(a[first_a:i]), join_ids(b[first_b:j])))
@@ -137,9 +165,6 @@ class Aligner(dict):
             begins.append(ends[first])
         return *found, *begins
 
-    def align_edge(self, word: str, start: int, stop: float) -> Part:
-        return self.align(word, self.a.encode(" " + word, add_special_tokens=False).ids, self.b.encode(word), start, stop)
-
     def align_range(self, text: str, start: int, stop: int | None) -> Part:
         """The part of a text whose tokens end after byte `start` and up to `stop`; only its first and last word reach beyond."""
         words = BETWEEN.split(text)
@@ -152,7 +177,7 @@ class Aligner(dict):
             if start:
                 before = [self.align_edge(words.pop(0), start, float("inf"))]
         whole = list(map(self.__getitem__, words))
-        inner = Fragment(NONE, ";".join([x[0][1] for x in whole])) if whole else Fragment()
+        inner = Fragment(NONE, ";".join([x[0] for x in whole])) if whole else Fragment()
         parts = [*before, *whole, *after]
         return Part(
             reduce(compose, [*[x.fragment for x in before], inner, *[x.fragment for x in after]]),
