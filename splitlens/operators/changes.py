@@ -19,29 +19,32 @@ from splitlens.operators.units import partial_units, project_metrics, row_inputs
 SUMS = ("n", "sn", "snr", "sd", "sdr")
 
 
-def user_changes(cohort: DataFrame, step: str, metrics: Sequence[str] = DEFAULT_METRICS) -> DataFrame:
-    """``step, user_pseudo_id, group_field, sign`` and the inputs of the metrics, from rows with ``arm``.
+def user_changes(cohort: DataFrame, step: str, metrics: Sequence[str] = DEFAULT_METRICS, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys, step, user_pseudo_id, group_field, sign`` and the inputs of the metrics, from rows with ``arm``.
 
     At each step with rows of the user: with sign 1 the sums and flags over all rows so far, with sign -1
     those of the user's step before.
     """
     combine = {"max": F.max, "sum": F.sum}
     columns = [(name, how) for name, _, how in row_inputs(metrics)]
-    steps = partial_units(cohort, [step], metrics).groupBy(step, "user_pseudo_id").agg(
+    steps = partial_units(cohort, [*keys, step], metrics).groupBy(*keys, step, "user_pseudo_id").agg(
         F.max("arm").alias("arm"), *[combine[how](name).alias(name) for name, how in columns])
-    order = Window.partitionBy("user_pseudo_id").orderBy(step)
+    order = Window.partitionBy(*keys, "user_pseudo_id").orderBy(step)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = steps.select(step, "user_pseudo_id", F.struct(
+    running = steps.select(*keys, step, "user_pseudo_id", F.struct(
         F.coalesce(F.max("arm").over(so_far), F.lit("")).alias("group_field"),
         *[combine[how](name).over(so_far).alias(name) for name, how in columns]).alias("now"))
     both = running.withColumn("before", F.lag("now").over(order))
     entries = F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("own")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("own")))
-    return (both.select(step, "user_pseudo_id", F.inline(entries)).filter(F.col("own").isNotNull())
-            .select(step, "user_pseudo_id", "sign", "own.*"))
+    return (both.select(*keys, step, "user_pseudo_id", F.inline(entries)).filter(F.col("own").isNotNull())
+            .select(*keys, step, "user_pseudo_id", "sign", "own.*"))
 
 
-def summed_changes(changes: DataFrame, keys: Sequence[str], metrics: Sequence[str] = DEFAULT_METRICS) -> DataFrame:
-    """Per (keys, metric): changes of the number of users and of the sums of num and den, in two parts each."""
+def summed_changes(changes: DataFrame, keys: Sequence[str], metrics: Sequence[str] = DEFAULT_METRICS, products: bool = False) -> DataFrame:
+    """Per (keys, metric): changes of the number of users and of the sums of num and den, in two parts each.
+
+    With ``products`` also of num * num, num * den and den * den, from which variances follow.
+    """
     def signed(c: Column) -> Column:
         return F.when(F.col("sign") > 0, c).otherwise(-c)
 
@@ -50,9 +53,10 @@ def summed_changes(changes: DataFrame, keys: Sequence[str], metrics: Sequence[st
         F.struct(F.lit(m).alias("metric_name"), F.lit(i).alias("ord"), F.col(f"{m}_num").alias("num"), F.col(f"{m}_den").alias("den"))
         for i, m in enumerate(metrics)])))
     num, den = F.col("num"), F.col("den")
+    summed = {"sn": num, "sd": den} | ({"snn": num * num, "snd": num * den, "sdd": den * den} if products else {})
     return long.groupBy(*keys, "metric_name", "ord").agg(
-        F.sum("sign").alias("n"), F.sum(signed(exact_part(num))).alias("sn"), F.sum(signed(rest_part(num))).alias("snr"),
-        F.sum(signed(exact_part(den))).alias("sd"), F.sum(signed(rest_part(den))).alias("sdr"))
+        F.sum("sign").alias("n"), *[F.sum(signed(part(value))).alias(name + end) for name, value in summed.items()
+                                    for part, end in ((exact_part, ""), (rest_part, "r"))])
 
 
 def running_totals(sums: DataFrame, step: str, keys: Sequence[str], steps: Column) -> DataFrame:
@@ -62,7 +66,8 @@ def running_totals(sums: DataFrame, step: str, keys: Sequence[str], steps: Colum
     """
     order = Window.partitionBy(*keys, "metric_name", "ord").orderBy(step)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = sums.select(step, *keys, "metric_name", "ord", *[F.sum(c).over(so_far).alias(c) for c in SUMS],
+    summed = [c for c in sums.columns if c not in (step, *keys, "metric_name", "ord")]
+    totals = sums.select(step, *keys, "metric_name", "ord", *[F.sum(c).over(so_far).alias(c) for c in summed],
                          F.lead(step).over(order).alias("_until"))
     lasting = F.filter(steps, lambda x: (x >= F.col(step)) & (F.col("_until").isNull() | (x < F.col("_until"))))
     return totals.filter(F.col("n") > 0).withColumn(step, F.explode(lasting)).drop("_until")

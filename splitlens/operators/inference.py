@@ -56,6 +56,31 @@ def _null(t: str) -> Column:
     return F.lit(None).cast(t)
 
 
+def pooled_z(x0: Column, n0: Column, x1: Column, n1: Column) -> Column:
+    """z of x0 of n0 against x1 of n1, pooled; NULL unless both are proper parts and not all alike."""
+    q = F.try_divide(x0 + x1, n0 + n1)
+    var = q * (F.lit(1.0) - q) * (F.try_divide(F.lit(1.0), n0) + F.try_divide(F.lit(1.0), n1))
+    return F.when((x0 < n0) & (x1 < n1) & (var > 0), (F.try_divide(x0, n0) - F.try_divide(x1, n1)) / F.sqrt(var))
+
+
+def mean_test(k0: Column, mu0: Column, v0: Column, k1: Column, mu1: Column, v1: Column) -> tuple[Column, Column, Column]:
+    """Degrees of freedom, t and p-value of the equal-variance t-test, from sizes, means and variances."""
+    has = (k0 > 0) & (k1 > 0)
+    nu = k0 + k1 - 2
+    sp2 = F.try_divide((k0 - 1) * v0 + (k1 - 1) * v1, nu.cast("double"))
+    # Averages of equal values may differ in the last bits; such differences and the
+    # variance they leave are rounding noise, not data.
+    scale = F.greatest(F.abs(mu0), F.abs(mu1))
+    same_mean = F.abs(mu0 - mu1) <= F.lit(NOISE) * scale
+    flat = sp2 <= F.lit(NOISE * NOISE) * scale * scale
+    se = F.sqrt(sp2 * (F.lit(1.0) / k0 + F.lit(1.0) / k1))
+    t = F.when(has & (nu > 0) & ~flat, (mu0 - mu1) / se)
+    p = (F.when(~has | (nu <= 0), _null("double"))
+         .when(flat, F.when(same_mean, _null("double")).otherwise(F.lit(0.0)))
+         .otherwise(student_two_sided_p(t, nu)))
+    return F.when(has, nu).cast("long"), t, p
+
+
 def holm(df: DataFrame, p: str, corrected: str, flag: str, keys: Sequence[str] = (),
          order: Sequence[str] = ("groups", "metric_name"), alpha: float = ALPHA) -> DataFrame:
     """Holm step-down correction of column ``p`` with every row of a key as one family.
@@ -201,27 +226,8 @@ class Analysis:
     def tests(self) -> DataFrame:
         """Both tests on every pair: the z-test on arm totals, the t-test on bucket means."""
         x0, n0, x1, n1 = (F.col(c) for c in ("c_num_total", "c_den_total", "t_num_total", "t_den_total"))
-        eligible = (x0 < n0) & (x1 < n1)
-        q = F.try_divide(x0 + x1, n0 + n1)
-        var = q * (F.lit(1.0) - q) * (F.try_divide(F.lit(1.0), n0) + F.try_divide(F.lit(1.0), n1))
-        ok = eligible & var.isNotNull() & (var > 0)
-        z = F.when(ok & (F.col("kind") == "ratio"), (F.try_divide(x0, n0) - F.try_divide(x1, n1)) / F.sqrt(var))
-
-        k0, k1 = F.col("c_buckets"), F.col("t_buckets")
-        mu0, mu1, v0, v1 = F.col("c_mu"), F.col("t_mu"), F.col("c_s2"), F.col("t_s2")
-        has = (k0 > 0) & (k1 > 0)
-        nu = k0 + k1 - 2
-        sp2 = F.try_divide((k0 - 1) * v0 + (k1 - 1) * v1, nu.cast("double"))
-        # Averages of equal values may differ in the last bits; such differences and the
-        # variance they leave are rounding noise, not data.
-        scale = F.greatest(F.abs(mu0), F.abs(mu1))
-        same_mean = F.abs(mu0 - mu1) <= F.lit(NOISE) * scale
-        flat = sp2 <= F.lit(NOISE * NOISE) * scale * scale
-        se = F.sqrt(sp2 * (F.lit(1.0) / k0 + F.lit(1.0) / k1))
-        t = F.when(has & (nu > 0) & ~flat, (mu0 - mu1) / se)
-        tp = (F.when(~has | (nu <= 0), _null("double"))
-              .when(flat, F.when(same_mean, _null("double")).otherwise(F.lit(0.0)))
-              .otherwise(student_two_sided_p(t, nu)))
+        z = F.when(F.col("kind") == "ratio", pooled_z(x0, n0, x1, n1))
+        dof, t, tp = mean_test(*[F.col(f"{arm}_{c}") for arm in "ct" for c in ("buckets", "mu", "s2")])
         return self.pairs.select(
             *self.keys, "groups", "arm", "metric_name", "ord", "kind",
             F.col("c_sample_size").alias("control_sample_size"),
@@ -229,8 +235,8 @@ class Analysis:
             x0.alias("control_num"), n0.alias("control_den"), x1.alias("test_num"), n1.alias("test_den"),
             F.col("c_ratio_estimate").alias("control_ratio"), F.col("t_ratio_estimate").alias("test_ratio"),
             F.col("c_mean_estimate").alias("control_mean"), F.col("t_mean_estimate").alias("test_mean"),
-            eligible.alias("eligible"), z.alias("z"), normal_two_sided_p(z).alias("p_value_ztest"),
-            F.when(has, nu).cast("long").alias("dof"), t.alias("t"), tp.alias("p_value_ttest"))
+            ((x0 < n0) & (x1 < n1)).alias("eligible"), z.alias("z"), normal_two_sided_p(z).alias("p_value_ztest"),
+            dof.alias("dof"), t.alias("t"), tp.alias("p_value_ttest"))
 
     @property
     def ztest(self) -> DataFrame:
