@@ -94,20 +94,18 @@ def project_metrics(metrics: Sequence[str] = DEFAULT_METRICS) -> list[Column]:
     return _projection(metrics)
 
 
-def partial_units(cohort: DataFrame, keys: Sequence[str] = (), metrics: Sequence[str] = DEFAULT_METRICS,
-                  extra: Sequence[tuple[str, Column, str]] = ()) -> DataFrame:
+def partial_units(cohort: DataFrame, keys: Sequence[str] = (), metrics: Sequence[str] = DEFAULT_METRICS) -> DataFrame:
     """Cohort rows aggregated per (keys, user, arm).
 
     Every buffer is fixed-width, so Spark hash-aggregates and combines map-side before the
     shuffle; a hot user reaches the shuffle as one row per arm and map task.
     """
-    parts = _partials(metrics) + list(extra)
     return cohort.groupBy(*keys, user_key().alias("user_pseudo_id"), "arm").agg(
-        *[agg.alias(name) for name, agg, _ in parts])
+        *[agg.alias(name) for name, agg, _ in _partials(metrics)])
 
 
 def combine_units(partials: DataFrame, keys: Sequence[str] = (), os_col: Column | None = None,
-                  metrics: Sequence[str] = DEFAULT_METRICS, extra_names: Sequence[str] = ()) -> DataFrame:
+                  metrics: Sequence[str] = DEFAULT_METRICS) -> DataFrame:
     """Units from per-(keys, user, arm) partials: one row per (keys, user).
 
     ``group_field`` is the greatest arm of the user in binary string order, '' if all are NULL.
@@ -117,10 +115,8 @@ def combine_units(partials: DataFrame, keys: Sequence[str] = (), os_col: Column
     parts = _partials(metrics)
     grouped = partials.groupBy(*keys, "user_pseudo_id").agg(
         F.coalesce(F.max("arm"), F.lit("")).alias("group_field"),
-        *[_COMBINE[how](name).alias(name) for name, _, how in parts],
-        *[F.sum(n).alias(n) for n in extra_names])
-    return grouped.select(*keys, "user_pseudo_id", *_os_column(keys, os_col), "group_field", *extra_names,
-                          *_projection(metrics))
+        *[_COMBINE[how](name).alias(name) for name, _, how in parts])
+    return grouped.select(*keys, "user_pseudo_id", *_os_column(keys, os_col), "group_field", *_projection(metrics))
 
 
 def _os_column(keys: Sequence[str], os_col: Column | None) -> list[Column]:
@@ -131,27 +127,16 @@ def _os_column(keys: Sequence[str], os_col: Column | None) -> list[Column]:
 
 
 def rollup_units(cohort: DataFrame, keys: Sequence[str] = (), os_col: Column | None = None,
-                 metrics: Sequence[str] = DEFAULT_METRICS, carry: Sequence[str] = (),
-                 extra: Sequence[tuple[str, Column]] = (), single_pass: bool = False) -> DataFrame:
+                 metrics: Sequence[str] = DEFAULT_METRICS, carry: Sequence[str] = ()) -> DataFrame:
     """One row per (keys, user) of cohort rows carrying an ``arm`` column.
 
     ``group_field`` is the greatest arm (binary string order) of the user's rows, '' if all are
     NULL. NULL user ids merge into ''. ``os`` is ``os_col`` (the request's platform). ``carry``
     names columns that are constant within a key (such as the request's toggle); they are kept
-    as grouping columns. ``extra`` are further (name, count aggregate) pairs, summed across arms.
-    ``single_pass`` aggregates in one step, as a streaming aggregation must.
+    as grouping columns.
     """
     group = [*keys, *carry]
-    extra_parts = [(name, agg, "sum") for name, agg in extra]
-    if single_pass:
-        parts = _partials(metrics) + extra_parts
-        grouped = cohort.groupBy(*group, user_key().alias("user_pseudo_id")).agg(
-            F.coalesce(F.max("arm"), F.lit("")).alias("group_field"),
-            *[agg.alias(name) for name, agg, _ in parts])
-        return grouped.select(*group, "user_pseudo_id", *_os_column(group, os_col), "group_field",
-                              *[n for n, _, _ in extra_parts], *_projection(metrics))
-    partial = partial_units(cohort, group, metrics, extra_parts)
-    return combine_units(partial, group, os_col, metrics, [n for n, _, _ in extra_parts])
+    return combine_units(partial_units(cohort, group, metrics), group, os_col, metrics)
 
 
 def global_means(units: DataFrame, metrics: MetricSet, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,41 +1,41 @@
 """Streaming analysis of arriving activity files.
 
-Activity arrives as Parquet files in a folder, in load order. Per-user units (and per-day user
-counts) are a streaming aggregation whose state lives in Spark's state store under the query's
-checkpoint folder, so a restart resumes from saved offsets and state and repeats nothing. After
-each micro-batch the complete unit table is handed to ``foreachBatch``, where the batch
-analysis runs unchanged and its result replaces the published output. No watermark is set: a
-row counts towards its own day however late it lands.
-
-Every published output is rewritten as a whole per batch, so a batch that is replayed after a
-failure rewrites the same content.
+Activity arrives as Parquet files in a folder, in load order. What is known of each user lives in
+Spark's state store under the query's checkpoint folder, so a restart resumes from saved offsets and
+state and repeats nothing. Only users with new rows are touched: each gives what leaves the published
+sums and what enters them. No watermark is set: a row counts towards its own day however late it lands.
+
+Sums and results are published as versions, one folder per micro-batch, of which readers take the last
+complete one. A version is the one before plus the batch's changes, so a batch that is replayed after a
+failure writes the same again. Versions hold one row per arm, bucket and metric, whatever the number of users.
 """
 
 from __future__ import annotations
 
-import os
 import pickle
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from decimal import localcontext
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
+from splitlens.functions.hashing import bucket_of
 from splitlens.functions.metrics import default_metric_set
 from splitlens.functions.stats import whole
 from splitlens.operators import cohort as C
-from splitlens.operators.changes import SUMS, running_totals, summed_changes
+from splitlens.operators.changes import SUMS, as_bucket_sums, running_totals, summed_changes
 from splitlens.operators.inference import Analysis
 from splitlens.operators.report import experiment_report, keyed_report
-from splitlens.operators.units import assign_buckets, rollup_units, row_inputs
+from splitlens.operators.units import row_inputs
 from splitlens.sources.activity import ACTIVITY_SCHEMA
 from splitlens.sources.scratch import write_once
-from splitlens.sources.store import KEY, ResultsStore
+from splitlens.sources.store import KEY, STORE_SCHEMA, ResultsStore, without_keys
 from splitlens.spec import ExperimentSpec, valid_requests
 
 
@@ -45,11 +45,6 @@ def activity_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
     return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(source_dir)
 
 
-def _units_stream(stream: DataFrame, spec: ExperimentSpec) -> DataFrame:
-    rows = C.cohort_rows(stream, spec).withColumn("arm", C.arm_of(F.col("ab_tests"), F.lit(spec.exp_toggle)))
-    return rollup_units(rows, os_col=F.lit(spec.exp_os), single_pass=True)
-
-
 def _once(handler):
     """Run ``handler`` on a micro-batch computed once: its jobs then read the batch from memory
     instead of re-running the stateful aggregation for each of them."""
@@ -62,13 +57,54 @@ def _once(handler):
     return run
 
 
-def _start(df: DataFrame, handler, checkpoint_dir: str, available_now: bool = True, mode: str = "complete") -> StreamingQuery:
-    w = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
+def _start(df: DataFrame, handler, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    w = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
          .foreachBatch(_once(handler)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
+def latest_version(spark: SparkSession, folder: str, below: float = float("inf")) -> str | None:
+    """Path of the last complete version under ``folder``, of a batch below ``below``; None if there is none."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = files.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "batch=*/_SUCCESS")) or []
+    versions = [int(x.getPath().getParent().getName().removeprefix("batch=")) for x in found]
+    last = max((v for v in versions if v < below), default=None)
+    return None if last is None else f"{folder}/batch={last}"
+
+
+def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The result that a job last published in ``output_dir``."""
+    return spark.read.parquet(latest_version(spark, f"{output_dir}/published"))
+
+
+def _publish(result: DataFrame, output_dir: str, batch_id: int) -> None:
+    result.write.mode("overwrite").parquet(f"{output_dir}/published/batch={batch_id}")
+
+
+def _add_changes(sums: DataFrame, keys: list[str], output_dir: str, batch_id: int) -> DataFrame:
+    """The sums of all batches up to this one, as a new version: those of the batch before plus ``sums``."""
+    spark, folder = sums.sparkSession, f"{output_dir}/sums"
+    before = latest_version(spark, folder, batch_id)
+    if before:
+        added = [c for c in sums.columns if c not in keys]
+        sums = spark.read.schema(sums.schema).parquet(before).unionByName(sums).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in added])
+    sums.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    return spark.read.schema(sums.schema).parquet(f"{folder}/batch={batch_id}")
+
+
+def _user_changes(cohort: DataFrame, step: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys, user, step, group_field, sign`` and the inputs of the metrics, for users with new rows."""
+    rows = cohort.select(*keys, C.user_key().alias("user"), step.alias("step"), "arm", *[value.alias(name) for name, value, _ in row_inputs()])
+    known = len(keys) + 2
+    schema = T.StructType([*rows.schema.fields[:known], T.StructField("group_field", T.StringType()), T.StructField("sign", T.IntegerType()),
+                           *rows.schema.fields[known + 1:]])
+    return rows.groupBy(*keys, "user").applyInPandasWithState(
+        partial(change_user, schema.names, [("arm", "max"), *[(name, how) for name, _, how in row_inputs()]]),
+        schema, "state binary", "update", "NoTimeout")
+
+
 def run_arm_totals(spark: SparkSession, source_dir: str, spec: ExperimentSpec, checkpoint_dir: str,
                    output_dir: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Maintain one request's per-arm metric totals as they were after each day of arrivals.
@@ -82,12 +118,7 @@ def run_arm_totals(spark: SparkSession, source_dir: str, spec: ExperimentSpec, c
     """
     stream = activity_stream(spark, source_dir, files_per_batch)
     cohort = C.cohort_rows(stream, spec).withColumn("arm", C.arm_of(F.col("ab_tests"), F.lit(spec.exp_toggle)))
-    rows = cohort.select(F.to_date("loaded_at").alias("load_day"), C.user_key().alias("user"), "arm",
-                         *[value.alias(name) for name, value, _ in row_inputs()])
-    schema = T.StructType([rows.schema["load_day"], T.StructField("group_field", T.StringType()), T.StructField("sign", T.IntegerType()),
-                           *rows.schema.fields[3:]])
-    changed = rows.groupBy("user").applyInPandasWithState(
-        partial(change_user, [(name, how) for name, _, how in row_inputs()]), schema, "state binary", "update", "NoTimeout")
+    changed = _user_changes(cohort, F.to_date("loaded_at")).withColumnRenamed("step", "load_day")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -101,33 +132,26 @@ def run_arm_totals(spark: SparkSession, source_dir: str, spec: ExperimentSpec, c
         totals.select("load_day", "group_field", "metric_name", whole(F.col("sn"), F.col("snr")).alias("num_total"),
                       whole(F.col("sd"), F.col("sdr")).alias("den_total")).write.mode("overwrite").parquet(f"{output_dir}/totals/batch={batch_id}")
 
-    return _start(changed, publish, checkpoint_dir, available_now, mode="update")
+    return _start(changed, publish, checkpoint_dir, available_now)
 
 
-def change_user(columns: list[tuple[str, str]], key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a user's new rows change, by load day: sign -1 for the sums and flags before, 1 for those after."""
-    def over(values: pd.Series, how: str):
-        """Largest value or sum as a Python number; None without values."""
-        values = values.dropna()
-        if values.empty:
-            return None
-        result = values.max() if how == "max" else values.sum()
-        return result.item() if hasattr(result, "item") else result
-
-    inputs = [("arm", "max"), *columns]
+def change_user(names: list[str], inputs: list[tuple[str, str]], key: tuple, arrivals: Iterator[pd.DataFrame],
+                state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a user's new rows change, by step: sign -1 for the sums and flags before, 1 for those after."""
     with localcontext(prec=60):
         steps: dict = {}
         for rows in arrivals:
-            for day, own in rows.groupby("load_day"):
-                steps[day] = merge(inputs, steps.get(day), [over(own[name], how) for name, how in inputs])
+            for step, *values in zip(*[rows[c].tolist() for c in ("step", *[name for name, _ in inputs])]):
+                # Missing numbers arrive as NaN, which equals nothing.
+                steps[step] = merge(inputs, steps.get(step), [v if v == v else None for v in values])
         now, found = pickle.loads(state.get[0]) if state.exists else None, []
-        for day in sorted(steps):
+        for step in sorted(steps):
             if now:
-                found.append((day, now[0] or "", -1, *now[1:]))
-            now = merge(inputs, now, steps[day])
-            found.append((day, now[0] or "", 1, *now[1:]))
+                found.append((*key, step, now[0] or "", -1, *now[1:]))
+            now = merge(inputs, now, steps[step])
+            found.append((*key, step, now[0] or "", 1, *now[1:]))
         state.update((pickle.dumps(now),))
-    yield pd.DataFrame(found, columns=["load_day", "group_field", "sign", *[name for name, _ in columns]])
+    yield pd.DataFrame(found, columns=names)
 
 
 def merge(inputs: list[tuple[str, str]], left: list | None, right: list) -> list:
@@ -144,80 +168,94 @@ def read_arm_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     return versions.filter(F.col("batch") == versions.agg(F.max("batch")).first()[0]).drop("batch")
 
 
+BUCKET = ["group_field", "bakets", "metric_name", "ord"]
+
+
 def run_experiment_report(spark: SparkSession, source_dir: str, spec: ExperimentSpec, checkpoint_dir: str,
-                          output_dir: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Rewrite one request's report in ``output_dir`` after every arrival batch."""
-    def publish(units: DataFrame, batch_id: int) -> None:
-        units = assign_buckets(units, F.lit(spec.exp_toggle))
-        report = experiment_report(Analysis(units, default_metric_set()).wide_results, spec)
-        report.write.mode("overwrite").parquet(output_dir)
+                          output_dir: str, files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Publish one request's report anew after every arrival batch; see ``read_published``."""
+    rows = C.cohort_rows(activity_stream(spark, source_dir, files_per_batch), spec).withColumn(
+        "arm", C.arm_of(F.col("ab_tests"), F.lit(spec.exp_toggle)))
+    changed = _user_changes(rows, F.lit(0)).withColumn("bakets", bucket_of(F.col("user"), F.lit(spec.exp_toggle)))
 
-    return _start(_units_stream(activity_stream(spark, source_dir, files_per_batch), spec), publish,
-                  checkpoint_dir, available_now)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        totals = _add_changes(summed_changes(batch, BUCKET[:2]), BUCKET, output_dir, batch_id).filter("n > 0")
+        analysis = Analysis(None, default_metric_set(), bucket_sums=as_bucket_sums(totals))
+        _publish(experiment_report(analysis.wide_results, spec), output_dir, batch_id)
+
+    return _start(changed, publish, checkpoint_dir, available_now)
 
 
 def run_daily_exposure(spark: SparkSession, source_dir: str, experiments: DataFrame, checkpoint_dir: str,
-                       output_dir: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Maintain daily exposed users and rows per arm for all valid requests in ``output_dir``."""
-    rows = C.request_cohorts(activity_stream(spark, source_dir, files_per_batch), experiments)
-    per_user = rows.groupBy("exp_id", F.to_date("event_date").alias("day"),
-                            F.coalesce(F.col("arm"), F.lit("")).alias("arm"),
-                            C.user_key().alias("user_pseudo_id")).agg(F.count(F.lit(1)).alias("rows"))
+                       output_dir: str, files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Publish daily exposed users and rows per arm of all valid requests; see ``read_published``."""
+    rows = C.request_cohorts(activity_stream(spark, source_dir, files_per_batch), experiments).select(
+        "exp_id", C.user_key().alias("user"), F.to_date("event_date").alias("day"), F.coalesce("arm", F.lit("")).alias("arm"))
+    added = rows.groupBy("exp_id", "user").applyInPandasWithState(
+        count_exposure, "exp_id long, day date, arm string, users long, rows long", "state binary", "update", "NoTimeout")
+    keys = ["exp_id", "day", "arm"]
 
-    def publish(state: DataFrame, batch_id: int) -> None:
-        out = state.groupBy("exp_id", "day", "arm").agg(F.count(F.lit(1)).alias("users"),
-                                                       F.sum("rows").alias("rows"))
-        out.write.mode("overwrite").parquet(output_dir)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(*keys).agg(F.sum("users").alias("users"), F.sum("rows").alias("rows"))
+        _publish(_add_changes(sums, keys, output_dir, batch_id), output_dir, batch_id)
 
-    return _start(per_user, publish, checkpoint_dir, available_now)
+    return _start(added, publish, checkpoint_dir, available_now)
 
 
-_SEEN = T.StructType([T.StructField("exp_id", T.LongType()), T.StructField("rows", T.LongType())])
+def count_exposure(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """New rows of a user by day and arm, and 1 user where these are the first. The state is what was seen."""
+    rows: Counter = Counter()
+    for batch in arrivals:
+        rows.update(zip(batch["day"].tolist(), batch["arm"].tolist()))
+    seen = pickle.loads(state.get[0]) if state.exists else set()
+    found = [(key[0], day, arm, int((day, arm) not in seen), n) for (day, arm), n in rows.items()]
+    state.update((pickle.dumps(seen | rows.keys()),))
+    yield pd.DataFrame(found, columns=["exp_id", "day", "arm", "users", "rows"])
 
 
-def run_store_refresh(spark: SparkSession, source_dir: str, experiments: DataFrame, store: ResultsStore,
-                      checkpoint_dir: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+def run_store_refresh(spark: SparkSession, source_dir: str, experiments: DataFrame, store: ResultsStore, checkpoint_dir: str,
+                      output_dir: str, files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
     """Keep the results store current for all valid requests.
 
-    After each batch, the keys (name, params, platform) of requests whose cohorts received rows
-    are replaced: each such key gets the rows of its request with the greatest id among those
-    with a non-empty report, as replacing every request in id order would leave. The cohort row
-    count per request seen after each batch is kept beside the store to find changed requests;
-    a batch already recorded there is not applied again.
+    After each batch, the keys (name, params, platform) of requests whose cohorts received rows are
+    replaced: each gets the rows of its request with the greatest id among those with a non-empty report, as
+    replacing every request in id order would leave. If none has one any more, because users moved to other
+    arms, the key gets back the rows that it had before the job replaced them.
     """
-    from pyspark.errors import AnalysisException
-
     from splitlens.plans.store import final_store
 
     rows = C.request_cohorts(activity_stream(spark, source_dir, files_per_batch), experiments)
-    units = rollup_units(rows, keys=["exp_id"], os_col=F.col("exp_os"), carry=["exp_toggle", "exp_os"],
-                         extra=[("_rows", F.count(F.lit(1)))], single_pass=True)
+    changed = _user_changes(rows, F.lit(0), ["exp_id", "exp_toggle"]).withColumn("bakets", bucket_of(F.col("user"), F.col("exp_toggle")))
     labels = valid_requests(experiments).select(
         "exp_id", "exp_os", "exp_toggle", "exp_name", "start_date", "end_date", "test_params")
-    seen_root = os.path.join(store.root, "_seen")
+    keys = labels.select("exp_id", F.col("exp_name").alias("toggle"), F.col("test_params").alias("params"), F.col("exp_os").alias("os"))
 
-    def publish(state: DataFrame, batch_id: int) -> None:
-        s = state.sparkSession
-        this_batch = os.path.join(seen_root, f"batch={batch_id}")
-        try:
-            s.read.schema(_SEEN).parquet(this_batch).limit(1).collect()
-            return
-        except AnalysisException:
-            pass
-        # One row per request: small enough to hold while the store is rewritten.
-        counts = s.createDataFrame(state.groupBy("exp_id").agg(F.sum("_rows").alias("rows")).collect(), _SEEN)
-        try:
-            before = s.read.schema(_SEEN).parquet(seen_root).groupBy("exp_id").agg(F.max("rows").alias("prev"))
-        except AnalysisException:
-            before = s.createDataFrame([], "exp_id long, prev long")
-        changed = counts.join(before, on="exp_id", how="left").filter(
-            F.col("prev").isNull() | (F.col("prev") != F.col("rows"))).select("exp_id")
-        changed_keys = labels.join(changed, on="exp_id", how="left_semi").select("exp_name", "test_params", "exp_os")
-        affected = labels.join(changed_keys, on=["exp_name", "test_params", "exp_os"], how="left_semi").select("exp_id")
-        u = assign_buckets(state.drop("_rows").join(affected, on="exp_id", how="left_semi"), F.col("exp_toggle"))
-        reports = keyed_report(Analysis(u, default_metric_set(), keys=["exp_id"]).wide_results, labels, ["exp_id"])
-        reports = write_once(reports, "reports")
-        store.update(lambda rows: final_store(rows, reports))
-        counts.write.mode("overwrite").parquet(this_batch)
-
-    return _start(units, publish, checkpoint_dir, available_now)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        sums = summed_changes(batch, ["exp_id", *BUCKET[:2]])
+        totals = _add_changes(sums, ["exp_id", *BUCKET], output_dir, batch_id).filter("n > 0")
+        touched = write_once(keys.join(batch.select("exp_id").distinct(), on="exp_id", how="left_semi").select(*KEY).distinct(), "touched")
+        affected = keys.join(touched, on=KEY, how="left_semi").select("exp_id")
+        analysis = Analysis(None, default_metric_set(), keys=["exp_id"],
+                            bucket_sums=as_bucket_sums(totals.join(affected, on="exp_id", how="left_semi")))
+        reports = write_once(keyed_report(analysis.wide_results, labels, ["exp_id"]), "reports")
+
+        # Keys replaced so far, and the rows that they had before. A batch that runs again finds its own
+        # record and keeps it, as the store may hold its reports already.
+        known, replaced = f"{output_dir}/known", f"{output_dir}/replaced"
+
+        def version(folder: str, schema: T.StructType, below: int = batch_id + 1) -> DataFrame:
+            found = latest_version(s, folder, below)
+            return s.read.schema(schema).parquet(found) if found else s.createDataFrame([], schema)
+
+        if latest_version(s, known, batch_id + 1) != f"{known}/batch={batch_id}":
+            keys_before = version(known, touched.schema)
+            new = reports.select(*KEY).distinct().join(keys_before, on=KEY, how="left_anti")
+            version(replaced, STORE_SCHEMA, batch_id).unionByName(store.read().join(new, on=KEY, how="left_semi")).write.mode("overwrite").parquet(f"{replaced}/batch={batch_id}")
+            keys_before.unionByName(new).write.mode("overwrite").parquet(f"{known}/batch={batch_id}")
+        emptied = touched.join(version(known, touched.schema), on=KEY, how="left_semi").join(reports, on=KEY, how="left_anti")
+        restored = version(replaced, STORE_SCHEMA).join(emptied, on=KEY, how="left_semi")
+        store.update(lambda rows: final_store(
+            without_keys(rows, emptied).unionByName(restored), reports))
+
+    return _start(changed, publish, checkpoint_dir, available_now)

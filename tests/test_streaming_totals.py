@@ -1,13 +1,17 @@
-"""Totals kept over a stream against the same totals computed from all rows that had arrived."""
+"""Results kept over a stream against the same results computed from all rows that had arrived."""
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from splitlens.plans import tables
+from splitlens.plans import batch, store, tables
 from splitlens.plans.experiment import RequestJob
+from splitlens.sources.store import ResultsStore
 from splitlens.spec import resolve_request
-from splitlens.streaming.jobs import read_arm_totals, run_arm_totals
+from splitlens.streaming.jobs import (read_arm_totals, read_published, run_arm_totals, run_daily_exposure,
+                                      run_experiment_report, run_store_refresh)
+from tests.frames import _close, _key, rows_of_spark
 
 
 def test_totals_after_each_load_day(spark, odd):
@@ -29,3 +33,69 @@ def test_totals_after_each_load_day(spark, odd):
         so_far = RequestJob(spark, odd, spec=spec, activity=activity.where(F.to_date(loaded) <= F.lit(day)))
         totals = {(day, r.group_field, r.metric_name): (r.num_total, r.den_total) for r in so_far.analysis().arm_stats.collect()}
         assert {k: v for k, v in found.items() if k[0] == day} == totals
+
+
+@pytest.fixture(scope="module")
+def arrivals(spark, odd):
+    """The activity in two parts by loading; ``after_each`` starts a job once each has arrived."""
+    activity, loaded = tables.activity(spark, odd), F.col("loaded_at")
+    middle = activity.selectExpr("percentile_approx(unix_seconds(cast(loaded_at as timestamp)), 0.5)").first()[0]
+    early = F.unix_seconds(loaded.cast("timestamp")) <= middle
+
+    def after_each(start) -> str:
+        base = tempfile.mkdtemp(prefix="stream-")
+        for part in (early, ~early):
+            activity.where(part).coalesce(1).write.mode("append").parquet(f"{base}/arrivals")
+            start(f"{base}/arrivals", f"{base}/checkpoint", f"{base}/out").awaitTermination()
+        return f"{base}/out"
+
+    return after_each
+
+
+def assert_equal_rows(found, expected):
+    (names, a), (others, b) = rows_of_spark(found.select(*expected.columns)), rows_of_spark(expected)
+    assert names == others and len(a) == len(b)
+    for x, y in zip(sorted(a, key=_key), sorted(b, key=_key)):
+        assert all(_close(u, v) for u, v in zip(x, y)), (x, y)
+
+
+def test_report_over_a_stream(spark, odd, arrivals):
+    spec = resolve_request(tables.experiments(spark, odd))
+    out = arrivals(lambda source, checkpoint, out: run_experiment_report(spark, source, spec, checkpoint, out))
+    assert_equal_rows(read_published(spark, out), RequestJob(spark, odd, spec=spec).report())
+
+
+def test_exposure_over_a_stream(spark, odd, arrivals):
+    requests = tables.experiments(spark, odd)
+    out = arrivals(lambda source, checkpoint, out: run_daily_exposure(spark, source, requests, checkpoint, out))
+    assert_equal_rows(read_published(spark, out), batch.daily_exposure(spark, odd))
+
+
+def test_store_over_a_stream(spark, odd, arrivals):
+    requests, root = tables.experiments(spark, odd), tempfile.mkdtemp(prefix="store-")
+    results = ResultsStore(spark, root).start_from(tables.table_path(odd, "results_store"))
+    arrivals(lambda source, checkpoint, out: run_store_refresh(spark, source, requests, results, checkpoint, out))
+    assert_equal_rows(results.read(), store.save_all_reports(spark, odd))
+
+
+def test_store_gets_old_rows_back(spark, odd):
+    """The only control user turns up in a treatment later, so the report becomes empty. All rows are made up."""
+    base, activity = tempfile.mkdtemp(prefix="stream-"), tables.activity(spark, odd)
+    requests = tables.experiments(spark, odd)
+    spec = resolve_request(requests)
+    requests = requests.where(F.col("exp_id") == spec.exp_id)
+    key = {"toggle": spec.exp_name, "params": spec.test_params, "os": spec.exp_os}
+    old = spark.read.parquet(tables.table_path(odd, "results_store")).limit(2).withColumns({c: F.lit(v) for c, v in key.items()})
+    old.write.parquet(f"{base}/old")
+    results = ResultsStore(spark, f"{base}/store").start_from(f"{base}/old")
+    sizes = []
+    row = RequestJob(spark, odd, spec=spec).cohort().drop("arm").limit(1)
+    for users in ([("a", "0"), ("b", "1")], [("a", "1")]):
+        people = spark.createDataFrame(users, "user string, given string")
+        rows = row.crossJoin(people).withColumns({"user_pseudo_id": F.col("user"), "ab_tests": F.array(F.struct(
+            F.lit(spec.exp_toggle).alias("toggle"), F.col("given").alias("arm")))})
+        rows.select(*activity.columns).coalesce(1).write.mode("append").parquet(f"{base}/arrivals")
+        run_store_refresh(spark, f"{base}/arrivals", requests, results, f"{base}/checkpoint", f"{base}/out").awaitTermination()
+        sizes.append(results.read().count())
+    assert sizes == [19, 2]
+    assert_equal_rows(results.read(), spark.read.parquet(f"{base}/old"))
