@@ -22,8 +22,12 @@ def read_frames(spark: SparkSession, path: str, first: bytes) -> DataFrame:
     Files are split by byte ranges. A task looks for `first` from the start of its range and reads on
     over its end to finish the last frame that begins inside. `block` is the start of the range; rows
     of a range come in file order.
+
+    Spark would unpack files by their ending. Those that end in .gz are left packed, but are one range each.
     """
-    lines = spark.read.option("encoding", "ISO-8859-1").option("lineSep", first.decode("latin-1")).text(path)
+    codec = spark.sparkContext._jvm.org.apache.hadoop.io.compress.PassthroughCodec
+    packed = {"io.compression.codecs": codec.CLASSNAME, codec.OPT_EXTENSION: ".gz"}
+    lines = spark.read.options(encoding="ISO-8859-1", lineSep=first.decode("latin-1"), **packed).text(path)
     return lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),

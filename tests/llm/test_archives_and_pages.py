@@ -96,6 +96,19 @@ def test_archives_of_other_writers(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_packed_archives_are_read_whatever_their_name(spark, tmp_path):
+    """The same made-up records under both usual endings, more of them than a small range holds."""
+    record = "WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <{0}>\r\nContent-Length: 4\r\n\r\n{0:04}\r\n\r\n"
+    packed = b"".join(gzip.compress(record.format(i).encode()) for i in range(500))
+    for name in ("crawl.warc", "crawl.warc.gz"):
+        (tmp_path / name).write_bytes(packed)
+    found = defaultdict(list)
+    for r in read_warc(spark, str(tmp_path)).collect():
+        found[r.file.rpartition("/")[2]].append(r.payload)
+    assert {name: sorted(own) for name, own in found.items()} == dict.fromkeys(
+        ("crawl.warc", "crawl.warc.gz"), [b"%04d" % i for i in range(500)])
+
+
 def test_main_text_of_pages(spark, odd):
     inline = re.compile(r"</?(?:b|i|em|strong|a|span)\b[^>]*>")
     pages = {p.page_id: p.html for p in jobs.table(spark, odd, "pages").collect()}
