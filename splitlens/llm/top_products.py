@@ -61,7 +61,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     query's own vec_id. Ties go to the smaller vec_id. Queries with fewer candidates get them all.
 
     Vectors are sorted by length into buckets. Each query is tried on the longest ones, which gives a
-    score that its k-th result reaches at least; buckets too short for it are passed over. A task
+    score that its k-th result reaches at least; buckets too short for it are passed over. Queries that need
+    vectors of about the same length form a block, and a bucket goes only to the blocks that ask for it. A task
     compares one block of queries with one bucket and keeps k results of each query.
 
     Rows without a vec_id or vector take no part. Vectors with different numbers of components have no
@@ -91,18 +92,17 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     queries = ranged.where("is_query").select("vec_id", "vector", "square").mapInPandas(
         try_first, "vec_id long, vector array<long>, square long, floor double"
     )
+    needed = F.coalesce(F.try_divide(F.greatest("floor", F.lit(0.0)), F.sqrt("square")), F.lit(0.0))
+    queries = queries.repartitionByRange(blocks_n, needed, "vec_id").withColumn("block", F.spark_partition_id())
     longest = ranged.groupBy("bucket").agg(F.max("square").alias("longest"))
     all_buckets = F.broadcast(longest.agg(F.collect_list(F.struct("bucket", "longest")).alias("buckets")))
     reachable = F.filter(
         "buckets", lambda b: (F.col("floor") <= 0) | (F.sqrt("square") * F.sqrt(b["longest"]) >= F.col("floor") * (1 - 1e-12))
     )
-    asked = (
-        queries.join(all_buckets)
-        .select("vec_id", "vector", "floor", F.explode(reachable["bucket"]).alias("bucket"))
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks_n)))
-    )
-    offered = ranged.select("vec_id", "vector", "bucket", F.explode(F.sequence(F.lit(0), F.lit(blocks_n - 1))).alias("block"))
-    offered = offered.withColumn("block", F.col("block").cast("long"))
+    asked = queries.join(all_buckets).select("vec_id", "vector", "floor", "block", F.explode(reachable["bucket"]).alias("bucket"))
+    asked = write_once(asked, "asked")
+    meetings = asked.groupBy("bucket", F.col("block").alias("asking")).count()
+    offered = ranged.join(meetings, "bucket").select("vec_id", "vector", "bucket", F.col("asking").alias("block"))
 
     def search(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or offered.empty:
