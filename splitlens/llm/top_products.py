@@ -71,12 +71,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     rows = vectors.where("vec_id is not null and vector is not null").withColumn("is_query", F.coalesce(is_query, F.lit(False)))
     square = F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: a + x * x)
     rows = write_once(rows.select("vec_id", "vector", "is_query", square.alias("square")), "products")
-    n, queries_n, sizes = rows.agg(F.count("*"), F.count_if("is_query"), F.sort_array(F.collect_set(F.size("vector")))).first()
+    n, sizes = rows.agg(F.count("*"), F.sort_array(F.collect_set(F.size("vector")))).first()
     if len(sizes) > 1:
         own = [top_products(rows.where(F.size("vector") == size), F.col("is_query"), k) for size in sizes]
         return reduce(DataFrame.unionAll, own)
-    buckets_n, blocks_n = max(1, round(n / BUCKET_ROWS)), max(1, round(queries_n / QUERY_ROWS))
-    ranged = rows.repartitionByRange(buckets_n, F.desc("square"), "vec_id").withColumn("bucket", F.spark_partition_id())
+    ranged = rows.repartitionByRange(max(1, round(n / BUCKET_ROWS)), F.desc("square"), "vec_id").withColumn("bucket", F.spark_partition_id())
     ranged = write_once(ranged, "length-buckets")
     trial = [(x["vec_id"], x["vector"]) for x in rows.orderBy(F.desc("square"), "vec_id").limit(TRIAL_ROWS).collect()]
     trial_ids = np.array([x[0] for x in trial], np.int64)
@@ -92,8 +91,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     queries = ranged.where("is_query").select("vec_id", "vector", "square").mapInPandas(
         try_first, "vec_id long, vector array<long>, square long, floor double"
     )
-    needed = F.coalesce(F.try_divide(F.greatest("floor", F.lit(0.0)), F.sqrt("square")), F.lit(0.0))
-    queries = queries.repartitionByRange(blocks_n, needed, "vec_id").withColumn("block", F.spark_partition_id())
+    # Two levels per doubling of the length that results must have; queries without one share a level.
+    level = F.floor(2 * F.log2(F.when(F.col("floor") > 0, F.col("floor") / F.sqrt("square"))))
+    queries = write_once(queries.withColumn("level", F.coalesce(level, F.lit(-(1 << 20)))), "queries")
+    parts = queries.groupBy("level").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("parts"))
+    queries = queries.join(parts, "level").withColumn("block", F.xxhash64("level", F.pmod(F.xxhash64("vec_id"), "parts")))
     longest = ranged.groupBy("bucket").agg(F.max("square").alias("longest"))
     all_buckets = F.broadcast(longest.agg(F.collect_list(F.struct("bucket", "longest")).alias("buckets")))
     reachable = F.filter(
