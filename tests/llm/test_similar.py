@@ -9,7 +9,7 @@ from splitlens.llm import jobs
 from splitlens.llm.links import components
 from splitlens.llm.shingle_join import band_count, near_duplicates
 from splitlens.llm.top_products import scaled_floor, top_products
-from splitlens.llm.vector_links import near_duplicate_vectors
+from splitlens.llm.vector_links import near_duplicate_vectors, nearest_cells, unit_vectors
 from tests.llm.tables import by_id, documents, empty
 
 VECTOR = "vec_id long, embedding array<float>, label int"
@@ -101,6 +101,29 @@ def test_vector_links_match_all_pairs(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], VECTOR)).count() == 0
 
 
+def test_vectors_meet_in_few_cells():
+    """Of many cells a vector is compared in a few, and yet meets nearly all vectors with a cosine of 0.93."""
+    r = np.random.default_rng(3)
+    pivots, x, y = (unit_vectors(r.standard_normal((n, 64))) for n in (64, 5000, 5000))
+    across = unit_vectors(y - (x * y).sum(axis=1, keepdims=True) * x)
+    home, near = nearest_cells(x, pivots, 0.93, 0.35)
+    other, near_other = nearest_cells(0.93 * x + np.sqrt(1 - 0.93**2) * across, pivots, 0.93, 0.35)
+    i = np.arange(5000)
+    assert near.sum() < 6 * 5000 and np.mean(near[i, other] | near_other[i, home]) > 0.99
+    _, all_near = nearest_cells(x, pivots, 0.93, 1)
+    assert all_near[i, other].mean() > 0.99
+
+
+def test_large_cell_of_near_copies(spark):
+    """2,000 near copies among others: one cell, compared in blocks, which find every pair."""
+    r = np.random.default_rng(4)
+    x = r.standard_normal((3000, 16)).astype(np.float32)
+    x[:2000] = x[0] + 0.05 * r.standard_normal((2000, 16))
+    rows = [(i, v.tolist(), 3) for i, v in enumerate(x)]
+    found = by_id(near_duplicate_vectors(spark.createDataFrame(rows, VECTOR), leaf_rows=100), "vec_id")
+    assert {(found[i].n_links, found[i].component_id) for i in range(2000)} == {(1999, 0)}
+
+
 def test_top_products_are_exact(spark, odd):
     """Against all products, for embeddings and for lengths that differ much, with ties."""
     r = np.random.default_rng(2)
