@@ -1,8 +1,8 @@
 """Streaming analysis of arriving activity files.
 
-Activity arrives as Parquet files in a folder, in load order. What is known of each user lives in
-Spark's state store under the query's checkpoint folder, so a restart resumes from saved offsets and
-state and repeats nothing. Only users with new rows are touched: each gives what leaves the published
+Activity arrives as Parquet files in a folder, in load order. Each micro-batch adds what its rows say of
+each user to a history beside the results; a restart resumes from the offsets in the query's checkpoint folder
+and repeats nothing. Only users with new rows are taken from the history: each gives what leaves the published
 sums and what enters them. No watermark is set: a row counts towards its own day however late it lands.
 
 Sums and results are published as versions, one folder per micro-batch, of which readers take the last
@@ -12,27 +12,21 @@ failure writes the same again. Versions hold one row per arm, bucket and metric,
 
 from __future__ import annotations
 
-import pickle
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from decimal import localcontext
-from functools import partial
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from splitlens.functions.hashing import bucket_of
 from splitlens.functions.metrics import default_metric_set
 from splitlens.functions.stats import whole
 from splitlens.operators import cohort as C
-from splitlens.operators.changes import SUMS, as_bucket_sums, running_totals, summed_changes
+from splitlens.operators.changes import SUMS, as_bucket_sums, changes_of_partials, running_totals, summed_changes
 from splitlens.operators.inference import Analysis
 from splitlens.operators.report import experiment_report, keyed_report
-from splitlens.operators.units import row_inputs
+from splitlens.operators.units import partial_units
 from splitlens.sources.activity import ACTIVITY_SCHEMA
 from splitlens.sources.scratch import write_once
 from splitlens.sources.store import KEY, STORE_SCHEMA, ResultsStore, without_keys
@@ -45,21 +39,8 @@ def activity_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
     return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(source_dir)
 
 
-def _once(handler):
-    """Run ``handler`` on a micro-batch computed once: its jobs then read the batch from memory
-    instead of re-running the stateful aggregation for each of them."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
-    return run
-
-
 def _start(df: DataFrame, handler, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    w = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(_once(handler)))
+    w = df.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(handler)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
@@ -94,72 +75,50 @@ def _add_changes(sums: DataFrame, keys: list[str], output_dir: str, batch_id: in
     return spark.read.schema(sums.schema).parquet(f"{folder}/batch={batch_id}")
 
 
-def _user_changes(cohort: DataFrame, step: Column, keys: Sequence[str] = ()) -> DataFrame:
-    """``keys, user, step, group_field, sign`` and the inputs of the metrics, for users with new rows."""
-    rows = cohort.select(*keys, C.user_key().alias("user"), step.alias("step"), "arm", *[value.alias(name) for name, value, _ in row_inputs()])
-    known = len(keys) + 2
-    schema = T.StructType([*rows.schema.fields[:known], T.StructField("group_field", T.StringType()), T.StructField("sign", T.IntegerType()),
-                           *rows.schema.fields[known + 1:]])
-    return rows.groupBy(*keys, "user").applyInPandasWithState(
-        partial(change_user, schema.names, [("arm", "max"), *[(name, how) for name, _, how in row_inputs()]]),
-        schema, "state binary", "update", "NoTimeout")
+def _with_history(spark: SparkSession, rows: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
+    """What all batches up to this one said of users, with their ``batch``; ``rows`` are this one's part."""
+    rows.write.mode("overwrite").parquet(f"{output_dir}/users/batch={batch_id}")
+    return spark.read.schema(rows.schema.add("batch", "long")).parquet(f"{output_dir}/users").filter(F.col("batch") <= batch_id)
+
+
+def _user_changes(spark: SparkSession, rows: DataFrame, step: Column, output_dir: str, batch_id: int, keys: Sequence[str] = ()) -> DataFrame:
+    """What the batch's rows change of each user, by ``step``; see ``changes_of_partials``."""
+    known = _with_history(spark, partial_units(rows.withColumn("step", step), [*keys, "step"]), output_dir, batch_id)
+    new, user = F.col("batch") == batch_id, [*keys, "user_pseudo_id"]
+    touched = known.filter(new).select(*user).distinct()
+    # All that was known before is one step, which comes first.
+    steps = known.join(touched, on=user, how="left_semi").withColumn("step", F.when(new, F.col("step")))
+    return changes_of_partials(steps, "step", keys=keys).filter("step IS NOT NULL")
 
 
 def run_arm_totals(spark: SparkSession, source_dir: str, spec: ExperimentSpec, checkpoint_dir: str,
                    output_dir: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Maintain one request's per-arm metric totals as they were after each day of arrivals.
 
-    The state holds each user's sums and flags so far. Only users with new rows are touched: each gives
-    the contribution that leaves its arm and the one that enters, and these changes are kept per batch in
-    ``output_dir``. After every batch the totals of all load days are published as a new version; see
+    Only users with new rows are touched: each gives the contribution that leaves its arm and the one that
+    enters, and these changes are kept per batch in ``output_dir``. After every batch the totals of all load days are published as a new version; see
     ``read_arm_totals``. A batch that runs again writes the same changes and version again.
 
     Batches must arrive in order of loading; a load day may be spread over several.
     """
     stream = activity_stream(spark, source_dir, files_per_batch)
     cohort = C.cohort_rows(stream, spec).withColumn("arm", C.arm_of(F.col("ab_tests"), F.lit(spec.exp_toggle)))
-    changed = _user_changes(cohort, F.to_date("loaded_at")).withColumnRenamed("step", "load_day")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        sums = summed_changes(batch, ["load_day", "group_field"])
+        s = spark
+        changed = _user_changes(s, batch, F.to_date("loaded_at"), output_dir, batch_id).withColumnRenamed("step", "load_day")
+        sums = summed_changes(changed, ["load_day", "group_field"])
         sums.write.mode("overwrite").parquet(f"{output_dir}/changes/batch={batch_id}")
         known = s.read.schema(sums.schema.add("batch", "long")).parquet(f"{output_dir}/changes").filter(F.col("batch") <= batch_id)
         known = known.groupBy("load_day", "group_field", "metric_name", "ord").agg(*[F.sum(c).alias(c) for c in SUMS])
         # At most as many days as the calendar has.
-        days = F.array(*[F.lit(r[0]) for r in known.select("load_day").distinct().orderBy("load_day").collect()]).cast("array<date>")
+        arrived = s.read.parquet(f"{output_dir}/users").filter(F.col("batch") <= batch_id).select("step").distinct()
+        days = F.array(*[F.lit(r[0]) for r in arrived.orderBy("step").collect()]).cast("array<date>")
         totals = running_totals(known, "load_day", ["group_field"], days)
         totals.select("load_day", "group_field", "metric_name", whole(F.col("sn"), F.col("snr")).alias("num_total"),
                       whole(F.col("sd"), F.col("sdr")).alias("den_total")).write.mode("overwrite").parquet(f"{output_dir}/totals/batch={batch_id}")
 
-    return _start(changed, publish, checkpoint_dir, available_now)
-
-
-def change_user(names: list[str], inputs: list[tuple[str, str]], key: tuple, arrivals: Iterator[pd.DataFrame],
-                state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a user's new rows change, by step: sign -1 for the sums and flags before, 1 for those after."""
-    with localcontext(prec=60):
-        steps: dict = {}
-        for rows in arrivals:
-            for step, *values in zip(*[rows[c].tolist() for c in ("step", *[name for name, _ in inputs])]):
-                # Missing numbers arrive as NaN, which equals nothing.
-                steps[step] = merge(inputs, steps.get(step), [v if v == v else None for v in values])
-        now, found = pickle.loads(state.get[0]) if state.exists else None, []
-        for step in sorted(steps):
-            if now:
-                found.append((*key, step, now[0] or "", -1, *now[1:]))
-            now = merge(inputs, now, steps[step])
-            found.append((*key, step, now[0] or "", 1, *now[1:]))
-        state.update((pickle.dumps(now),))
-    yield pd.DataFrame(found, columns=names)
-
-
-def merge(inputs: list[tuple[str, str]], left: list | None, right: list) -> list:
-    """An arm and the inputs of metrics, combined with further ones; None is nothing yet."""
-    if left is None:
-        return right
-    return [b if a is None else a if b is None else max(a, b) if how == "max" else a + b
-            for a, b, (_, how) in zip(left, right, inputs, strict=True)]
+    return _start(cohort, publish, checkpoint_dir, available_now)
 
 
 def read_arm_totals(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -176,14 +135,14 @@ def run_experiment_report(spark: SparkSession, source_dir: str, spec: Experiment
     """Publish one request's report anew after every arrival batch; see ``read_published``."""
     rows = C.cohort_rows(activity_stream(spark, source_dir, files_per_batch), spec).withColumn(
         "arm", C.arm_of(F.col("ab_tests"), F.lit(spec.exp_toggle)))
-    changed = _user_changes(rows, F.lit(0)).withColumn("bakets", bucket_of(F.col("user"), F.lit(spec.exp_toggle)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        totals = _add_changes(summed_changes(batch, BUCKET[:2]), BUCKET, output_dir, batch_id).filter("n > 0")
+        changed = _user_changes(spark, batch, F.lit(0), output_dir, batch_id).withColumn("bakets", bucket_of(F.col("user_pseudo_id"), F.lit(spec.exp_toggle)))
+        totals = _add_changes(summed_changes(changed, BUCKET[:2]), BUCKET, output_dir, batch_id).filter("n > 0")
         analysis = Analysis(None, default_metric_set(), bucket_sums=as_bucket_sums(totals))
         _publish(experiment_report(analysis.wide_results, spec), output_dir, batch_id)
 
-    return _start(changed, publish, checkpoint_dir, available_now)
+    return _start(rows, publish, checkpoint_dir, available_now)
 
 
 def run_daily_exposure(spark: SparkSession, source_dir: str, experiments: DataFrame, checkpoint_dir: str,
@@ -191,26 +150,17 @@ def run_daily_exposure(spark: SparkSession, source_dir: str, experiments: DataFr
     """Publish daily exposed users and rows per arm of all valid requests; see ``read_published``."""
     rows = C.request_cohorts(activity_stream(spark, source_dir, files_per_batch), experiments).select(
         "exp_id", C.user_key().alias("user"), F.to_date("event_date").alias("day"), F.coalesce("arm", F.lit("")).alias("arm"))
-    added = rows.groupBy("exp_id", "user").applyInPandasWithState(
-        count_exposure, "exp_id long, day date, arm string, users long, rows long", "state binary", "update", "NoTimeout")
     keys = ["exp_id", "day", "arm"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(*keys).agg(F.sum("users").alias("users"), F.sum("rows").alias("rows"))
+        known = _with_history(spark, batch.groupBy(*keys, "user").agg(F.count(F.lit(1)).alias("rows")), output_dir, batch_id)
+        # A user counts on a day and in an arm with the first batch that has such rows.
+        seen = known.groupBy(*keys, "user").agg(F.min("batch").alias("first"), F.sum(F.when(F.col("batch") == batch_id, F.col("rows"))).alias("rows"))
+        sums = seen.filter("rows IS NOT NULL").groupBy(*keys).agg(
+            F.count(F.when(F.col("first") == batch_id, 1)).alias("users"), F.sum("rows").alias("rows"))
         _publish(_add_changes(sums, keys, output_dir, batch_id), output_dir, batch_id)
 
-    return _start(added, publish, checkpoint_dir, available_now)
-
-
-def count_exposure(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """New rows of a user by day and arm, and 1 user where these are the first. The state is what was seen."""
-    rows: Counter = Counter()
-    for batch in arrivals:
-        rows.update(zip(batch["day"].tolist(), batch["arm"].tolist()))
-    seen = pickle.loads(state.get[0]) if state.exists else set()
-    found = [(key[0], day, arm, int((day, arm) not in seen), n) for (day, arm), n in rows.items()]
-    state.update((pickle.dumps(seen | rows.keys()),))
-    yield pd.DataFrame(found, columns=["exp_id", "day", "arm", "users", "rows"])
+    return _start(rows, publish, checkpoint_dir, available_now)
 
 
 def run_store_refresh(spark: SparkSession, source_dir: str, experiments: DataFrame, store: ResultsStore, checkpoint_dir: str,
@@ -225,16 +175,18 @@ def run_store_refresh(spark: SparkSession, source_dir: str, experiments: DataFra
     from splitlens.plans.store import final_store
 
     rows = C.request_cohorts(activity_stream(spark, source_dir, files_per_batch), experiments)
-    changed = _user_changes(rows, F.lit(0), ["exp_id", "exp_toggle"]).withColumn("bakets", bucket_of(F.col("user"), F.col("exp_toggle")))
     labels = valid_requests(experiments).select(
         "exp_id", "exp_os", "exp_toggle", "exp_name", "start_date", "end_date", "test_params")
     keys = labels.select("exp_id", F.col("exp_name").alias("toggle"), F.col("test_params").alias("params"), F.col("exp_os").alias("os"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        sums = summed_changes(batch, ["exp_id", *BUCKET[:2]])
+        s = spark
+        changed = _user_changes(s, batch, F.lit(0), output_dir, batch_id, ["exp_id", "exp_toggle"]).withColumn(
+            "bakets", bucket_of(F.col("user_pseudo_id"), F.col("exp_toggle")))
+        sums = summed_changes(changed, ["exp_id", *BUCKET[:2]])
         totals = _add_changes(sums, ["exp_id", *BUCKET], output_dir, batch_id).filter("n > 0")
-        touched = write_once(keys.join(batch.select("exp_id").distinct(), on="exp_id", how="left_semi").select(*KEY).distinct(), "touched")
+        arrived = s.read.parquet(f"{output_dir}/users/batch={batch_id}")
+        touched = write_once(keys.join(arrived.select("exp_id").distinct(), on="exp_id", how="left_semi").select(*KEY).distinct(), "touched")
         affected = keys.join(touched, on=KEY, how="left_semi").select("exp_id")
         analysis = Analysis(None, default_metric_set(), keys=["exp_id"],
                             bucket_sums=as_bucket_sums(totals.join(affected, on="exp_id", how="left_semi")))
@@ -258,4 +210,4 @@ def run_store_refresh(spark: SparkSession, source_dir: str, experiments: DataFra
         store.update(lambda rows: final_store(
             without_keys(rows, emptied).unionByName(restored), reports))
 
-    return _start(changed, publish, checkpoint_dir, available_now)
+    return _start(rows, publish, checkpoint_dir, available_now)

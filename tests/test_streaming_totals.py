@@ -69,6 +69,9 @@ def test_exposure_over_a_stream(spark, odd, arrivals):
     requests = tables.experiments(spark, odd)
     out = arrivals(lambda source, checkpoint, out: run_daily_exposure(spark, source, requests, checkpoint, out))
     assert_equal_rows(read_published(spark, out), batch.daily_exposure(spark, odd))
+    # What is known of users is a table that grows by one row per user, day and arm of a batch.
+    known = spark.read.parquet(f"{out}/users")
+    assert known.count() == known.select("batch", "exp_id", "user", "day", "arm").distinct().count() > 0
 
 
 def test_store_over_a_stream(spark, odd, arrivals):
