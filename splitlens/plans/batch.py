@@ -22,6 +22,8 @@ from splitlens.sources.scratch import write_once
 from splitlens.spec import valid_requests, validate_requests
 
 REQUEST_LABELS = ["exp_id", "exp_os", "exp_toggle", "exp_name", "start_date", "end_date", "test_params"]
+# Whole activity rows that a task compares with each other.
+ROWS_EACH = 250_000
 
 
 def validate_experiment_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +127,20 @@ def hot_user_share(spark: SparkSession, data_dir: str, share: float = 0.01) -> D
             .select("exp_id", "user_pseudo_id", "rows", "row_share", "arms"))
 
 
+def spread_rows(rows: DataFrame, rows_each: int = ROWS_EACH) -> DataFrame:
+    """Equal rows together, in parts of about ``rows_each`` rows however many there are."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Grouping takes 0.0 and -0.0 as equal, so only by other columns does it find its rows in place.
+    columns = [name for name, kind in rows.dtypes if "double" not in kind]
+    return rows.repartition(max(least, -(-rows.count() // rows_each)), *columns)
+
+
 def duplicate_activity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per event day: rows, distinct rows (all columns equal, NULL equal to NULL), extra copies."""
-    a = tables.activity(spark, data_dir)
+    """Per event day: rows, distinct rows (all columns equal, NULL equal to NULL), extra copies.
+
+    Nearly all rows differ, so a task holds as many as it reads: more rows are spread over more tasks.
+    """
+    a = spread_rows(tables.activity(spark, data_dir))
     copies = a.groupBy(*a.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (copies.groupBy(F.to_date("event_date").alias("day"))
             .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from splitlens.functions.hashing import bucket_of
 from splitlens.functions.metrics import MetricSet, RatioMetric, discover_metric_set
 from splitlens.functions.stats import normal_two_sided_p, round_half_even, student_two_sided_p
+from splitlens.operators.changes import summed_changes, user_changes
 from splitlens.operators.inference import Analysis, holm
 from splitlens.operators.report import experiment_report
+from splitlens.plans.batch import spread_rows
 from splitlens.spec import ExperimentSpec, InvalidRequest
 
 
@@ -144,3 +146,21 @@ def test_zero_denominator(spark):
     df = spark.createDataFrame(rows, "user_pseudo_id string, group_field string, bakets int, x_num double, x_den double")
     w = Analysis(df, discover_metric_set(df.columns)).wide_results.first()
     assert w.test is None
+
+
+def test_equal_rows_are_spread_by_their_number(spark):
+    rows = spark.range(3000).selectExpr("id % 1000 AS a", "CAST(NULL AS string) AS b")
+    parts = spread_rows(rows, rows_each=100).withColumn("part", F.spark_partition_id())
+    assert parts.rdd.getNumPartitions() == 30
+    assert parts.distinct().count() == 1000 and parts.groupBy("part").count().agg(F.max("count")).first()[0] < 400
+
+
+def test_only_changed_metrics_are_summed(spark):
+    """A made-up user buys on the first day only: the second changes nothing but what the third moves to another arm."""
+    schema = "user_pseudo_id string, day int, arm string, any_active int, complete_purchase long, revenue double"
+    rows = spark.createDataFrame([("u", 1, "0", 1, 1, 5.0), ("u", 2, "0", 1, 0, 0.0), ("u", 3, "1", 1, 0, 0.0)], schema)
+    metrics = ["complete_purchase", "arpu"]
+    sums = summed_changes(user_changes(rows, "day", metrics), ["day", "group_field"], metrics)
+    found = {(r.day, r.group_field, r.metric_name): (r.n, float(r.sn), float(r.sd)) for r in sums.collect()}
+    assert found == {(day, arm, m): (n, n * num, n) for day, arm, n in ((1, "0", 1), (3, "0", -1), (3, "1", 1))
+                     for m, num in (("complete_purchase", 1.0), ("arpu", 5.0))}
