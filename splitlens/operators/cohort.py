@@ -86,10 +86,10 @@ def request_cohorts(activity: DataFrame, experiments: DataFrame, brand: str = DE
     exp_name, exp_os, start_date, end_date, test_params``) and ``arm``, the row's arm for that
     request's toggle. A row exposed to several requests appears once per request.
 
-    Each row's assignments are exploded with their positions and joined to the requests on
-    (toggle, platform); one is kept when it is its toggle's first in the list, so it carries the
-    row's arm for the toggle. The scan keeps only rows within the union of periods, on analysed
-    platforms, of the brand, and active. Spark broadcasts the requests if they are few.
+    Each row's different toggles are exploded and joined to the requests on (toggle, platform);
+    the arm is looked up only for rows that meet a request. The scan keeps only rows within the
+    union of periods, on analysed platforms, of the brand, and active. Spark broadcasts the
+    requests if they are few.
     """
     reqs = valid_requests(experiments).select(
         "exp_id", "exp_os", "exp_toggle", "exp_name", "start_date", "end_date", "test_params",
@@ -101,13 +101,13 @@ def request_cohorts(activity: DataFrame, experiments: DataFrame, brand: str = DE
             empty = empty.withColumn(c, F.lit(None).cast("long" if c == "exp_id" else "string"))
         return empty
     pre = filter_active(activity.filter(in_period(first, last) & (F.col("brand_name") == F.lit(brand))))
-    cond = [F.col("_a.toggle") == F.col("exp_toggle")]
+    cond = [F.col("_toggle") == F.col("exp_toggle")]
     if platforms_from == "request":
         pre = pre.filter(F.col("platform_detailed").isin(*PLATFORMS))
         cond.append(F.col("platform_detailed") == F.col("exp_os"))
-    exploded = pre.select("*", F.posexplode("ab_tests").alias("_pos", "_a"))
-    day = F.to_date("event_date")
-    joined = exploded.join(reqs, on=cond, how="inner").filter(
-        (day >= F.col("start")) & (day <= F.col("end"))
-        & (first_position(F.col("ab_tests"), F.col("exp_toggle")) == F.col("_pos") + 1))
-    return joined.withColumn("arm", F.col("_a.arm")).drop("_pos", "_a", "start", "end")
+    # Taken apart before the explode, so once per row and not once per assignment.
+    parts = pre.select("*", F.to_date("event_date").alias("_day"), F.col("ab_tests.toggle").alias("_toggles"), F.col("ab_tests.arm").alias("_arms"))
+    exploded = parts.select("*", F.explode(F.array_distinct("_toggles")).alias("_toggle"))
+    joined = exploded.join(reqs, on=cond, how="inner").filter((F.col("_day") >= F.col("start")) & (F.col("_day") <= F.col("end")))
+    first = (F.array_position("_toggles", F.col("_toggle")) - 1).cast("int")
+    return joined.withColumn("arm", F.get("_arms", first)).drop("_day", "_toggles", "_arms", "_toggle", "start", "end")

@@ -153,11 +153,16 @@ def run_daily_exposure(spark: SparkSession, source_dir: str, experiments: DataFr
     keys = ["exp_id", "day", "arm"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        known = _with_history(spark, batch.groupBy(*keys, "user").agg(F.count(F.lit(1)).alias("rows")), output_dir, batch_id)
-        # A user counts on a day and in an arm with the first batch that has such rows.
-        seen = known.groupBy(*keys, "user").agg(F.min("batch").alias("first"), F.sum(F.when(F.col("batch") == batch_id, F.col("rows"))).alias("rows"))
-        sums = seen.filter("rows IS NOT NULL").groupBy(*keys).agg(
-            F.count(F.when(F.col("first") == batch_id, 1)).alias("users"), F.sum("rows").alias("rows"))
+        users, seen = f"{output_dir}/users", batch.select(*keys, "user", F.lit(1).cast("long").alias("rows"), F.lit(True).alias("new"))
+        if latest_version(spark, users, batch_id):
+            # A user counts on a day and in an arm with the first batch that has such rows.
+            before = batch.sparkSession.read.schema(seen.schema.add("batch", "long")).parquet(users).filter(F.col("batch") < batch_id).filter("new IS NOT FALSE")
+            seen = seen.unionByName(before.select(*keys, "user", F.lit(0).cast("long").alias("rows"), F.lit(False).alias("new")))
+        seen = seen.groupBy(*keys, "user").agg(F.sum("rows").alias("rows"), F.min("new").alias("new")).filter("rows > 0")
+        seen.write.mode("overwrite").parquet(f"{users}/batch={batch_id}")
+        # Sums start at the files, so users are dealt to tasks only once.
+        sums = spark.read.schema(seen.schema).parquet(f"{users}/batch={batch_id}").groupBy(*keys).agg(
+            F.count_if("new").alias("users"), F.sum("rows").alias("rows"))
         _publish(_add_changes(sums, keys, output_dir, batch_id), output_dir, batch_id)
 
     return _start(rows, publish, checkpoint_dir, available_now)

@@ -72,6 +72,8 @@ def test_exposure_over_a_stream(spark, odd, arrivals):
     # What is known of users is a table that grows by one row per user, day and arm of a batch.
     known = spark.read.parquet(f"{out}/users")
     assert known.count() == known.select("batch", "exp_id", "user", "day", "arm").distinct().count() > 0
+    # It says itself who was new, so that each batch deals users to tasks once and then only adds up its rows.
+    assert known.where("new").count() == known.select("exp_id", "user", "day", "arm").distinct().count()
 
 
 def test_store_over_a_stream(spark, odd, arrivals):
