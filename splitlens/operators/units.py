@@ -110,10 +110,11 @@ def combine_units(partials: DataFrame, keys: Sequence[str] = (), os_col: Column
 
     ``group_field`` is the greatest arm of the user in binary string order, '' if all are NULL.
     Only this step takes a maximum of strings (a sort-based aggregate), and its input has about
-    one row per user, not per activity row.
+    one row per user, not per activity row. The partials are dealt by user first; else Spark may
+    merge both groupings into one that sorts all activity rows.
     """
     parts = _partials(metrics)
-    grouped = partials.groupBy(*keys, "user_pseudo_id").agg(
+    grouped = partials.repartition(*keys, "user_pseudo_id").groupBy(*keys, "user_pseudo_id").agg(
         F.coalesce(F.max("arm"), F.lit("")).alias("group_field"),
         *[_COMBINE[how](name).alias(name) for name, _, how in parts])
     return grouped.select(*keys, "user_pseudo_id", *_os_column(keys, os_col), "group_field", *_projection(metrics))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from splitlens.functions.stats import chi_square_upper_p
+from splitlens.operators.units import rollup_units
 from splitlens.plans import diagnostics, experiment, history, tables
 from splitlens.sources.store import STORE_COLUMNS
 from splitlens.spec import valid_requests
@@ -138,3 +139,11 @@ def test_history_replays_all_saves(spark, folder, request):
 def test_preview_shows_the_first_units(spark, sf0001):
     ids = [r.user_pseudo_id for r in experiment.preview_units(spark, sf0001).collect()]
     assert ids == sorted(r.user_pseudo_id for r in experiment.rollup_units_job(spark, sf0001).collect())[:10]
+
+
+def test_arms_of_users_are_found_without_sorting_rows(spark):
+    """The greatest arm, a text, is sought among a user's arms and not among all rows."""
+    rows = spark.createDataFrame([("a", "0", 1), ("a", "1", 1), ("a", "0", 1), (None, None, 1)], "user_pseudo_id string, arm string, any_active int")
+    units = rollup_units(rows, metrics=()).select("user_pseudo_id", "group_field")
+    assert sorted(tuple(r) for r in units.collect()) == [("", ""), ("a", "1")]
+    assert units._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 2
