@@ -34,7 +34,8 @@ def changes_of_partials(partials: DataFrame, step: str, metrics: Sequence[str] =
     """
     combine = {"max": F.max, "sum": F.sum}
     columns = [(name, how) for name, _, how in row_inputs(metrics)]
-    steps = partials.groupBy(*keys, step, "user_pseudo_id").agg(
+    # Dealt and sorted once for both the grouping and the windows.
+    steps = partials.repartition(*keys, "user_pseudo_id").groupBy(*keys, "user_pseudo_id", step).agg(
         F.max("arm").alias("arm"), *[combine[how](name).alias(name) for name, how in columns])
     user = [*keys, step, "user_pseudo_id"]
     order = Window.partitionBy(*keys, "user_pseudo_id").orderBy(step)
