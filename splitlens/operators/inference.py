@@ -211,15 +211,18 @@ class Analysis:
     # ---- treatment against control -----------------------------------------------------
     @cached_property
     def pairs(self) -> DataFrame:
-        """One row per (keys, treatment arm, metric) with both arms' statistics side by side."""
-        s = self.arm_summary
+        """One row per (keys, treatment arm, metric) with both arms' statistics side by side.
+
+        The few rows of a metric meet in a window, so the bucket sums are not summed up once per role. A key
+        with NULL has no pairs.
+        """
         cols = ["sample_size", "num_total", "den_total", "ratio_estimate", "mean_estimate", "buckets", "mu", "s2"]
-        ctl = s.filter(F.col("role") == "control").select(
-            *self.keys, "metric_name", *[F.col(c).alias(f"c_{c}") for c in cols])
-        trt = s.filter(F.col("role") == "treatment").select(
+        of_control = F.when(F.col("role") == "control", F.struct(*cols))
+        arms = self.arm_summary.dropna(subset=self.keys) if self.keys else self.arm_summary
+        both = arms.withColumn("_control", F.max(of_control).over(Window.partitionBy(*self.keys, "metric_name")))
+        p = both.filter((F.col("role") == "treatment") & F.col("_control").isNotNull()).select(
             *self.keys, "metric_name", "ord", "kind", F.col("group_field").alias("arm"),
-            *[F.col(c).alias(f"t_{c}") for c in cols])
-        p = trt.join(ctl, on=[*self.keys, "metric_name"], how="inner")
+            *[F.col(c).alias(f"t_{c}") for c in cols], *[F.col(f"_control.{c}").alias(f"c_{c}") for c in cols])
         return p.withColumn("groups", comparison_label(F.col("arm"), self.control))
 
     @cached_property

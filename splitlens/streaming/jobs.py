@@ -85,9 +85,13 @@ def _user_changes(spark: SparkSession, rows: DataFrame, step: Column, output_dir
     """What the batch's rows change of each user, by ``step``; see ``changes_of_partials``."""
     known = _with_history(spark, partial_units(rows.withColumn("step", step), [*keys, "step"]), output_dir, batch_id)
     new, user = F.col("batch") == batch_id, [*keys, "user_pseudo_id"]
-    touched = known.filter(new).select(*user).distinct()
+    if latest_version(spark, f"{output_dir}/users", batch_id):
+        known = known.join(known.filter(new).select(*user).distinct(), on=user, how="left_semi")
+    else:
+        # Without earlier batches every user has new rows.
+        known = known.dropna(subset=user)
     # All that was known before is one step, which comes first.
-    steps = known.join(touched, on=user, how="left_semi").withColumn("step", F.when(new, F.col("step")))
+    steps = known.withColumn("step", F.when(new, F.col("step")))
     return changes_of_partials(steps, "step", keys=keys).filter("step IS NOT NULL")
 
 

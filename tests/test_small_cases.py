@@ -164,3 +164,13 @@ def test_only_changed_metrics_are_summed(spark):
     found = {(r.day, r.group_field, r.metric_name): (r.n, float(r.sn), float(r.sd)) for r in sums.collect()}
     assert found == {(day, arm, m): (n, n * num, n) for day, arm, n in ((1, "0", 1), (3, "0", -1), (3, "1", 1))
                      for m, num in (("complete_purchase", 1.0), ("arpu", 5.0))}
+
+
+def test_pairs_read_the_bucket_sums_once_for_both_arms(spark):
+    """A key without a control, a NULL key and an arm below the control have no pairs."""
+    rows = [(key, arm, f"{arm}{i}", i, float(i), 2.0) for key, arms in ((1, "0 1 2 -"), (2, "1"), (None, "0 1")) for arm in arms.split() for i in (0, 1)]
+    df = spark.createDataFrame(rows, "key int, group_field string, user_pseudo_id string, bakets int, x_num double, x_den double")
+    pairs = Analysis(df, discover_metric_set(df.columns), keys=["key"]).pairs
+    assert sorted((r.key, r.arm, r.groups, r.c_sample_size, r.t_num_total) for r in pairs.collect()) == [(1, "1", "0 vs 1", 2, 1.0), (1, "2", "0 vs 2", 2, 1.0)]
+    # Once for the means over all arms, once for the arms.
+    assert pairs._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2

@@ -5,11 +5,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from splitlens.functions.metrics import CONVERSION_COUNTERS, DEFAULT_METRICS
 from splitlens.plans import batch, store, tables
 from splitlens.plans.experiment import RequestJob
 from splitlens.sources.store import ResultsStore
 from splitlens.spec import resolve_request
-from splitlens.streaming.jobs import (read_arm_totals, read_published, run_arm_totals, run_daily_exposure,
+from splitlens.streaming.jobs import (_user_changes, read_arm_totals, read_published, run_arm_totals, run_daily_exposure,
                                       run_experiment_report, run_store_refresh)
 from tests.frames import _close, _key, rows_of_spark
 
@@ -83,6 +84,21 @@ def test_store_over_a_stream(spark, odd, arrivals):
     assert_equal_rows(results.read(), store.save_all_reports(spark, odd))
 
 
+def test_only_later_batches_look_for_known_users(spark):
+    """Made-up users: the first batch takes all its rows, later ones those of users with new rows. NULL requests have no changes."""
+    out = tempfile.mkdtemp(prefix="stream-")
+    schema = "exp_id long, user_pseudo_id string, arm string, any_active int, revenue double"
+    counters = {c: F.lit(1).cast("long") for c in CONVERSION_COUNTERS} | {"margin": F.lit(1.0)}
+    found = []
+    for batch_id, users in enumerate(([(1, "a"), (1, "b"), (None, "a"), (1, None)], [(1, "b"), (None, "b")])):
+        rows = spark.createDataFrame([(i, user, "0", 1, 5.0) for i, user in users], schema).withColumns(counters)
+        changed = _user_changes(spark, rows, F.lit(0), out, batch_id, ["exp_id"])
+        joins = "Join" in changed._jdf.queryExecution().optimizedPlan().toString()
+        arpu = DEFAULT_METRICS.index("arpu")
+        found.append((joins, sorted((r.exp_id, r.user_pseudo_id, r.now[arpu].num, r.before and r.before[arpu].num) for r in changed.collect())))
+    assert found == [(False, [(1, "", 5.0, None), (1, "a", 5.0, None), (1, "b", 5.0, None)]), (True, [(1, "b", 10.0, 5.0)])]
+
+
 def test_store_gets_old_rows_back(spark, odd):
     """The only control user turns up in a treatment later, so the report becomes empty. All rows are made up."""
     base, activity = tempfile.mkdtemp(prefix="stream-"), tables.activity(spark, odd)
