op11_encode_and_decode: join tokens in Arrow and find cuts with less work per new word

Symptom: encoding and decoding documents took 1255 CPU seconds a GB, 1075 of them in Python.
Evidence: decoding turned every id into a Python object to look up its token, and for each new word encoding made a string
for every pair of neighbouring letters before it knew whether the word has a cut.
Fix: Arrow looks up the tokens of a whole batch and joins them. One set comparison tells whether a word has a cut, and
plain ASCII words are no longer translated into the vocabulary's letters, which are the same.
Effect: at 0.6 GB of input CPU 759 -> 454 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 60 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6361 -> 3759 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 6.32 GB, longest task 151 -> 90 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 284 -> 227 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,12 +11,13 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from operator import add
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
@@ -36,7 +37,9 @@ WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 
 
 def plain_words(text: str) -> list[str]:
-    return [x.encode().decode("latin-1").translate(LETTERS) for x in WORDS.findall(text.lower())]
+    """Words of a text of PLAIN characters in the vocabulary's letters for bytes; ASCII stands for itself."""
+    words = WORDS.findall(text.lower())
+    return words if text.isascii() else [x.encode().decode("latin-1").translate(LETTERS) for x in words]
 
 
 class CutEncoder(dict):
@@ -52,7 +55,7 @@ class CutEncoder(dict):
         self.inner = BPE(vocab=model["vocab"], merges=[tuple(x) for x in model["merges"]]) if suffix else self.last
         tokens = [x.removesuffix(suffix) for x in model["vocab"]]
         #: Neighbours that some token holds; all others are certain cuts.
-        self.inside = {x[i : i + 2] for x in tokens for i in range(len(x) - 1)}
+        self.inside = {pair for x in tokens for pair in pairwise(x)}
         self.added = {x.content: i for i, x in self.tokenizer.get_added_tokens_decoder().items()}
         self.marks = re.compile(f"({'|'.join(map(re.escape, self.added))})") if self.added else None
         #: Whether texts of PLAIN characters alone can be split without the library.
@@ -101,10 +104,9 @@ class CutEncoder(dict):
 
     def fragments(self, word: str) -> list[str]:
         """A word cut at all certain cuts."""
-        held = list(map(self.inside.__contains__, map(add, word, word[1:])))
-        if False not in held:
+        if self.inside.issuperset(pairwise(word)):
             return [word]
-        cuts = [i for i, x in enumerate(held, 1) if not x]
+        cuts = [i for i, pair in enumerate(pairwise(word), 1) if pair not in self.inside]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)]
 
 
@@ -114,13 +116,19 @@ def encoder(definition: str) -> CutEncoder:
 
 
 @lru_cache(maxsize=1)
-def decoder(definition: str):
-    """A function from ids to text, special tokens included."""
+def decoder(definition: str) -> Callable[[pa.ListArray], pa.Array]:
+    """A function from lists of ids to their texts, special tokens included."""
     tokenizer = Tokenizer.from_str(definition)
     if tokenizer.decoder:
-        return lambda ids: tokenizer.decode(ids, skip_special_tokens=False)
-    tokens = {i: x for x, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-    return lambda ids: " ".join(map(tokens.__getitem__, ids))
+        return lambda ids: pa.array([tokenizer.decode(x, skip_special_tokens=False) for x in ids.to_pylist()], pa.string())
+    by_id = {i: x for x, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+    tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.string())
+
+    def join(ids: pa.ListArray) -> pa.Array:
+        starts = pc.subtract(ids.offsets, ids.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(starts, tokens.take(ids.flatten())), " ")
+
+    return join
 
 
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -148,10 +156,9 @@ def decode_texts(encoded: DataFrame, tokenizer: str) -> DataFrame:
     definition = read_tokenizer(tokenizer)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_of = decoder(definition)
+        texts_of = decoder(definition)
         for batch in small_batches(batches):
-            texts = [text_of(x) for x in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts_of(batch["ids"])], [*batch.schema.names, "decoded"])
 
     doc_id = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {doc_id}, ids array<int>, decoded string")

@@ -8,12 +8,13 @@ from functools import reduce
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from splitlens.llm import jobs
-from splitlens.llm.cut_encoding import CutEncoder, decode_texts, encode_texts
+from splitlens.llm.cut_encoding import CutEncoder, decode_texts, decoder, encode_texts
 from splitlens.llm.token_alignment import Fragment, align_tokens, aligner, byte_ranges, compose, default_models, with_usage
 from splitlens.sources.scratch import write_once
 from tests.llm.tables import by_id, documents, empty, needs_tokenizer
@@ -49,7 +50,16 @@ def test_cut_texts_encode_as_whole_ones(name):
 def test_words_are_cut_where_no_token_reaches():
     cut = CutEncoder(open(word_vocabulary(), encoding="utf-8").read())
     fragments = cut.fragments("qzqxhello")
-    assert "".join(fragments) == "qzqxhello" and len(fragments) > 1 and all(x[-1] + y[0] not in cut.inside for x, y in zip(fragments, fragments[1:]))
+    assert "".join(fragments) == "qzqxhello" and len(fragments) > 1 and all((x[-1], y[0]) not in cut.inside for x, y in zip(fragments, fragments[1:]))
+
+
+def test_texts_are_joined_without_python_lists():
+    """Slices of a batch and empty lists; a vocabulary without a decoder of its own has its tokens joined by blanks."""
+    definition = open(word_vocabulary(), encoding="utf-8").read()
+    library, texts = Tokenizer.from_str(definition), ["one", "", *odd_texts(50), ""]
+    ids = [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+    found = decoder(definition)(pa.array([[1, 2], *ids, [3]], pa.list_(pa.int32())).slice(1, len(ids)))
+    assert isinstance(found, pa.Array) and found.to_pylist() == [library.decode(x, skip_special_tokens=False) for x in ids]
 
 
 def test_encoded_documents_match_the_library(spark, odd):
